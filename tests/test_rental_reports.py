@@ -1,0 +1,32 @@
+"""The eleven rental reports against plain SQL on DuckDB, on regular and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from reelflow.plans import rental_reports as rr
+from tests.oracle import assert_same, duck
+
+CASES = [
+    # (job, sql, ordered)
+    (rr.films_per_category_job, rr.FILMS_PER_CATEGORY_SQL, True),
+    (rr.top_actors_by_rentals_job, rr.TOP_ACTORS_BY_RENTALS_SQL, True),
+    (rr.top_actor_names_by_rentals_job, rr.TOP_ACTOR_NAMES_BY_RENTALS_SQL, True),
+    (rr.top_category_by_revenue_job, rr.TOP_CATEGORY_BY_REVENUE_SQL, True),
+    (rr.films_not_in_inventory_job, rr.FILMS_NOT_IN_INVENTORY_SQL, False),
+    (rr.films_not_in_inventory_count_job, rr.FILMS_NOT_IN_INVENTORY_COUNT_SQL, False),
+    (rr.top_actors_in_category_job, rr.TOP_ACTORS_IN_CATEGORY_SQL, False),
+    (rr.top_actor_names_in_category_job, rr.TOP_ACTOR_NAMES_IN_CATEGORY_SQL, False),
+    (rr.customer_activity_by_city_job, rr.CUSTOMER_ACTIVITY_BY_CITY_SQL, True),
+    (rr.customer_flag_totals_by_city_job, rr.CUSTOMER_FLAG_TOTALS_BY_CITY_SQL, True),
+    (rr.category_duration_by_segment_job, rr.CATEGORY_DURATION_BY_SEGMENT_SQL, False),
+    (rr.top_category_by_city_job, rr.TOP_CATEGORY_BY_CITY_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, job, sql, ordered, which):
+    from tests.conftest import data_dir
+    root = data_dir(which)
+    assert_same(job(spark, root), duck(root), sql, ordered=ordered)
