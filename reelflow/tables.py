@@ -58,6 +58,11 @@ def schema_of(name: str) -> T.StructType:
     return T._parse_datatype_string(SCHEMAS[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a business table, in stored order."""
+    return [field.split(" ", 1)[0] for field in SCHEMAS[name].split(", ")]
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
