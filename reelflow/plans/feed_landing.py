@@ -25,6 +25,7 @@ from reelflow.sources.landing import (
 from reelflow.tables import read_table
 
 DEFAULT_LAND_DAY = "2025-12-10"
+RESULT_COLUMNS = ["feed", "store_id", "fetch_date", "response_id", "status", "body"]
 DEFAULT_BACKFILL = ("2025-12-01", "2026-01-01")
 
 
@@ -42,15 +43,11 @@ def feed_range_backfill(stock_feed: DataFrame, landing_root: str, start: str, en
     """Land every day in ``[start, end)`` in one job; an empty or reversed range writes nothing."""
     spark = stock_feed.sparkSession
     if dt.date.fromisoformat(end) <= dt.date.fromisoformat(start):
-        return spark.createDataFrame([], read_landing_schema(spark))
+        return spark.createDataFrame([], "feed STRING, store_id BIGINT, fetch_date DATE, response_id BIGINT, "
+                                         "status INT, body STRING")
     landed = landed_days(landed_responses(stock_feed), start, end)
     write_landing(landed, landing_root)
-    return landed_days(read_landing(spark, landing_root), start, end)
-
-
-def read_landing_schema(spark: SparkSession):
-    return spark.createDataFrame([], "feed STRING, store_id BIGINT, fetch_date DATE, response_id BIGINT, "
-                                     "status INT, body STRING").schema
+    return landed_days(read_landing(spark, landing_root), start, end).select(*RESULT_COLUMNS)
 
 
 FEED_DAY_LAND_SQL = f"SELECT * FROM ({LANDED_SQL}) WHERE fetch_date = DATE '{DEFAULT_LAND_DAY}'"

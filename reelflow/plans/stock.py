@@ -19,7 +19,7 @@ from reelflow.operators.topk import top_k
 from reelflow.tables import read_tables
 
 LANDING_KEYS = ["feed", "store_id", "fetch_date"]
-ENVELOPE = ["response_id", "status", "body"]
+ENVELOPE = ["response_id", "status", "body", "received_at"]
 OUT_OF_STOCK = "out_of_stock"
 
 
@@ -32,7 +32,7 @@ def valid_responses(stock_feed: DataFrame) -> DataFrame:
 
 
 def landed_responses(stock_feed: DataFrame) -> DataFrame:
-    """``(feed, store_id, fetch_date, response_id, status, body)``: the landed response per day.
+    """``(feed, store_id, fetch_date, response_id, status, body, received_at)``: the landed response per day.
 
     Picked with a ``max_by`` aggregate on (received_at, response_id), which
     merges on the map side, so exact duplicate deliveries and heavily re-fetched

@@ -2,7 +2,8 @@
 
 Layout ``<root>/fetch_date=<yyyy-mm-dd>/part-*.json`` (or, keyed,
 ``<root>/feed=<name>/store_id=<id>/fetch_date=<day>/``). Envelopes keep the
-response body byte for byte as a JSON string. Writes use dynamic partition
+response body byte for byte as a JSON string, with the response id, status
+and arrival time (used to let a later re-fetch supersede an earlier one). Writes use dynamic partition
 overwrite: only the folders of the days being written are replaced, and they
 are swapped in when the job commits, so a failed run leaves the landed data
 as it was.
@@ -14,9 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Declared schema of a landed envelope; the partition column comes last.
-LANDING_SCHEMA = "feed STRING, store_id BIGINT, response_id BIGINT, status INT, body STRING, fetch_date DATE"
-KEYED_LANDING_SCHEMA = "response_id BIGINT, status INT, body STRING, feed STRING, store_id BIGINT, fetch_date DATE"
-ENVELOPE_COLUMNS = ["feed", "store_id", "fetch_date", "response_id", "status", "body"]
+LANDING_SCHEMA = (
+    "feed STRING, store_id BIGINT, response_id BIGINT, status INT, body STRING, received_at TIMESTAMP_NTZ, "
+    "fetch_date DATE"
+)
+KEYED_LANDING_SCHEMA = (
+    "response_id BIGINT, status INT, body STRING, received_at TIMESTAMP_NTZ, feed STRING, store_id BIGINT, "
+    "fetch_date DATE"
+)
+TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+ENVELOPE_COLUMNS = ["feed", "store_id", "fetch_date", "response_id", "status", "body", "received_at"]
 
 
 def write_landing(landed: DataFrame, root: str) -> None:
@@ -27,13 +35,14 @@ def write_landing(landed: DataFrame, root: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date")
+        .option("timestampNTZFormat", TS_FORMAT)
         .json(root)
     )
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Read a landing area with its declared schema (never inferred)."""
-    return spark.read.schema(LANDING_SCHEMA).json(root).select(*ENVELOPE_COLUMNS)
+    return spark.read.schema(LANDING_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(root).select(*ENVELOPE_COLUMNS)
 
 
 def write_keyed_landing(landed: DataFrame, root: str) -> None:
@@ -43,11 +52,12 @@ def write_keyed_landing(landed: DataFrame, root: str) -> None:
     rerun for one feed and store leaves every other folder untouched.
     """
     (
-        landed.select("response_id", "status", "body", "feed", "store_id", "fetch_date")
+        landed.select("response_id", "status", "body", "received_at", "feed", "store_id", "fetch_date")
         .repartition("feed", "store_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "store_id", "fetch_date")
+        .option("timestampNTZFormat", TS_FORMAT)
         .json(root)
     )
 
@@ -57,6 +67,7 @@ def read_keyed_landing(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.read.schema(KEYED_LANDING_SCHEMA)
         .option("basePath", root)
+        .option("timestampNTZFormat", TS_FORMAT)
         .json(root)
         .select(*ENVELOPE_COLUMNS)
     )
