@@ -17,7 +17,6 @@ from reelflow.plans.stock import LANDED_SQL, extract_items, feed_response_valida
 from reelflow.session import job_dir
 from reelflow.sources.landing import (
     landed_days,
-    read_keyed_landing,
     read_landing,
     write_keyed_landing,
     write_landing,
@@ -71,20 +70,19 @@ def feed_keyed_landing(stock_feed: DataFrame, landing_root: str, feed: str | Non
                        store_id: int | None = None) -> DataFrame:
     """Land all days filed as ``feed=/store_id=/fetch_date=``; optionally one feed and/or store only.
 
-    Returns ``(feed, store_id, fetch_date, body)`` for the feeds and stores written.
+    Returns ``(feed, store_id, fetch_date, body)`` of the envelopes written. The
+    landed rows are checkpointed once and both written and returned, so the
+    result needs no listing of what can be millions of small folders; use
+    :func:`reelflow.sources.landing.read_keyed_landing` to read the area.
     """
     source = stock_feed
     if feed is not None:
         source = source.where(F.col("feed") == feed)
     if store_id is not None:
         source = source.where(F.col("store_id") == store_id)
-    write_keyed_landing(landed_responses(source), landing_root)
-    back = read_keyed_landing(stock_feed.sparkSession, landing_root)
-    if feed is not None:
-        back = back.where(F.col("feed") == feed)
-    if store_id is not None:
-        back = back.where(F.col("store_id") == store_id)
-    return back.select("feed", "store_id", "fetch_date", "body")
+    landed = landed_responses(source).checkpoint(eager=True)
+    write_keyed_landing(landed, landing_root)
+    return landed.select("feed", "store_id", "fetch_date", "body")
 
 
 FEED_KEYED_LANDING_SQL = f"SELECT feed, store_id, fetch_date, body FROM ({LANDED_SQL})"

@@ -201,11 +201,9 @@ def publish_reports(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
-    from pyspark.sql import Observation
-
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
+    """Write ``df`` as Parquet at ``path`` and count the written rows (from file footers)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def _remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -10,7 +10,7 @@ schema, never inference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,12 +64,12 @@ def to_csv_frame(df: DataFrame) -> DataFrame:
 def write_csv_table(df: DataFrame, path: str) -> int:
     """Export ``df`` as a CSV folder with a header, replacing ``path``; returns rows written.
 
-    The row count is observed while the rows are written, so the table is read once.
+    The count is taken from the input (for Parquet sources Spark answers it
+    from file footers), since every input row is written.
     """
-    obs = Observation()
-    observed = to_csv_frame(df).observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    rows = df.count()
+    to_csv_frame(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    return rows
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

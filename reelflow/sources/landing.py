@@ -27,11 +27,28 @@ TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ENVELOPE_COLUMNS = ["feed", "store_id", "fetch_date", "response_id", "status", "body", "received_at"]
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Writer tasks for a landing write: the session's shuffle partition count.
+
+    Rows are hashed to writers by their folder keys, so each folder is written
+    by one task (one file per folder) and folders spread evenly over tasks even
+    when one store or feed dominates. The count is explicit so adaptive
+    execution does not merge a small landing into a single writer.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# Writers hash on a computed key rather than on the folder columns themselves:
+# an upstream aggregate on those columns already partitions by them, and Spark
+# would then merge the two exchanges into one that adaptive execution may
+# shrink to a single writer for a byte-light but folder-heavy landing.
+
+
 def write_landing(landed: DataFrame, root: str) -> None:
     """Write envelopes under ``root/fetch_date=<day>``, replacing only the days present."""
     (
         landed.select(*ENVELOPE_COLUMNS)
-        .repartition("fetch_date")
+        .repartition(writer_tasks(landed.sparkSession), "fetch_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date")
@@ -53,7 +70,7 @@ def write_keyed_landing(landed: DataFrame, root: str) -> None:
     """
     (
         landed.select("response_id", "status", "body", "received_at", "feed", "store_id", "fetch_date")
-        .repartition("feed", "store_id")
+        .repartition(writer_tasks(landed.sparkSession), F.xxhash64("feed", "store_id", "fetch_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "store_id", "fetch_date")

@@ -7,22 +7,21 @@ Reading a date prunes to its folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, snapshot_date: str) -> int:
     """Write ``df`` as the ``snapshot_date`` snapshot of ``table``; returns the rows written."""
-    obs = Observation()
     dated = df.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
     (
-        dated.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        dated.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
         .parquet(f"{root.rstrip('/')}/{table}")
     )
-    return int(obs.get["rows"])
+    # Counted from the written snapshot; Parquet answers a count from file footers.
+    return read_snapshot(df.sparkSession, root, table, snapshot_date).count()
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, snapshot_date: str,

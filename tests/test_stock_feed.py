@@ -11,7 +11,7 @@ from reelflow.plans import feed_landing, stock
 from reelflow.sources.landing import read_landing
 from reelflow.tables import read_table
 from tests.conftest import data_dir
-from tests.oracle import assert_same, duck
+from tests.oracle import assert_same, duck, rows_of
 
 CASES = [
     (stock.feed_request_date_check_job, stock.FEED_REQUEST_DATE_CHECK_SQL),
@@ -82,3 +82,24 @@ def test_quarantine_holds_unlandable_responses(spark, scratch, sf001):
     verdicts = stock.feed_response_validation(feed, q)
     bad = verdicts.where(F.col("verdict").isin(*stock.QUARANTINE_VERDICTS)).count()
     assert spark.read.json(q).count() == bad > 0
+
+
+def test_keyed_landing_layout_and_single_store_rerun(spark, scratch, sf001):
+    from reelflow.sources.landing import read_keyed_landing
+
+    feed = read_table(spark, sf001, "stock_feed")
+    root = os.path.join(scratch, "keyed")
+    feed_landing.feed_keyed_landing(feed, root)
+    assert_same(read_keyed_landing(spark, root).select("feed", "store_id", "fetch_date", "body"), duck(sf001),
+                feed_landing.FEED_KEYED_LANDING_SQL)
+    some = read_keyed_landing(spark, root).select("feed", "store_id").distinct().orderBy("feed", "store_id").first()
+    assert os.path.isdir(os.path.join(root, f"feed={some.feed}", f"store_id={some.store_id}"))
+    others_before = sorted(rows_of(read_keyed_landing(spark, root).where(
+        (F.col("feed") != some.feed) | (F.col("store_id") != some.store_id))), key=repr)
+    # rerun one feed and store from a log that lost that store's later days
+    shrunk = feed.where((F.col("feed") != some.feed) | (F.col("store_id") != some.store_id)
+                        | (F.col("request_date") < "2025-06-01"))
+    feed_landing.feed_keyed_landing(shrunk, root, feed=some.feed, store_id=some.store_id)
+    after = read_keyed_landing(spark, root)
+    assert sorted(rows_of(after.where((F.col("feed") != some.feed) | (F.col("store_id") != some.store_id))),
+                  key=repr) == others_before
