@@ -15,6 +15,14 @@ from pyspark.sql import SparkSession
 
 from reelflow.session import ensure_checkpoint_dir
 
+# Python code that runs on executors (the REST feed source) must import the
+# package there too; workers inherit the environment the JVM starts with.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH", "")) if p)
+# Made-up credentials for the canned REST replies used in tests.
+os.environ.setdefault("REELFLOW_TEST_FEED_USER", "made-up-user")
+os.environ.setdefault("REELFLOW_TEST_FEED_PASSWORD", "made-up-password")
+
 
 def data_dir(name: str) -> str:
     base = os.environ["TEST_DATA_DIR"]
