@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,22 @@ def _counts_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.createDataFrame(rows, schema)
 
 
+def _each_table(names: list[str], work: Callable[[str], int], concurrency: int) -> list[tuple[str, int]]:
+    """Run ``work`` for every table as independent Spark jobs, ``concurrency`` at a time.
+
+    Jobs submitted from several driver threads share the cluster, so many
+    small tables do not wait for each other; the first failure is raised once
+    the running jobs finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrency, len(names)))) as pool:
+        counts = list(pool.map(work, names))
+    return list(zip(names, counts))
+
+
 # --------------------------------------------------------------------------
 # CSV backups
 
-def backup_tables(tables: dict[str, DataFrame], backup_root: str, names=None) -> DataFrame:
+def backup_tables(tables: dict[str, DataFrame], backup_root: str, names=None, concurrency: int = 4) -> DataFrame:
     """Export each named table to ``<backup_root>/<name>`` as CSV; ``(table_name, row_count)``.
 
     Names are checked before anything is written. Each table is exported as
@@ -34,7 +48,7 @@ def backup_tables(tables: dict[str, DataFrame], backup_root: str, names=None) ->
     """
     names = validate_table_names(names if names is not None else list(tables))
     spark = next(iter(tables.values())).sparkSession
-    rows = [(n, write_csv_table(tables[n], f"{backup_root.rstrip('/')}/{n}")) for n in names]
+    rows = _each_table(names, lambda n: write_csv_table(tables[n], f"{backup_root.rstrip('/')}/{n}"), concurrency)
     return _counts_frame(spark, rows, "table_name string, row_count bigint")
 
 
@@ -65,11 +79,12 @@ CSV_BACKUP_RESTORE_SQL = "SELECT * FROM film"
 # dated snapshots
 
 def snapshot_tables(tables: dict[str, DataFrame], snapshot_root: str, snapshot_date: str,
-                    names=None) -> DataFrame:
+                    names=None, concurrency: int = 4) -> DataFrame:
     """Write each named table's snapshot for ``snapshot_date``; ``(table_name, snapshot_date, row_count)``."""
     names = validate_table_names(names if names is not None else list(tables))
     spark = next(iter(tables.values())).sparkSession
-    rows = [(n, snapshot_date, write_snapshot(tables[n], snapshot_root, n, snapshot_date)) for n in names]
+    counts = _each_table(names, lambda n: write_snapshot(tables[n], snapshot_root, n, snapshot_date), concurrency)
+    rows = [(n, snapshot_date, c) for n, c in counts]
     return (
         _counts_frame(spark, rows, "table_name string, snapshot_date string, row_count bigint")
         .withColumn("snapshot_date", F.to_date("snapshot_date"))
