@@ -195,22 +195,25 @@ RENTAL_INCREMENTAL_MERGE_SQL = "SELECT * FROM rental"
 # --------------------------------------------------------------------------
 # publish all reports
 
-def publish_reports(tables: dict[str, DataFrame], out_root: str) -> DataFrame:
+def publish_reports(tables: dict[str, DataFrame], out_root: str, concurrency: int = 4) -> DataFrame:
     """Compute all eleven reports from one set of inputs and publish each as a Parquet table.
 
     Every report is first written to a staging folder of this run; only when
     all succeeded is each copied over its published table. A failing report
-    therefore leaves every earlier published table as it was.
+    therefore leaves every earlier published table as it was. Reports are
+    computed and copied as concurrent jobs, ``concurrency`` at a time.
     """
     spark = next(iter(tables.values())).sparkSession
     out_root = out_root.rstrip("/")
     staging = f"{out_root}/_staging/{uuid.uuid4().hex}"
     reports = all_reports(tables)
-    counts = []
-    for name in REPORTS:
-        counts.append((name, _write_counted(reports[name], f"{staging}/{name}")))
-    for name in REPORTS:
+    counts = _each_table(list(REPORTS), lambda n: _write_counted(reports[n], f"{staging}/{n}"), concurrency)
+
+    def publish(name: str) -> int:
         spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(f"{out_root}/{name}")
+        return 0
+
+    _each_table(list(REPORTS), publish, concurrency)
     _remove_own_folder(spark, staging)
     return _counts_frame(spark, counts, "report string, row_count bigint")
 
