@@ -24,13 +24,27 @@ DEFAULT_CONF = {
 }
 
 
+# Additional sizing for large clusters: start every shuffle wide and let
+# adaptive execution merge partitions towards the advisory size, so one setting
+# serves both a small dimension shuffle and a multi-terabyte fact shuffle
+# without spilling; read files in 256 MB splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "reelflow",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package defaults applied."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the package defaults (and ``CLUSTER_CONF`` when ``cluster``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
