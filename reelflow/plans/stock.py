@@ -332,3 +332,73 @@ SELECT feed, store_id, fetch_date,
        product_id
 FROM ({_LANDED_ITEMS_SQL})
 """
+
+
+# --------------------------------------------------------------------------
+
+def feed_refetch_changes(stock_feed: DataFrame) -> DataFrame:
+    """Days fetched again with a different answer: products added and removed by the landed response.
+
+    For every (feed, store, day) with two or more distinct valid responses,
+    the landed (latest) response is compared with the one it superseded (the
+    next latest). Each day's responses are ranked inside their own small
+    window; product sets are compared with anti joins on exploded ids.
+    """
+    valid = valid_responses(stock_feed).dropDuplicates(["response_id"])
+    w = Window.partitionBy(*LANDING_KEYS).orderBy(F.desc("received_at"), F.desc("response_id"))
+    ranked = valid.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= 2)
+    ids = F.array_distinct(F.filter(F.transform(body_array("body"), item_product_id), lambda x: x.isNotNull()))
+    products = ranked.select(*LANDING_KEYS, "_pos", "response_id", F.explode_outer(ids).alias("product_id"))
+    landed = products.where(F.col("_pos") == 1)
+    before = products.where(F.col("_pos") == 2)
+    pair = (
+        landed.select(*LANDING_KEYS, F.col("response_id").alias("landed_response_id")).distinct()
+        .join(before.select(*LANDING_KEYS, F.col("response_id").alias("superseded_response_id")).distinct(),
+              LANDING_KEYS)
+    )
+    keys = [*LANDING_KEYS, "product_id"]
+    added = (landed.where(F.col("product_id").isNotNull()).select(*keys)
+             .join(before.select(*keys), keys, "left_anti").groupBy(*LANDING_KEYS).agg(F.count(F.lit(1)).alias("added")))
+    removed = (before.where(F.col("product_id").isNotNull()).select(*keys)
+               .join(landed.select(*keys), keys, "left_anti").groupBy(*LANDING_KEYS).agg(F.count(F.lit(1)).alias("removed")))
+    return (
+        pair.join(added, LANDING_KEYS, "left").join(removed, LANDING_KEYS, "left")
+        .select(*LANDING_KEYS, "superseded_response_id", "landed_response_id",
+                F.coalesce("added", F.lit(0)).alias("added"), F.coalesce("removed", F.lit(0)).alias("removed"))
+    )
+
+
+_VALID_ITEMS_SQL = f"""
+SELECT v.feed, v.store_id, v.fetch_date, v.response_id, v.pos,
+       CASE WHEN json_type(e, '$.product_id') IN ('BIGINT', 'UBIGINT') THEN CAST(e->>'$.product_id' AS BIGINT)
+            WHEN json_type(e, '$.product_id') = 'VARCHAR' AND regexp_full_match(e->>'$.product_id', '[0-9]+')
+              THEN TRY_CAST(e->>'$.product_id' AS BIGINT) END AS product_id
+FROM (SELECT *, row_number() OVER (PARTITION BY feed, store_id, fetch_date
+                                   ORDER BY received_at DESC, response_id DESC) AS pos
+      FROM (SELECT DISTINCT *, CAST(strptime(request_date, '%Y-%m-%d') AS DATE) AS fetch_date
+            FROM stock_feed WHERE {_VALID_SQL})) v,
+     unnest(CASE WHEN json_type(v.body) = 'ARRAY' THEN json_extract(v.body, '$[*]') ELSE [] END) AS u(e)
+WHERE v.pos <= 2
+"""
+
+FEED_REFETCH_CHANGES_SQL = f"""
+WITH resp AS (
+  SELECT feed, store_id, fetch_date, response_id,
+         row_number() OVER (PARTITION BY feed, store_id, fetch_date ORDER BY received_at DESC, response_id DESC) AS pos
+  FROM (SELECT DISTINCT *, CAST(strptime(request_date, '%Y-%m-%d') AS DATE) AS fetch_date
+        FROM stock_feed WHERE {_VALID_SQL})),
+items AS (SELECT DISTINCT feed, store_id, fetch_date, pos, product_id FROM ({_VALID_ITEMS_SQL}) WHERE product_id IS NOT NULL)
+SELECT a.feed, a.store_id, a.fetch_date, b.response_id AS superseded_response_id, a.response_id AS landed_response_id,
+       (SELECT count(*) FROM items x WHERE x.feed = a.feed AND x.store_id = a.store_id AND x.fetch_date = a.fetch_date
+          AND x.pos = 1 AND NOT EXISTS (SELECT 1 FROM items y WHERE y.feed = x.feed AND y.store_id = x.store_id
+                                        AND y.fetch_date = x.fetch_date AND y.pos = 2 AND y.product_id = x.product_id)) AS added,
+       (SELECT count(*) FROM items x WHERE x.feed = a.feed AND x.store_id = a.store_id AND x.fetch_date = a.fetch_date
+          AND x.pos = 2 AND NOT EXISTS (SELECT 1 FROM items y WHERE y.feed = x.feed AND y.store_id = x.store_id
+                                        AND y.fetch_date = x.fetch_date AND y.pos = 1 AND y.product_id = x.product_id)) AS removed
+FROM resp a JOIN resp b ON a.feed = b.feed AND a.store_id = b.store_id AND a.fetch_date = b.fetch_date
+WHERE a.pos = 1 AND b.pos = 2
+"""
+
+
+def feed_refetch_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_refetch_changes(read_tables(spark, root, "stock_feed")["stock_feed"])
