@@ -46,6 +46,7 @@ def test_request_date_rules(spark):
 
 
 def test_item_typing(spark):
+    # a made-up body mixing every item shape the typing rules distinguish
     body = ('[{"date":"2024-01-01","product_id":69},{"date":"2024-02-30","product_id":"12"},'
             '{"product_id":-5},{"product_id":"-5"},{"product_id":1.0},{"product_id":null},{},7,'
             '{"product_id":"007","warehouse":"x"}]')
