@@ -53,7 +53,8 @@ def test_recommendations_exclude_rented_films(spark):
         "rental_id long, customer_id long, inventory_id long")
     inventory = spark.createDataFrame([(f, f) for f in range(1, 9)], "inventory_id long, film_id long")
     film = spark.createDataFrame([(f,) for f in range(1, 9)], "film_id long")
-    recs = models.film_recommendations(rental, inventory, film, k=5, rank=4, max_iter=5).collect()
+    recs = models.film_recommendations(rental, inventory, film, k=5, rank=4, max_iter=5,
+                                       popularity_weight=1.0).collect()
     by_user = {}
     for r in recs:
         by_user.setdefault(r.customer_id, []).append(r)
