@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.dedup import latest_per_key
 from reelflow.plans.stock import LANDING_KEYS, landed_responses
-from reelflow.session import job_dir
+from reelflow.session import job_dir, path_exists
 from reelflow.sources.landing import ENVELOPE_COLUMNS, LANDING_SCHEMA, read_landing, write_landing
 from reelflow.streaming.common import parquet_stream, run_until_caught_up
 from reelflow.tables import SCHEMAS, table_path
@@ -35,11 +35,9 @@ def merge_into_landing(batch: DataFrame, landing_root: str) -> None:
     days = [r[0] for r in candidates.select("fetch_date").distinct().collect()]
     if not days:
         return
-    try:
+    if path_exists(spark, landing_root):
         landed = read_landing(spark, landing_root).where(F.col("fetch_date").isin(days))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    else:
         landed = spark.createDataFrame([], LANDING_SCHEMA).select(*ENVELOPE_COLUMNS)
     merged = latest_per_key(
         landed.select(*ENVELOPE_COLUMNS).unionByName(candidates.select(*ENVELOPE_COLUMNS)),
