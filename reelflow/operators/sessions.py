@@ -1,9 +1,10 @@
 """Gap-based sessionization that stays balanced when one key holds a large share of rows.
 
 A plain ``Window.partitionBy(key).orderBy(ts)`` puts every row of a key in one
-task. Here rows are windowed per (key, day) instead, and only one summary row
-per (key, day) is windowed per key to stitch sessions across midnight. The
-result is exact: a session may span any number of days.
+task. Here rows are windowed per (key, clock hour) instead, and only one
+summary row per (key, hour) is windowed per key to stitch sessions across hour
+boundaries, so a key's work is bounded by the hours it is active in, not its
+row count. The result is exact: a session may span any number of hours.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
     share a session; input order does not matter.
     """
     gap = gap_minutes * 60 * 1_000_000
-    rows = df.withColumn("_bucket", F.to_date(ts))
+    rows = df.withColumn("_bucket", F.date_trunc("hour", F.col(ts)))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     rows = rows.withColumn("_prev", F.lag(ts).over(in_bucket))
     rows = rows.withColumn(
