@@ -114,7 +114,10 @@ def rental_source_scan(spark: SparkSession, path: str, lower: int = 1, upper: in
 
     The same predicates drive :func:`reelflow.sources.scan.jdbc_range_scan`
     against a database; here each range is a filtered Parquet read whose range
-    is pushed down to the scan.
+    is pushed down to the scan. Tables written in key order (ids grow with
+    time) let row-group and page statistics confine each range to its own
+    part of the files; for a Parquet table in no key order a plain read is
+    already split in parallel and is the cheaper choice.
     """
     preds = key_range_predicates("rental_id", lower, upper, num_ranges)
     return scan_in_key_ranges(lambda p: spark.read.schema(SCHEMAS["rental"]).parquet(path).where(p), preds)
