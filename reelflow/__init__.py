@@ -13,4 +13,4 @@ Modules:
 * ``reelflow.streaming``  incremental jobs built on Structured Streaming
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

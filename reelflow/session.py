@@ -12,6 +12,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from reelflow import __version__
+
 # Settings that suit every job in the package; callers may override them.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -70,10 +72,12 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, *keys: str) -> str:
     """A stable folder for one job's output under the shared folder.
 
-    ``keys`` (typically the input location) are hashed into the path so that
-    reruns over the same input reuse the folder and different inputs never mix.
+    ``keys`` (typically the input location) and the library version are hashed
+    into the path, so reruns over the same input reuse the folder (landing
+    areas, stream checkpoints), different inputs never mix, and a new version
+    never resumes a checkpoint written by an older one.
     """
-    digest = hashlib.sha1("\0".join(keys).encode()).hexdigest()[:12] if keys else "default"
+    digest = hashlib.sha1("\0".join((__version__, *keys)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/reelflow/{job}/{digest}"
 
 
