@@ -54,8 +54,8 @@ LOOKUP_TABLES = ("category", "city")
 
 
 def schema_of(name: str) -> T.StructType:
-    """The declared ``StructType`` of a business table."""
-    return T._parse_datatype_string(SCHEMAS[name])
+    """The declared ``StructType`` of a business table (needs an active session)."""
+    return T.DataType.fromDDL(SCHEMAS[name])
 
 
 def column_names(name: str) -> list[str]:
