@@ -33,6 +33,8 @@ WRITE_OPTIONS = {
 # occurs in data, so that a quoted "" stays an empty string.
 NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 
+ROW_MARKER = "_row"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -68,7 +70,13 @@ def write_csv_table(df: DataFrame, path: str) -> int:
     from file footers), since every input row is written.
     """
     rows = df.count()
-    to_csv_frame(df).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    out = to_csv_frame(df)
+    if len(out.columns) == 1:
+        # A NULL in a one-column table would be an empty line, which CSV readers
+        # skip; a trailing marker column keeps every line non-empty, and
+        # read_csv_table drops it again.
+        out = out.withColumn(ROW_MARKER, F.lit(1))
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
     return rows
 
 
@@ -80,6 +88,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str) -
         T.StructField(f.name, T.StringType() if _is_nested(f.dataType) else f.dataType, True)
         for f in schema.fields
     ])
+    if len(flat.fields) == 1:
+        flat = flat.add(ROW_MARKER, T.IntegerType(), True)
     raw = spark.read.schema(flat).options(**READ_OPTIONS).csv(path)
     return raw.select(*[
         F.from_json(F.col(f.name), f.dataType).alias(f.name) if _is_nested(f.dataType) else F.col(f.name)

@@ -45,6 +45,9 @@ def test_csv_keeps_awkward_text(spark, scratch):
     path = os.path.join(scratch, "t")
     assert write_csv_table(df, path) == len(values)
     _same_bag(read_csv_table(spark, path, "i int, v string"), df)
+    single = spark.createDataFrame([(None,), ("",), ("x",), (None,)], "v string")
+    assert write_csv_table(single, os.path.join(scratch, "one")) == 4
+    _same_bag(read_csv_table(spark, os.path.join(scratch, "one"), "v string"), single)
     empty = spark.createDataFrame([], "i int, v string")
     assert write_csv_table(empty, os.path.join(scratch, "e")) == 0
     assert read_csv_table(spark, os.path.join(scratch, "e"), "i int, v string").count() == 0
