@@ -181,18 +181,25 @@ def referential_integrity_report_job(spark: SparkSession, root: str) -> DataFram
 # --------------------------------------------------------------------------
 # column profiles
 
-def table_profile(df: DataFrame, table_name: str) -> DataFrame:
+def table_profile(df: DataFrame, table_name: str, approx_rsd: float | None = None) -> DataFrame:
     """Per column of one table: rows, NULLs, distinct non-NULL values and repeated rows.
 
-    One scan computes every count; distinct counts (including distinct whole
-    rows, compared as a struct so NULL fields count) are planned by Spark as a
-    single expand-and-aggregate.
+    One scan computes every count; exact distinct counts (including distinct
+    whole rows, compared as a struct so NULL fields count) are planned by
+    Spark as a single expand-and-aggregate, which shuffles each column's
+    distinct values once. With ``approx_rsd`` the distinct counts are
+    HyperLogLog estimates of that relative error instead: mergeable sketches,
+    no shuffle of values, for tables too large to profile exactly.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.struct(*cols)).alias("_distinct_rows")]
+
+    def distinct(col):
+        return F.count_distinct(col) if approx_rsd is None else F.approx_count_distinct(col, approx_rsd)
+
+    aggs = [F.count(F.lit(1)).alias("_rows"), distinct(F.struct(*cols)).alias("_distinct_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
+        aggs.append(distinct(F.col(c)).alias(f"_d{i}"))
     wide = df.agg(*aggs)
     stacked = ", ".join(f"'{c}', _nn{i}, _d{i}" for i, c in enumerate(cols))
     long = wide.selectExpr("_rows", "_distinct_rows",
@@ -207,9 +214,9 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def table_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Column profiles of every given table, one row per (table, column)."""
-    parts = [table_profile(df, name) for name, df in tables.items()]
+def table_quality_report(tables: dict[str, DataFrame], approx_rsd: float | None = None) -> DataFrame:
+    """Column profiles of every given table, one row per (table, column); exact unless ``approx_rsd``."""
+    parts = [table_profile(df, name, approx_rsd) for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -53,3 +53,16 @@ def test_distinct_renter_estimates_within_tolerance(spark, which):
     close = sum(1 for f, n in exact.items() if abs(got[f] - n) <= 0.1 * n)
     assert close >= 0.95 * len(exact)
     assert min(got.values()) >= 1
+
+
+def test_approximate_profile_is_close(spark):
+    from reelflow.plans.integrity import table_quality_report
+    from reelflow.tables import read_tables
+
+    t = read_tables(spark, data_dir("sf0.01"), "rental", "payment")
+    exact = {(r.table_name, r.column_name): r for r in table_quality_report(t).collect()}
+    approx = {(r.table_name, r.column_name): r for r in table_quality_report(t, approx_rsd=0.01).collect()}
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.row_count, a.nulls) == (e.row_count, e.nulls)
+        assert abs(a.distinct_values - e.distinct_values) <= max(2, 0.05 * e.distinct_values)
