@@ -54,6 +54,7 @@ JOBS = {
     "customer_lifetime_value": activity.customer_lifetime_value_job,
     "renter_visit_sessions": activity.renter_visit_sessions_job,
     "approx_distinct_renters_per_film": activity.approx_distinct_renters_per_film_job,
+    "renter_rfm_segments": activity.renter_rfm_segments_job,
     "film_catalog_documents": catalog.film_catalog_documents_job,
     "top_actors_per_category": catalog.top_actors_per_category_job,
     "expected_vs_paid_by_film": finance.expected_vs_paid_by_film_job,

@@ -257,3 +257,52 @@ FROM s GROUP BY customer_id, sid
 def renter_visit_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return renter_visit_sessions(read_tables(spark, root, "rental")["rental"])
 
+
+
+# --------------------------------------------------------------------------
+
+def renter_rfm_segments(rental: DataFrame, payment: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and spend scores (1-5, 5 best) per renter with rentals, and the segment.
+
+    Recency is days from the renter's last rental to the latest rental in the
+    data (fewer is better), frequency the number of rentals, spend the total of
+    the renter's distinct payments. Quintile edges come from
+    ``percentile_approx`` sketches, which merge on the map side: no global
+    sort, and the edges' rank error is at most 1/``accuracy`` of the renters.
+    A score is 1 plus the number of edges the value exceeds (recency: the number
+    it stays below); ``segment`` concatenates the three scores, e.g. ``"545"``.
+    """
+    ref = F.lit(rental.agg(F.max("rental_date")).collect()[0][0]).cast("timestamp_ntz")
+    per = rental.groupBy("customer_id").agg(
+        F.datediff(F.to_date(ref), F.to_date(F.max("rental_date"))).alias("recency_days"),
+        F.count(F.lit(1)).alias("rentals"),
+    )
+    paid = unique_payments(payment.select("payment_id", "customer_id", "amount")).groupBy("customer_id").agg(
+        F.sum("amount").cast("decimal(15,2)").alias("paid"))
+    renters = per.join(paid, "customer_id", "left").withColumn(
+        "paid", F.coalesce("paid", F.lit(0).cast("decimal(15,2)")))
+    qs = [0.2, 0.4, 0.6, 0.8]
+    # The edges are one row of twelve numbers, read back as plain values.
+    edges = renters.agg(
+        F.percentile_approx("recency_days", qs, accuracy).alias("r"),
+        F.percentile_approx("rentals", qs, accuracy).alias("f"),
+        F.percentile_approx(F.col("paid").cast("double"), qs, accuracy).alias("m"),
+    ).collect()[0]
+
+    def score(value, cuts, higher_is_better=True):
+        if cuts is None:
+            return F.lit(1)
+        hits = [(value > F.lit(c)) if higher_is_better else (value < F.lit(c)) for c in cuts]
+        return 1 + sum(F.when(h, 1).otherwise(0) for h in hits)
+
+    return renters.select(
+        "customer_id", "recency_days", "rentals", "paid",
+        score(F.col("recency_days"), edges["r"], higher_is_better=False).cast("int").alias("r_score"),
+        score(F.col("rentals"), edges["f"]).cast("int").alias("f_score"),
+        score(F.col("paid").cast("double"), edges["m"]).cast("int").alias("m_score"),
+    ).withColumn("segment", F.concat_ws("", "r_score", "f_score", "m_score"))
+
+
+def renter_rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "rental", "payment")
+    return renter_rfm_segments(t["rental"], t["payment"])

@@ -66,3 +66,23 @@ def test_approximate_profile_is_close(spark):
         a = approx[key]
         assert (a.row_count, a.nulls) == (e.row_count, e.nulls)
         assert abs(a.distinct_values - e.distinct_values) <= max(2, 0.05 * e.distinct_values)
+
+
+def test_rfm_scores_follow_quintiles(spark):
+    from reelflow.plans.activity import renter_rfm_segments
+    from reelflow.tables import read_tables
+
+    t = read_tables(spark, data_dir("sf0.1"), "rental", "payment")
+    rows = renter_rfm_segments(t["rental"], t["payment"]).collect()
+    assert len(rows) == t["rental"].select("customer_id").distinct().count()
+    # brute force: a renter's frequency score is 1 + the number of exact quintile edges its count exceeds,
+    # within the sketch's rank error, so scores are monotone in the measure and roughly balanced
+    by_f = sorted(rows, key=lambda r: r.rentals)
+    assert all(a.f_score <= b.f_score for a, b in zip(by_f, by_f[1:]))
+    by_r = sorted(rows, key=lambda r: r.recency_days)
+    assert all(a.r_score >= b.r_score for a, b in zip(by_r, by_r[1:]))
+    by_m = sorted(rows, key=lambda r: r.paid)
+    assert all(a.m_score <= b.m_score for a, b in zip(by_m, by_m[1:]))
+    share_top_spend = sum(r.m_score == 5 for r in rows) / len(rows)
+    assert 0.15 <= share_top_spend <= 0.25
+    assert all(r.segment == f"{r.r_score}{r.f_score}{r.m_score}" for r in rows)
