@@ -104,3 +104,16 @@ def test_keyed_landing_layout_and_single_store_rerun(spark, scratch, sf001):
     after = read_keyed_landing(spark, root)
     assert sorted(rows_of(after.where((F.col("feed") != some.feed) | (F.col("store_id") != some.store_id))),
                   key=repr) == others_before
+
+
+def test_failed_day_land_leaves_landing_unchanged(spark, scratch, sf001):
+    feed = read_table(spark, sf001, "stock_feed")
+    root = os.path.join(scratch, "landing")
+    feed_landing.feed_range_backfill(feed, root, "2025-12-01", "2025-12-05")
+    before = sorted(rows_of(read_landing(spark, root)), key=repr)
+    # a log whose bodies fail to load mid-job (made-up failure)
+    broken = feed.withColumn("body", F.when(F.col("store_id") > 0, F.raise_error(F.lit("made-up failure")))
+                             .otherwise(F.col("body")).cast("string"))
+    with pytest.raises(Exception):
+        feed_landing.feed_day_land(broken, root, "2025-12-03")
+    assert sorted(rows_of(read_landing(spark, root)), key=repr) == before
