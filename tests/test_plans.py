@@ -73,3 +73,17 @@ def test_payments_are_shuffled_once_for_copy_removal_and_sums(spark):
     below_join = chain[: next(i for i, op in enumerate(chain) if "Join" in op)]
     assert sum(op.startswith("Exchange") for op in below_join) == 1
     assert sum(op.startswith("HashAggregate") for op in below_join) == 4
+
+
+def test_hot_key_counts_combine_before_the_shuffle(spark):
+    from reelflow.plans.activity import customer_lifetime_value
+
+    t = read_tables(spark, data_dir("sf0.01"), "renter", "rental", "payment")
+    plan = executed_plan(customer_lifetime_value(t["renter"], t["rental"], t["payment"]))
+    # every exchange on customer_id is fed by a partial aggregate, never by raw rows
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(customer_id" in line]
+    assert exchanges
+    for i in exchanges:
+        child = next(x for x in lines[i + 1:] if x.strip(" :+-*"))
+        assert "HashAggregate" in child and "partial_" in child, child
