@@ -62,25 +62,27 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(LANDING_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(root).select(*ENVELOPE_COLUMNS)
 
 
-def write_keyed_landing(landed: DataFrame, root: str) -> None:
-    """Write envelopes under ``root/feed=<name>/store_id=<id>/fetch_date=<day>``.
+def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id") -> None:
+    """Write envelopes under ``root/feed=<name>/<key>=<value>/fetch_date=<day>``.
 
-    Only the (feed, store, day) folders present in ``landed`` are replaced, so a
-    rerun for one feed and store leaves every other folder untouched.
+    ``key`` is the request parameter a feed varies on (the store by default).
+    Only the (feed, key, day) folders present in ``landed`` are replaced, so a
+    rerun for one feed and key value leaves every other folder untouched.
     """
+    cols = [c for c in ENVELOPE_COLUMNS if c not in ("feed", key, "fetch_date")]
     (
-        landed.select("response_id", "status", "body", "received_at", "feed", "store_id", "fetch_date")
-        .repartition(writer_tasks(landed.sparkSession), F.xxhash64("feed", "store_id", "fetch_date"))
+        landed.select(*cols, "feed", key, "fetch_date")
+        .repartition(writer_tasks(landed.sparkSession), F.xxhash64("feed", key, "fetch_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "store_id", "fetch_date")
+        .partitionBy("feed", key, "fetch_date")
         .option("timestampNTZFormat", TS_FORMAT)
         .json(root)
     )
 
 
 def read_keyed_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Read a keyed landing area; partition values keep their declared types."""
+    """Read a keyed landing area (filed by store); partition values keep their declared types."""
     return (
         spark.read.schema(KEYED_LANDING_SCHEMA)
         .option("basePath", root)

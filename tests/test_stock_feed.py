@@ -117,3 +117,15 @@ def test_failed_day_land_leaves_landing_unchanged(spark, scratch, sf001):
     with pytest.raises(Exception):
         feed_landing.feed_day_land(broken, root, "2025-12-03")
     assert sorted(rows_of(read_landing(spark, root)), key=repr) == before
+
+
+def test_keyed_landing_by_another_request_parameter(spark, scratch, sf001):
+    from reelflow.sources.landing import write_keyed_landing
+
+    landed = stock.landed_responses(read_table(spark, sf001, "stock_feed"))
+    root = os.path.join(scratch, "by_status")
+    write_keyed_landing(landed, root, key="status")
+    feeds = sorted(os.listdir(root))
+    assert feeds and all(f.startswith("feed=") or f.startswith("_") for f in feeds)
+    first = os.path.join(root, next(f for f in feeds if f.startswith("feed=")))
+    assert os.listdir(first) == ["status=200"]
