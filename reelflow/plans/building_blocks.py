@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelflow.functions.dates import iso_date
+from reelflow.functions.dates import date_range_days, iso_date
 from reelflow.functions.names import first_last
 from reelflow.operators.links import film_category_names, unique_payments
 from reelflow.operators.topk import first_per_group, rank_at_most, top_k
@@ -155,6 +155,38 @@ def validate_iso_date_job(spark: SparkSession, root: str) -> DataFrame:
     return validate_iso_date(read_table(spark, root, "stock_feed"))
 
 
+def date_range_source(stock_feed: DataFrame) -> DataFrame:
+    """Every day of each (feed, store)'s half-open span ``[first, last + 1)`` of well-formed request days.
+
+    A table of ranges expanded into days with a guarded ``sequence``: a range
+    whose end is not after its start gives no days.
+    """
+    days = iso_date("request_date")
+    spans = (
+        stock_feed.where(days.isNotNull())
+        .groupBy("feed", "store_id")
+        .agg(F.min(days).alias("start"), F.date_add(F.max(days), 1).alias("end"))
+    )
+    return spans.select("feed", "store_id", F.explode(date_range_days("start", "end")).alias("day"))
+
+
+DATE_RANGE_SOURCE_SQL = """
+WITH spans AS (
+  SELECT feed, store_id, min(CAST(strptime(request_date, '%Y-%m-%d') AS DATE)) AS start,
+         max(CAST(strptime(request_date, '%Y-%m-%d') AS DATE)) + 1 AS "end"
+  FROM stock_feed
+  WHERE regexp_full_match(request_date, '20[0-9]{2}-[0-9]{2}-[0-9]{2}')
+    AND try_strptime(request_date, '%Y-%m-%d') IS NOT NULL
+  GROUP BY feed, store_id)
+SELECT feed, store_id, CAST(d AS DATE) AS day
+FROM spans, generate_series(start, "end" - 1, INTERVAL 1 DAY) t(d)
+"""
+
+
+def date_range_source_job(spark: SparkSession, root: str) -> DataFrame:
+    return date_range_source(read_table(spark, root, "stock_feed"))
+
+
 # --------------------------------------------------------------------------
 # joins
 
@@ -635,6 +667,7 @@ BLOCKS = {
     "filter_and_or": (filter_and_or_job, FILTER_AND_OR_SQL),
     "derived_table": (derived_table_job, DERIVED_TABLE_SQL),
     "validate_iso_date": (validate_iso_date_job, VALIDATE_ISO_DATE_SQL),
+    "date_range_source": (date_range_source_job, DATE_RANGE_SOURCE_SQL),
     "join_inner": (join_inner_job, JOIN_INNER_SQL),
     "join_multiway": (join_multiway_job, JOIN_MULTIWAY_SQL),
     "join_with_predicate": (join_with_predicate_job, JOIN_WITH_PREDICATE_SQL),
