@@ -61,6 +61,7 @@ JOBS = {
     "payment_lag_by_month": finance.payment_lag_by_month_job,
     "category_share_by_month": trends.category_share_by_month_job,
     "store_copy_utilization": trends.store_copy_utilization_job,
+    "staff_weekly_workload": trends.staff_weekly_workload_job,
     # loans
     "rental_days_on_loan": loans.rental_days_on_loan_job,
     "daily_copies_out": loans.daily_copies_out_job,

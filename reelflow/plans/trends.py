@@ -92,3 +92,44 @@ FROM per_store p JOIN copies c ON c.store_id = p.store_id
 def store_copy_utilization_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "rental", "inventory")
     return store_copy_utilization(t["rental"], t["inventory"])
+
+
+def staff_weekly_workload(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per staff member and week (starting Monday): rentals handled, distinct payments taken and their sum.
+
+    Rentals and payments are counted per (staff, week) separately, each with
+    map-side partial aggregation, and the two small results are joined, so a
+    busy staff member never gathers raw rows in one task.
+    """
+    rentals = rental.groupBy("staff_id", F.date_trunc("week", "rental_date").cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("rentals"))
+    taken = (
+        payment.dropDuplicates(["payment_id"])
+        .groupBy("staff_id", F.date_trunc("week", "payment_date").cast("date").alias("week"))
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(15,2)").alias("taken"))
+    )
+    return (
+        rentals.join(taken, ["staff_id", "week"], "full")
+        .select("staff_id", "week",
+                F.coalesce("rentals", F.lit(0)).alias("rentals"),
+                F.coalesce("payments", F.lit(0)).alias("payments"),
+                F.coalesce("taken", F.lit(0).cast("decimal(15,2)")).alias("taken"))
+    )
+
+
+STAFF_WEEKLY_WORKLOAD_SQL = """
+WITH r AS (SELECT staff_id, CAST(date_trunc('week', rental_date) AS DATE) AS week, count(*) AS rentals
+           FROM rental GROUP BY 1, 2),
+p AS (SELECT staff_id, CAST(date_trunc('week', payment_date) AS DATE) AS week, count(*) AS payments,
+             CAST(sum(amount) AS DECIMAL(15,2)) AS taken
+      FROM (SELECT DISTINCT * FROM payment) GROUP BY 1, 2)
+SELECT coalesce(r.staff_id, p.staff_id) AS staff_id, coalesce(r.week, p.week) AS week,
+       coalesce(r.rentals, 0) AS rentals, coalesce(p.payments, 0) AS payments,
+       coalesce(p.taken, CAST(0 AS DECIMAL(15,2))) AS taken
+FROM r FULL JOIN p ON r.staff_id = p.staff_id AND r.week = p.week
+"""
+
+
+def staff_weekly_workload_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "rental", "payment")
+    return staff_weekly_workload(t["rental"], t["payment"])

@@ -29,3 +29,11 @@ def test_trends_match_sql(spark, which):
     root = data_dir(which)
     assert_same(trends.category_share_by_month_job(spark, root), duck(root), trends.CATEGORY_SHARE_BY_MONTH_SQL)
     assert_same(trends.store_copy_utilization_job(spark, root), duck(root), trends.STORE_COPY_UTILIZATION_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_staff_workload_matches_sql(spark, which):
+    from reelflow.plans import trends
+
+    root = data_dir(which)
+    assert_same(trends.staff_weekly_workload_job(spark, root), duck(root), trends.STAFF_WEEKLY_WORKLOAD_SQL)
