@@ -86,3 +86,13 @@ def test_rfm_scores_follow_quintiles(spark):
     share_top_spend = sum(r.m_score == 5 for r in rows) / len(rows)
     assert 0.15 <= share_top_spend <= 0.25
     assert all(r.segment == f"{r.r_score}{r.f_score}{r.m_score}" for r in rows)
+
+
+def test_rfm_on_odd_rows_scores_every_renter(spark):
+    from reelflow.plans.activity import renter_rfm_segments
+    from reelflow.tables import read_tables
+
+    t = read_tables(spark, data_dir("odd"), "rental", "payment")
+    rows = renter_rfm_segments(t["rental"], t["payment"]).collect()
+    assert len(rows) == t["rental"].select("customer_id").distinct().count()
+    assert all(1 <= s <= 5 for r in rows for s in (r.r_score, r.f_score, r.m_score))
