@@ -6,13 +6,30 @@ returns digests of the operator's outputs, which are small and easy to compare.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import quality_rules
+from reelflow.llm import byte_bpe, quality_rules
+from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's intermediate tables, on the storage that all executors share."""
+    return f"{shared_dir(spark)}/reelflow/{name}-{uuid4().hex}"
+
+
+def byte_bpe_job(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digests of every document's byte-level BPE ids, and a digest of what they decode to."""
+    ranks = byte_bpe.read_ranks(spark, byte_bpe.default_ranks())
+    encoded = byte_bpe.encode(read_table(spark, root, "documents"), ranks, work_folder(spark, "byte_bpe"))
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     """Measurements and verdict of the quality rules for every document."""
     book = quality_rules.ledger(read_table(spark, root, "documents"))
