@@ -28,8 +28,10 @@ from reelflow.llm.blocks import byte_class, find_words, text_blocks, word_hashes
 WORD_BYTES = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 INDEX = "ids binary, known binary, first binary, terms binary, upto binary, positions binary, shard string"
 HITS = "shard string, doc_no int, doc_id long, n_words long, spans array<struct<start:int,stop:int>>, items array<long>"
-#: Words of benchmark text that are looked up together; more are searched in several blocks.
-BLOCK_WORDS = 2_000_000
+#: Words of benchmark text that are looked up, and broadcast, together; more are searched in several blocks.
+BLOCK_WORDS = 250_000
+#: Places left free between two documents of a shard, so that no match crosses them.
+GAP = 1000
 
 
 def _hashed_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -63,7 +65,9 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None, id_col: s
             for block in text_blocks(batch):
                 words = find_words(block, WORD_BYTES)
                 hashes = word_hashes(block, words, fold=True)
-                places = np.arange(len(hashes), dtype=np.int32)
+                sizes = np.diff(words.first)
+                first = words.first + GAP * np.arange(len(words.first))
+                places = (np.arange(len(hashes)) + GAP * np.repeat(np.arange(len(sizes)), sizes)).astype(np.int32)
                 if shared is not None:
                     known = shared.value
                     at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
@@ -73,7 +77,7 @@ def build_index(docs: DataFrame, vocabulary: np.ndarray | None = None, id_col: s
                 order = np.argsort(of.astype(np.uint16) if len(terms) < 65536 else of, kind="stable")
                 ids = batch.column("id")[block.first:block.last]
                 row = [ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), ids.is_valid().to_numpy(zero_copy_only=False),
-                       words.first.astype(np.int32), terms, np.cumsum(counts).astype(np.int32), places[order]]
+                       first.astype(np.int32), terms, np.cumsum(counts).astype(np.int32), places[order]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x.tobytes()], pa.binary()) for x in row] + [pa.array([f"{task}-{n}"])],
                     ["ids", "known", "first", "terms", "upto", "positions", "shard"])
@@ -99,21 +103,25 @@ class Phrases:
         table, of = np.unique(table, axis=0, return_inverse=True)
         self.lengths = table[:, -1].astype(np.int64)
         self.vocabulary, at = np.unique(table[:, :-1], return_inverse=True)
-        self.terms = at.reshape(len(table), length)
+        self.terms = at.reshape(len(table), length).astype(np.int32)
         self.items: list[set] = [set() for _ in table]
         for phrase, item in zip(of.reshape(-1).tolist(), owners, strict=True):
             self.items[phrase].add(item)
 
 
 def _near(starts: np.ndarray, postings: np.ndarray, slop: int) -> np.ndarray:
-    """Which of ``starts`` have a posting at most ``slop`` away."""
-    at = np.searchsorted(postings, starts - slop)
-    return postings[np.minimum(at, len(postings) - 1)] - starts <= slop if len(postings) else np.zeros(len(starts), bool) \
-        if slop < 0 else (at < len(postings)) & (postings[np.minimum(at, len(postings) - 1)] <= starts + slop)
+    """Which of ``starts`` have a posting at most ``slop`` away; postings are sorted and not empty."""
+    at = np.minimum(np.searchsorted(postings, starts - slop), len(postings) - 1)
+    return np.abs(postings[at] - starts) <= slop
 
 
 def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
-    """For every document of the index, the word spans in which a phrase occurs and the items it is from."""
+    """For every document of the index, the word spans in which a phrase occurs and the items it is from.
+
+    With ``slop`` (below ``GAP``) a phrase's terms may stand up to that many words off their places.
+    """
+    if not 0 <= slop < GAP:
+        raise ValueError(f"slop must be from 0 to {GAP - 1}")
     shared = index.sparkSession.sparkContext.broadcast(phrases)
 
     def matches(own: Phrases, first, terms, upto, positions):
@@ -133,7 +141,7 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
                     break
             starts = starts[starts >= 0]
             doc = np.searchsorted(first, starts, "right") - 1
-            whole = starts + size <= first[np.minimum(doc + 1, len(first) - 1)]
+            whole = starts + size <= first[np.minimum(doc + 1, len(first) - 1)] - GAP
             if whole.any():
                 yield p, doc[whole], starts[whole], size
 
@@ -152,7 +160,7 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
                         items[d] |= shared.value.items[p]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([row["shard"]] * len(ids)), pa.array(range(len(ids)), pa.int32()),
-                    pa.array(ids, mask=~known), pa.array(np.diff(first)),
+                    pa.array(ids, mask=~known), pa.array(np.diff(first) - GAP),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
                     pa.array([list(x) for x in items], pa.list_(pa.int64()))],
                     ["shard", "doc_no", "doc_id", "n_words", "spans", "items"])
@@ -160,12 +168,10 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
     return index.mapInArrow(run, HITS)
 
 
-def _covered(spans):
-    """Number of words in the union of spans."""
-    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto"))
-    step = lambda a, s: F.struct((a.n + F.greatest(F.lit(0), s.stop - F.greatest(s.start, a.upto))).alias("n"),
-                                 F.greatest(a.upto, s.stop).alias("upto"))
-    return F.aggregate(F.array_sort(spans), start, step, lambda a: a.n).cast("long")
+#: Number of words in the union of the spans.
+COVERED = """
+    aggregate(array_sort(spans), named_struct('n', 0, 'upto', 0), (a, s) -> named_struct(
+        'n', a.n + greatest(0, s.stop - greatest(s.start, a.upto)), 'upto', greatest(a.upto, s.stop)), a -> a.n)"""
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, folder: str, window: int = 10, slop: int = 0) -> DataFrame:
@@ -197,5 +203,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, folder: str, window: in
             F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
             F.flatten(F.collect_list("spans")).alias("spans"),
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return hits.select("doc_id", "n_words", _covered(F.col("spans")).alias("n_hit"), F.array_sort("items").alias("items"),
+    return hits.select("doc_id", "n_words", F.expr(COVERED).cast("long").alias("n_hit"), F.array_sort("items").alias("items"),
                        (F.size("spans") > 0).alias("contaminated"))

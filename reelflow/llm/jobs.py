@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, quality_rules
+from reelflow.llm import byte_bpe, decontaminate, line_dedup, quality_rules
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
@@ -36,3 +36,20 @@ def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
     return book.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality_rules.passes("base")).alias("base_failed"), quality_rules.passes("v1").alias("kept"), "failed")
+
+
+def decontamination_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words that stand inside a 10-word passage of a benchmark item, and the items found."""
+    found = decontaminate.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"),
+                                        work_folder(spark, "decontamination"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.expr("array_join(array_sort(transform(items, x -> string(x))), ',')"), 256).alias("items_sha256"),
+        "contaminated")
+
+
+def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because at least five documents share them, and a digest of the rest."""
+    docs = read_table(spark, root, "documents")
+    index = line_dedup.LineIndex(docs, work_folder(spark, "line_dedup"))
+    return index.dedup(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
