@@ -1,9 +1,9 @@
-"""Graph algorithms over a bipartite membership list (for example actor -> film).
+"""Graph algorithms for links and for memberships (for example actor -> film).
 
-Two members are linked when they share a group. Working on the bipartite
-edges directly means the member-to-member links (all pairs within a group,
-quadratic in the group's size) are never materialized: each round is two
-joins and two aggregations over the membership list.
+Two members are linked when they share a group. All pairs within a group,
+quadratic in its size, are never materialized: components need one link from
+each member to the smallest of its group, and distances walk from members to
+groups and back.
 
 Iterative jobs cut their lineage every round with ``checkpoint()``, which
 writes to the reliable folder named by ``spark.checkpoint.dir``, so a lost
@@ -20,33 +20,41 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str, group: str,
-                         max_rounds: int = 1000) -> DataFrame:
-    """``(node, component_id)``: the smallest node id reachable from each node.
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, component_id)`` for every node of ``links``: the smallest node that links lead to.
 
-    ``nodes`` has one column ``node``; ``edges`` holds distinct ``(node, group)``
-    memberships. Min-label propagation alternates node -> group -> node until no
-    label changes; rounds grow with the graph's diameter, not its size.
+    Every round ties a node's larger neighbours, then its smaller ones, to the
+    smallest neighbour. This halves long chains, so the number of rounds grows
+    with the logarithm of the graph's size. Nodes may have any number of links:
+    minima are aggregated before the shuffle and joined back.
     """
-    labels = _cut(nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")))
-    member = edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
-    member = _cut(member)
-    for _ in range(max_rounds):
-        group_label = member.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
-        offered = member.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("offer"))
-        updated = (
-            labels.join(offered, "n", "left")
-            .select("n", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                    (F.coalesce("offer", "label") < F.col("label")).alias("_changed"))
-        )
-        updated = _cut(updated)
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    state = None
+    edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct()
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.least(F.min("v"), "u").alias("m"))
+        up = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        up = _cut(up)
+        nearest = up.groupBy("u").agg(F.min("v").alias("m"))
+        down = up.join(nearest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = _cut(down.unionByName(nearest.select("u", F.col("m").alias("v"))).distinct())
+        now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first()
+        if now == state:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
+        state = now
+    roots = links.select(F.explode(F.array(a, b)).alias("u")).distinct().join(edges, "u", "left")
+    return roots.select(F.col("u").alias("node"), F.coalesce("v", "u").alias("component_id"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, group: str) -> DataFrame:
+    """``(node, component_id)``: the smallest node id reachable from each node.
+
+    ``nodes`` has one column ``node``; ``edges`` holds ``(node, group)`` memberships.
+    """
+    first = edges.groupBy(group).agg(F.min(node).alias("first"))
+    found = link_components(edges.join(first, group), node, "first").withColumnRenamed("node", node)
+    return nodes.select(node).distinct().join(found, node, "left").select(
+        node, F.coalesce("component_id", node).alias("component_id"))
 
 
 def hop_distances(edges: DataFrame, node: str, group: str, source, max_rounds: int = 1000) -> DataFrame:
