@@ -17,6 +17,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -188,8 +189,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], folder: str, id_col: str =
     spark = docs.sparkSession
     slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    texts.mapInArrow(_split_texts(slices), SPLIT).write.option("compression", "zstd").parquet(folder)
-    blocks = spark.read.schema(SPLIT).parquet(folder)
+    split = texts.mapInArrow(_split_texts(slices), SPLIT).write.option("compression", "zstd").option("path", folder)
+    # in buckets, so that the places stay where they are when ids are joined to them
+    split.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name := f"split_{uuid4().hex}")
+    blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # leaves the files; the name was only needed to declare the buckets
     table = spark.sparkContext.broadcast(ranks)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

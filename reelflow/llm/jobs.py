@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, decontaminate, line_dedup, quality_rules
+from reelflow.llm import byte_bpe, decontaminate, line_dedup, quality_rules, simhash
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
@@ -53,3 +53,10 @@ def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     index = line_dedup.LineIndex(docs, work_folder(spark, "line_dedup"))
     return index.dedup(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def simhash_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, root, "documents"), work_folder(spark, "simhash"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
