@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, decontaminate, line_dedup, quality_rules, simhash
+from reelflow.llm import byte_bpe, decontaminate, line_dedup, quality_rules, repeats, simhash
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
@@ -60,3 +60,17 @@ def simhash_job(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, root, "documents"), work_folder(spark, "simhash"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def repeated_words_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document loses because an earlier one has the same 50 in a row, and a digest of the rest."""
+    docs = read_table(spark, root, "documents")
+    return repeats.drop_repeated_words(docs, work_folder(spark, "repeated_words")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes each document loses because the same 400 in a row stand elsewhere, and a digest of the rest."""
+    docs = read_table(spark, root, "documents")
+    return repeats.drop_repeated_bytes(docs, work_folder(spark, "repeated_bytes")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
