@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, decontaminate, line_dedup, quality_rules, repeats, simhash
+from reelflow.llm import byte_bpe, decontaminate, html_extract, line_dedup, quality_classifier, quality_rules, repeats, simhash
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
@@ -74,3 +74,18 @@ def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     return repeats.drop_repeated_bytes(docs, work_folder(spark, "repeated_bytes")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def html_extract_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_extract.extract(read_table(spark, root, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_classifier_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of good quality, learned from labelled documents outside the held-out fifth."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    docs, labels = (read_table(spark, root, name) for name in ("documents", "labels"))
+    model = quality_classifier.train(*quality_classifier.labelled_sample(docs, labels.where(~held_out), "quality"))
+    return quality_classifier.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
