@@ -139,6 +139,22 @@ def _joined(prints: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.ndar
         group[np.isin(group, groups)] = group[at]
 
 
+def _forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Those of the links that are needed to connect what all of them connect, from small values to large."""
+    pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    up, kept = list(range(len(nodes))), []
+    for i, (x, y) in enumerate(ends.reshape(-1, 2).tolist()):
+        while up[x] != x:
+            up[x] = x = up[up[x]]
+        while up[y] != y:
+            up[y] = y = up[up[y]]
+        if x != y:
+            up[max(x, y)] = min(x, y)
+            kept.append(i)
+    return pairs[kept]
+
+
 def links(prints: DataFrame, bits: int = 4) -> DataFrame:
     """``(a, b)``: fingerprints at most ``bits`` apart, enough of them to connect all that such links connect.
 
@@ -180,11 +196,11 @@ def links(prints: DataFrame, bits: int = 4) -> DataFrame:
             for x, y in _joined(own[a:a + n], bits):
                 one.append(x)
                 two.append(y)
-        pairs = np.unique(np.column_stack([np.concatenate(one), np.concatenate(two)]), axis=0).view(np.int64)
+        pairs = _forest(np.concatenate(one), np.concatenate(two)).view(np.int64)
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     packed = prints.select("fingerprint").mapInArrow(spread, "slice int, keys binary, prints binary")
-    return packed.groupBy("slice").applyInArrow(compare, "a long, b long")
+    return packed.groupBy("slice").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, folder: str, shingle: int = 4, bits: int = 4, id_col: str = "doc_id",
