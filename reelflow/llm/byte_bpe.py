@@ -17,7 +17,6 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.llm.blocks import Block, byte_values, prefix_sums, span_hashes, text_blocks
+from reelflow.llm.shards import write_buckets
 
 #: Text whose words are listed together. Larger blocks repeat fewer words and need more memory.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 12_000_000
 LETTER, NUMBER, SPACE = 1, 2, 3
 #: Stands between words; the byte 255 is in no UTF-8 text.
 BETWEEN = b"\xff"
@@ -189,11 +189,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], folder: str, id_col: str =
     spark = docs.sparkSession
     slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    split = texts.mapInArrow(_split_texts(slices), SPLIT).write.option("compression", "zstd").option("path", folder)
     # in buckets, so that the places stay where they are when ids are joined to them
-    split.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").saveAsTable(name := f"split_{uuid4().hex}")
-    blocks = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")  # leaves the files; the name was only needed to declare the buckets
+    blocks = write_buckets(texts.mapInArrow(_split_texts(slices), SPLIT), "block", folder)
     table = spark.sparkContext.broadcast(ranks)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
