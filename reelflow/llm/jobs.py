@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, decontaminate, html_extract, line_dedup, quality_classifier, quality_rules, repeats, simhash
+from reelflow.llm import byte_bpe, decontaminate, html_extract, language_model, line_dedup, quality_classifier, quality_rules, repeats, simhash
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
@@ -89,3 +89,10 @@ def quality_classifier_job(spark: SparkSession, root: str) -> DataFrame:
     model = quality_classifier.train(*quality_classifier.labelled_sample(docs, labels.where(~held_out), "quality"))
     return quality_classifier.score(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's log-likelihood under a masked language model of the corpus, whole and by token."""
+    docs = read_table(spark, root, "documents")
+    return language_model.score(docs, language_model.train(docs)).withColumn(
+        "mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
