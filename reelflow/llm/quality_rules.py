@@ -85,7 +85,9 @@ def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     measured = placed.select("row", F.col("n").cast("long").alias("n_words"), "word_chars", "n_symbols", "n_capitals",
                              "n_lines", "n_dup_lines", F.expr(REPEAT_WORDS).cast("long").alias("n_repeat_words"))
     bits = [F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, rule in enumerate(RULES.values())]
-    return measured.withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
+    failed = reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long").alias("failed")
+    # one element for each row: a filter on the results would otherwise be pushed down with all that they are made of
+    return measured.select("row", F.explode(F.array(F.struct(*MEASURES, failed))).alias("results")).select("row", "results.*")
 
 
 def policy_mask(policy: str) -> int:
