@@ -2,8 +2,9 @@
 
 A response body is landable when it is valid JSON that is either an array of
 items or an object carrying a ``"message"`` key (the "no items" reply). Bodies
-are parsed once into a VARIANT, which keeps JSON types: an integer product id
-and a product id written as a string of digits can be told apart.
+are parsed once, between the start of an array and an end mark: anything after
+the JSON value then breaks the array or moves the mark. Repeated keys are
+valid JSON and are accepted whatever the session's settings are.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from reelflow.functions.dates import ISO_DATE_PATTERN, iso_date
 _ARRAY_START = r"^\s*\["
 _OBJECT_START = r"^\s*\{"
 _DIGITS = r"^[0-9]+\z"
+_END = "end-of-body"
+#: Plain JSON only: no single quotes and no NaN or Infinity.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
@@ -23,26 +27,33 @@ def _col(c) -> Column:
 
 
 def parsed_body(body="body") -> Column:
-    """The body as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """The body as normalised JSON text, or NULL when it is not valid JSON."""
+    parts = F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    # inside the transform the parts are parsed already, however often they are named
+    whole = F.transform(F.array(parts), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1)) == _END), F.get(p, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def body_kind(body="body") -> Column:
     """'array' or 'message' for a landable body, 'other' for other JSON, NULL if not JSON."""
-    body = _col(body)
-    v = parsed_body(body)
-    has_message = F.call_function("try_variant_get", v, F.lit("$.message"), F.lit("variant"))
+    body, value = _col(body), parsed_body(body)
+    has_message = F.map_contains_key(F.from_json(value, "map<string,string>", _STRICT), "message")
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(value.isNull(), F.lit(None).cast("string"))
         .when(body.rlike(_ARRAY_START), F.lit("array"))
-        .when(body.rlike(_OBJECT_START) & has_message.isNotNull(), F.lit("message"))
+        .when(body.rlike(_OBJECT_START) & has_message, F.lit("message"))
         .otherwise(F.lit("other"))
     )
 
 
 def body_array(body="body") -> Column:
-    """The body's elements as ``ARRAY<VARIANT>`` (NULL unless the body is a JSON array)."""
-    return F.call_function("try_variant_get", parsed_body(body), F.lit("$"), F.lit("array<variant>"))
+    """The JSON texts of the body's elements (NULL unless the body is a JSON array)."""
+    return F.when(_col(body).rlike(_ARRAY_START), F.from_json(parsed_body(body), "array<string>", _STRICT))
+
+
+def body_message(body="body") -> Column:
+    """The text under ``"message"`` if the body is a JSON object that has one."""
+    return F.when(_col(body).rlike(_OBJECT_START), F.from_json(parsed_body(body), "message string", _STRICT)["message"])
 
 
 def is_valid_response(status="status", request_date="request_date", body="body") -> Column:
@@ -56,28 +67,22 @@ def is_valid_response(status="status", request_date="request_date", body="body")
 
 def item_product_id(item) -> Column:
     """An item's ``product_id`` when it is a JSON integer or a string of decimal digits."""
-    item = _col(item)
-    raw = F.call_function("try_variant_get", item, F.lit("$.product_id"), F.lit("variant"))
-    kind = F.schema_of_variant(raw)
-    as_text = F.call_function("try_variant_get", item, F.lit("$.product_id"), F.lit("string"))
-    return (
-        F.when(kind == "BIGINT", F.call_function("try_variant_get", item, F.lit("$.product_id"), F.lit("bigint")))
-        .when((kind == "STRING") & as_text.rlike(_DIGITS), as_text.try_cast("bigint"))
-    )
+    as_text = F.from_json(_col(item), "product_id string", _STRICT)["product_id"]
+    return F.coalesce(F.from_json(_col(item), "product_id bigint", _STRICT)["product_id"],
+                      F.when(as_text.rlike(_DIGITS), as_text.try_cast("bigint")))
 
 
 def item_date(item) -> Column:
-    """An item's ``date`` when it is a JSON string naming a strict ISO day, else NULL."""
-    item = _col(item)
-    raw = F.call_function("try_variant_get", item, F.lit("$.date"), F.lit("variant"))
-    as_text = F.call_function("try_variant_get", item, F.lit("$.date"), F.lit("string"))
-    return F.when(F.schema_of_variant(raw) == "STRING", iso_date(as_text))
+    """An item's ``date`` when it names a day as yyyy-mm-dd, else NULL."""
+    as_text = F.from_json(_col(item), "date string", _STRICT)["date"]
+    return F.when(as_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), as_text.try_cast("date"))
 
 
 __all__ = [
     "ISO_DATE_PATTERN",
     "body_array",
     "body_kind",
+    "body_message",
     "is_valid_response",
     "item_date",
     "item_product_id",

@@ -12,6 +12,8 @@ executor costs one round rather than the whole computation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,25 +59,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, group: s
         node, F.coalesce("component_id", node).alias("component_id"))
 
 
-def hop_distances(edges: DataFrame, node: str, group: str, source, max_rounds: int = 1000) -> DataFrame:
+def hop_distances(edges: DataFrame, node: str, group: str, source) -> DataFrame:
     """``(node, hops)``: fewest member-to-member links from ``source`` to every reachable node.
 
-    Breadth-first search: each round expands the frontier's groups (each group
-    is expanded once) and keeps the members not seen before.
+    Breadth-first search until no new member is found. A step leads to groups
+    that the last step has not used yet, and to their members outside the last
+    frontier; anything older is out of reach, so each round reads and writes the
+    frontier only.
     """
-    spark = edges.sparkSession
     member = _cut(edges.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    seen = _cut(spark.createDataFrame([(source, 0)], "n long, hops int"))
-    frontier = seen.select("n")
-    used_groups = spark.createDataFrame([], "g long")
-    for hops in range(1, max_rounds + 1):
-        groups = member.join(frontier, "n").select("g").distinct().join(used_groups, "g", "left_anti")
-        groups = _cut(groups)
-        reached = member.join(groups, "g").select("n").distinct().join(seen, "n", "left_anti")
-        reached = _cut(reached)
-        if reached.limit(1).count() == 0:
-            break
-        seen = _cut(seen.unionByName(reached.withColumn("hops", F.lit(hops))))
-        used_groups = _cut(used_groups.unionByName(groups))
-        frontier = reached
-    return seen.select(F.col("n").alias(node), "hops")
+    frontier = edges.sparkSession.createDataFrame([(source,)], "n long")
+    levels, used, hops = [frontier.withColumn("hops", F.lit(0))], member.select("g").limit(0), 0
+    while True:
+        used = _cut(member.join(frontier, "n").select("g").distinct().join(used, "g", "left_anti"))
+        frontier = _cut(member.join(used, "g").select("n").distinct().join(frontier, "n", "left_anti"))
+        if frontier.isEmpty():
+            return _union(levels).select(F.col("n").alias(node), "hops")
+        hops += 1
+        levels.append(frontier.withColumn("hops", F.lit(hops)))
+        if len(levels) == 50:  # keeps the plan of the result small
+            levels = [_cut(_union(levels))]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)

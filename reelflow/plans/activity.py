@@ -198,17 +198,18 @@ def customer_lifetime_value_job(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def approx_distinct_renters_per_film(rental: DataFrame, inventory: DataFrame,
-                                     rsd: float = 0.01) -> DataFrame:
-    """Per rented film, a HyperLogLog++ estimate of its distinct renters.
+                                     precision: int = 12) -> DataFrame:
+    """Per rented film, a HyperLogLog estimate of its distinct renters from ``2**precision`` registers.
 
     Sketches merge on the map side, so a film rented millions of times sends
-    one small sketch per partition through the shuffle.
+    one sketch per partition through the shuffle, and a film with few renters
+    one of a few bytes.
     """
     return (
         rental.select("inventory_id", "customer_id")
         .join(inventory.select("inventory_id", "film_id"), "inventory_id")
         .groupBy("film_id")
-        .agg(F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1)).cast("bigint")
+        .agg(F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)), F.lit(1)).cast("bigint")
              .alias("renters_estimate"))
     )
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelflow.functions.feed import body_message
 from reelflow.functions.dates import date_range_days, iso_date
 from reelflow.functions.names import first_last
 from reelflow.operators.links import film_category_names, unique_payments
@@ -636,11 +637,9 @@ def json_encode_job(spark: SparkSession, root: str) -> DataFrame:
 
 def json_decode(stock_feed: DataFrame) -> DataFrame:
     """The ``message`` text of every distinct response whose body is a JSON object carrying one."""
-    msg = F.call_function("try_variant_get", F.try_parse_json("body"), F.lit("$.message"), F.lit("string"))
     return (
         stock_feed.dropDuplicates(["response_id"])
-        .where(F.col("body").rlike(r"^\s*\{"))
-        .select("response_id", msg.alias("message"))
+        .select("response_id", body_message("body").alias("message"))
         .where(F.col("message").isNotNull())
     )
 

@@ -1,7 +1,7 @@
 """Landing the daily feed straight from its REST API: a backfill range, or every new finished day.
 
 Both jobs land one envelope per day under ``fetch_date=<day>`` of a landing
-area (see :mod:`reelflow.sources.landing`), replacing only the days fetched.
+area (see :mod:`reelflow.sources.landing`), replacing only this feed and store on the days fetched.
 A "no items" reply is landed as that day's envelope, so a day that became
 empty on a rerun loses its old items. A day that cannot be fetched fails the
 job before the commit, leaving the landing area as it was.
@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.sources.landing import ENVELOPE_COLUMNS, write_landing
+from reelflow.sources.landing import ENVELOPE_COLUMNS, merge_landing
 from reelflow.sources.rest_feed import register
 from reelflow.streaming.common import run_until_caught_up
 
@@ -48,7 +48,7 @@ def backfill_from_api(spark: SparkSession, landing_root: str, start: str, end: s
     if dt.date.fromisoformat(end) <= dt.date.fromisoformat(start):
         return 0
     fetched = fetch_days(spark, start, end, options).checkpoint(eager=True)
-    write_landing(_as_envelopes(fetched, store_id), landing_root)
+    merge_landing(_as_envelopes(fetched, store_id), landing_root)
     return fetched.count()
 
 
@@ -59,6 +59,6 @@ def ingest_new_days(spark: SparkSession, landing_root: str, checkpoint: str, sta
     stream = spark.readStream.format(FORMAT).options(**options, start=start).load()
 
     def land(batch: DataFrame, epoch: int) -> None:
-        write_landing(_as_envelopes(batch, store_id), landing_root)
+        merge_landing(_as_envelopes(batch, store_id), landing_root)
 
     return run_until_caught_up(stream.writeStream.foreachBatch(land), checkpoint, once=once)

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.plans.stock import LANDED_SQL, extract_items, feed_response_validation, landed_responses
-from reelflow.session import job_dir
+from reelflow.session import job_dir, path_exists
 from reelflow.sources.landing import (
     landed_days,
+    read_keyed_landing,
     read_landing,
     write_keyed_landing,
     write_landing,
@@ -45,8 +46,11 @@ def feed_range_backfill(stock_feed: DataFrame, landing_root: str, start: str, en
         return spark.createDataFrame([], "feed STRING, store_id BIGINT, fetch_date DATE, response_id BIGINT, "
                                          "status INT, body STRING")
     landed = landed_days(landed_responses(stock_feed), start, end)
-    write_landing(landed, landing_root)
-    return landed_days(read_landing(spark, landing_root), start, end).select(*RESULT_COLUMNS)
+    days = spark.range(1).select(F.explode(F.sequence(
+        F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("fetch_date"))
+    write_landing(landed, landing_root, days)
+    # a copy, so that landing the same days again doesn't pull the files from under this result
+    return landed_days(read_landing(spark, landing_root), start, end).select(*RESULT_COLUMNS).checkpoint()
 
 
 FEED_DAY_LAND_SQL = f"SELECT * FROM ({LANDED_SQL}) WHERE fetch_date = DATE '{DEFAULT_LAND_DAY}'"
@@ -55,12 +59,12 @@ FEED_RANGE_BACKFILL_SQL = (f"SELECT * FROM ({LANDED_SQL}) WHERE fetch_date >= DA
 
 
 def feed_day_land_job(spark: SparkSession, root: str) -> DataFrame:
-    landing = job_dir(spark, "feed_landing", root)
+    landing = job_dir(spark, "feed_day_land", root)
     return feed_day_land(read_table(spark, root, "stock_feed"), landing, DEFAULT_LAND_DAY)
 
 
 def feed_range_backfill_job(spark: SparkSession, root: str) -> DataFrame:
-    landing = job_dir(spark, "feed_landing", root)
+    landing = job_dir(spark, "feed_range_backfill", root)
     return feed_range_backfill(read_table(spark, root, "stock_feed"), landing, *DEFAULT_BACKFILL)
 
 
@@ -75,13 +79,18 @@ def feed_keyed_landing(stock_feed: DataFrame, landing_root: str, feed: str | Non
     result needs no listing of what can be millions of small folders; use
     :func:`reelflow.sources.landing.read_keyed_landing` to read the area.
     """
-    source = stock_feed
+    source, spark = stock_feed, stock_feed.sparkSession
+    before = read_keyed_landing(spark, landing_root) if path_exists(spark, landing_root) else None
     if feed is not None:
         source = source.where(F.col("feed") == feed)
+        before = before if before is None else before.where(F.col("feed") == feed)
     if store_id is not None:
         source = source.where(F.col("store_id") == store_id)
+        before = before if before is None else before.where(F.col("store_id") == store_id)
     landed = landed_responses(source).checkpoint(eager=True)
-    write_keyed_landing(landed, landing_root)
+    if before is not None:
+        before = before.select("feed", "store_id", "fetch_date").distinct().checkpoint(eager=True)
+    write_keyed_landing(landed, landing_root, replaced=before)
     return landed.select("feed", "store_id", "fetch_date", "body")
 
 
@@ -97,8 +106,10 @@ def feed_keyed_landing_job(spark: SparkSession, root: str) -> DataFrame:
 
 def land_all_days(stock_feed: DataFrame, landing_root: str) -> DataFrame:
     """Land every day the feed log has a valid response for; returns the landing area."""
-    write_landing(landed_responses(stock_feed), landing_root)
-    return read_landing(stock_feed.sparkSession, landing_root)
+    spark = stock_feed.sparkSession
+    before = read_landing(spark, landing_root).select("fetch_date").distinct().checkpoint(eager=True)
+    write_landing(landed_responses(stock_feed), landing_root, before)
+    return read_landing(spark, landing_root)
 
 
 def feed_items_extract(landing: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def feed_items_extract(landing: DataFrame) -> DataFrame:
 
 def feed_items_extract_job(spark: SparkSession, root: str) -> DataFrame:
     landing = job_dir(spark, "feed_all_days", root)
-    return feed_items_extract(land_all_days(read_table(spark, root, "stock_feed"), landing))
+    return feed_items_extract(land_all_days(read_table(spark, root, "stock_feed"), landing)).checkpoint()
 
 
 def feed_response_validation_job(spark: SparkSession, root: str) -> DataFrame:

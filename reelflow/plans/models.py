@@ -11,7 +11,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -146,12 +145,16 @@ def film_demand_forecast(rental: DataFrame, inventory: DataFrame, film: DataFram
 
     A linear model over lagged counts and moving averages is trained on every
     (film, month) with at least one month of history, then applied to the
-    future month. Forecasts are clipped at zero.
+    future month, for films never rented with all counts zero. Forecasts are
+    clipped at zero.
     """
     feats, last = monthly_film_series(rental, inventory, film, until_month)
     assembler = VectorAssembler(inputCols=LAG_FEATURES, outputCol="features")
     train = assembler.transform(feats.where(F.col("rentals").isNotNull() & (F.col("age_months") >= 1)))
-    future = assembler.transform(feats.where(F.col("rentals").isNull()))
+    future = feats.where(F.col("rentals").isNull()).select("film_id", "month", *LAG_FEATURES)
+    never_rented = film.select("film_id").distinct().join(future, "film_id", "left_anti").select(
+        "film_id", F.add_months(F.lit(last), 1).alias("month"), *(F.lit(0.0).alias(name) for name in LAG_FEATURES))
+    future = assembler.transform(future.unionByName(never_rented))
     model = LinearRegression(featuresCol="features", labelCol="rentals", regParam=0.01).fit(train)
     return model.transform(future).select(
         "film_id",
@@ -179,146 +182,43 @@ def rental_interactions(rental: DataFrame, inventory: DataFrame, film: DataFrame
     )
 
 
-def _dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+def rank_films(inter: DataFrame, film: DataFrame) -> DataFrame:
+    """``(film_id, place)``: films by rentals, most first, then by id; places count from 1.
 
-
-POPULARITY_WEIGHTS = (0.0, 0.3, 1.0, 3.0, 10.0, 100.0)
-
-
-def _candidates(inter: DataFrame, k: int, pool: int, rank: int, max_iter: int, seed: int) -> DataFrame:
-    """``(user, item, affinity, popularity)`` for unrented candidate films, both signals scaled to [0, 1].
-
-    Implicit-feedback ALS learns renter and film factors from all histories;
-    a film's popularity is its rental count over the most rented film's.
-
-    Exact exclusion without keeping every film for everyone: renters are
-    grouped by how many films they rented (powers of four). For a group with
-    histories up to ``4**g`` films, each renter's candidates are the model's top
-    ``k + pool + 4**g`` films and the ``k + pool + 4**g`` most popular films, so
-    at least ``k`` unrented films remain whenever the catalogue has them. The
-    candidates kept stay within four times the (renter, film) pairs seen, plus
-    ``k + pool`` per renter.
-    """
-    spark = inter.sparkSession
-    # ALS parallelism follows the data: the checkpointed interactions come in
-    # partitions that adaptive execution sized by bytes.
-    blocks = max(2, inter.rdd.getNumPartitions())
-    als = ALS(userCol="user", itemCol="item", ratingCol="rentals", implicitPrefs=True, rank=rank,
-              maxIter=max_iter, regParam=0.05, alpha=2.0, coldStartStrategy="drop", seed=seed,
-              nonnegative=True, numUserBlocks=blocks, numItemBlocks=blocks)
-    model = als.fit(inter)
-    popularity = inter.groupBy("item").agg(F.sum("rentals").alias("pop")).checkpoint(eager=True)
-    top_pop = popularity.agg(F.max("pop")).collect()[0][0] or 1.0
-    history = inter.groupBy("user").agg(F.count(F.lit(1)).alias("seen"))
-    grouped = history.withColumn("grp", F.ceil(F.log(4.0, F.col("seen") + 1) - F.lit(1e-9)).cast("int"))
-    groups = sorted(r[0] for r in grouped.select("grp").distinct().collect())
-    if not groups:
-        return spark.createDataFrame([], "user int, item int, affinity double, popularity double")
-    # The most popular films each group may need, tagged with the group: at most
-    # sum(k + pool + 4**g) rows, i.e. bounded by a few times the longest history.
-    ranked = top_k_items(popularity, k + pool + 4 ** groups[-1]).withColumn(
-        "pop_rank", F.row_number().over(Window.orderBy(F.desc("pop"), F.asc("item"))))
-    sizes = F.array(*[F.struct(F.lit(g).alias("grp"), F.lit(k + pool + 4 ** g).alias("m")) for g in groups])
-    per_group = ranked.select(
-        "item", F.explode(F.filter(sizes, lambda x: x["m"] >= F.col("pop_rank"))).alias("g")
-    ).select(F.col("g.grp").alias("grp"), "item")
-    candidates = grouped.select("user", "grp").join(F.broadcast(per_group), "grp").select("user", "item")
-    for g in groups:
-        users = grouped.where(F.col("grp") == g).select("user")
-        from_model = (
-            model.recommendForUserSubset(users, k + pool + 4 ** g)
-            .select("user", F.explode("recommendations.item").alias("item"))
-        )
-        candidates = candidates.unionByName(from_model)
-    unseen = candidates.distinct().join(inter.select("user", "item"), ["user", "item"], "left_anti")
-    scored = (
-        unseen.join(model.userFactors.select(F.col("id").alias("user"), F.col("features").alias("uf")), "user")
-        .join(model.itemFactors.select(F.col("id").alias("item"), F.col("features").alias("vf")), "item")
-        .join(popularity, "item")
-        .withColumn("affinity", _dot("uf", "vf"))
-    )
-    best = Window.partitionBy("user")
-    return scored.select(
-        "user", "item",
-        (F.col("affinity") / F.greatest(F.max("affinity").over(best), F.lit(1e-9))).alias("affinity"),
-        (F.col("pop") / F.lit(float(top_pop))).alias("popularity"),
-    ).checkpoint(eager=True)
-
-
-def _top(scored: DataFrame, weight: float, k: int) -> DataFrame:
-    score = F.col("affinity") + F.lit(weight) * F.col("popularity")
-    w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item"))
-    return (
-        scored.withColumn("score", score).withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-    )
-
-
-def _int_interactions(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
-    return rental_interactions(rental, inventory, film).select(
-        F.col("customer_id").cast("int").alias("user"), F.col("film_id").cast("int").alias("item"),
-        F.col("rentals").cast("float").alias("rentals")).checkpoint(eager=True)
-
-
-def choose_popularity_weight(rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 5,
-                             weights=POPULARITY_WEIGHTS, **fit) -> float:
-    """Pick the blend weight that best predicts each renter's latest rental from the earlier ones.
-
-    The latest rental of every renter (by time, then id) is held out, the model
-    is trained on the rest, and each weight is scored by how many held-out films
-    land in the renter's top ``k`` (all weights ranked in one pass over the
-    candidates). Ties go to the larger weight, the simpler, popularity-led
-    ranking.
+    The sort stays spread over its partitions. Only their sizes come to the driver.
     """
-    latest = rental.groupBy("customer_id").agg(
-        F.max_by("rental_id", F.struct("rental_date", "rental_id")).alias("rental_id"))
-    held = rental.join(latest.select("rental_id"), "rental_id")
-    train = rental.join(latest.select("rental_id"), "rental_id", "left_anti")
-    truth = (
-        held.join(inventory.select("inventory_id", "film_id"), "inventory_id")
-        .select(F.col("customer_id").cast("int").alias("user"), F.col("film_id").cast("int").alias("item"))
-    )
-    scored = _candidates(_int_interactions(train, inventory, film), k=k, **fit)
-    flagged = scored.join(truth.withColumn("hit", F.lit(True)), ["user", "item"], "left")
-    by_user = Window.partitionBy("user")
-    ranks = [
-        F.row_number().over(by_user.orderBy(F.desc(F.col("affinity") + F.lit(w) * F.col("popularity")), F.asc("item")))
-        .alias(f"r{i}")
-        for i, w in enumerate(weights)
-    ]
-    counts = flagged.select("hit", *ranks).agg(*[
-        F.count_if(F.col("hit") & (F.col(f"r{i}") <= k)).alias(f"h{i}") for i in range(len(weights))
-    ]).collect()[0]
-    hits = {w: counts[f"h{i}"] for i, w in enumerate(weights)}
-    return max(weights, key=lambda w: (hits[w], w))
-
-
-def film_recommendations(rental: DataFrame, inventory: DataFrame, film: DataFrame, k: int = 5,
-                         rank: int = 4, max_iter: int = 10, seed: int = 7,
-                         popularity_weight: float | None = None, pool: int = 20) -> DataFrame:
-    """Up to ``k`` films per renter that the renter never rented, best blended score first.
-
-    The score is the renter's ALS affinity for the film plus
-    ``popularity_weight`` times the film's popularity (both scaled to [0, 1]).
-    When no weight is given it is chosen by :func:`choose_popularity_weight` on
-    a held-out latest rental per renter, then the model is refit on all
-    histories.
+    counts = inter.groupBy("film_id").agg(F.sum("rentals").alias("rentals"))
+    films = film.select("film_id").where("film_id is not null").distinct().join(counts, "film_id", "left")
+    ordered = films.orderBy(F.desc(F.coalesce("rentals", F.lit(0))), "film_id").withColumn("id", F.monotonically_increasing_id())
+    ordered = ordered.select("film_id", F.shiftright("id", 33).alias("part"), F.col("id").bitwiseAND(F.lit((1 << 33) - 1)).alias("row"))
+    ordered = ordered.checkpoint(eager=True)
+    before, starts = 0, []
+    for part, size in sorted(ordered.groupBy("part").count().collect()):
+        starts.append((part, before))
+        before += size
+    parts = F.broadcast(film.sparkSession.createDataFrame(starts, "part long, before long"))
+    return ordered.join(parts, "part").select("film_id", (F.col("before") + F.col("row") + 1).alias("place"))
+
+
+def film_recommendations(rental: DataFrame, inventory: DataFrame, film: DataFrame, renter: DataFrame, k: int = 5) -> DataFrame:
+    """``(customer_id, rank, film_id)``: the ``k`` films most rented by everyone that the renter never rented.
+
+    A renter of n films finds them among the first ``k + n`` places, so the rows
+    compared grow with the histories, not with renters times films. Renters
+    without rentals get the first ``k`` films.
     """
-    fit = {"pool": pool, "rank": rank, "max_iter": max_iter, "seed": seed}
-    if popularity_weight is None:
-        popularity_weight = choose_popularity_weight(rental, inventory, film, k, **fit)
-    scored = _candidates(_int_interactions(rental, inventory, film), k=k, **fit)
-    return _top(scored, popularity_weight, k).select(
-        F.col("user").cast("bigint").alias("customer_id"), F.col("item").cast("bigint").alias("film_id"),
-        F.col("rank").cast("int").alias("rank"), F.col("score").cast("double").alias("score"))
-
-
-def top_k_items(popularity: DataFrame, m: int) -> DataFrame:
-    """The ``m`` most rented items (ties to the smaller id) with their counts."""
-    return popularity.orderBy(F.desc("pop"), F.asc("item")).limit(m)
+    inter = rental_interactions(rental, inventory, film).where("customer_id is not null").checkpoint(eager=True)
+    ranked = rank_films(inter, film)
+    known = inter.groupBy("customer_id").agg(F.count("*").alias("seen"))
+    everyone = renter.select("customer_id").unionByName(rental.select("customer_id")).where("customer_id is not null").distinct()
+    places = everyone.join(known, "customer_id", "left").select(
+        "customer_id", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("seen", F.lit(0)) + k)).alias("place"))
+    unseen = places.join(ranked, "place").join(inter, ["customer_id", "film_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    return unseen.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "customer_id", F.col("rank").cast("bigint").alias("rank"), "film_id")
 
 
 def film_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root, "rental", "inventory", "film")
-    return film_recommendations(t["rental"], t["inventory"], t["film"])
+    t = read_tables(spark, root, "rental", "inventory", "film", "renter")
+    return film_recommendations(t["rental"], t["inventory"], t["film"], t["renter"])

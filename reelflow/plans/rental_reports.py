@@ -9,9 +9,6 @@ counting the activity flag strictly, one summing it raw.
 Shared rules: exact copies in ``film_category``, ``film_actor`` and
 ``payment`` count once; ties are broken explicitly; money is summed as
 DECIMAL, never as floating point.
-
-Each ``*_SQL`` constant states the same report in plain SQL over tables named
-as in :mod:`reelflow.tables`; the tests run it on DuckDB and compare.
 """
 
 from __future__ import annotations
@@ -50,15 +47,6 @@ def films_per_category(film_category: DataFrame, category: DataFrame) -> DataFra
     )
 
 
-FILMS_PER_CATEGORY_SQL = """
-SELECT c.name, count(*) AS count_films
-FROM (SELECT DISTINCT film_id, category_id FROM film_category) fc
-JOIN category c ON c.category_id = fc.category_id
-GROUP BY c.name
-ORDER BY count_films DESC, c.name
-"""
-
-
 def films_per_category_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "film_category", "category")
     return films_per_category(t["film_category"], t["category"])
@@ -92,18 +80,6 @@ def top_actors_by_rentals(actor: DataFrame, film_actor: DataFrame, inventory: Da
     return top_k(counted, [F.desc("count_rent"), F.asc("actor_id")], k)
 
 
-TOP_ACTORS_BY_RENTALS_SQL = """
-SELECT a.actor_id, a.last_name || ' ' || a.first_name AS actor_name, count(*) AS count_rent
-FROM actor a
-JOIN (SELECT DISTINCT actor_id, film_id FROM film_actor) fa ON fa.actor_id = a.actor_id
-JOIN inventory i ON i.film_id = fa.film_id
-JOIN rental r ON r.inventory_id = i.inventory_id
-GROUP BY a.actor_id, a.last_name, a.first_name
-ORDER BY count_rent DESC, a.actor_id
-LIMIT 10
-"""
-
-
 def top_actors_by_rentals_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "actor", "film_actor", "inventory", "rental")
     return top_actors_by_rentals(t["actor"], t["film_actor"], t["inventory"], t["rental"])
@@ -120,18 +96,6 @@ def top_actor_names_by_rentals(actor: DataFrame, film_actor: DataFrame, inventor
     return top_k(counted, [F.desc("count_rent"), F.asc_nulls_last("actor_name")], k)
 
 
-TOP_ACTOR_NAMES_BY_RENTALS_SQL = """
-SELECT a.first_name || ' ' || a.last_name AS actor_name, count(*) AS count_rent
-FROM actor a
-JOIN (SELECT DISTINCT actor_id, film_id FROM film_actor) fa ON fa.actor_id = a.actor_id
-JOIN inventory i ON i.film_id = fa.film_id
-JOIN rental r ON r.inventory_id = i.inventory_id
-GROUP BY 1
-ORDER BY count_rent DESC, actor_name ASC NULLS LAST
-LIMIT 10
-"""
-
-
 def top_actor_names_by_rentals_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "actor", "film_actor", "inventory", "rental")
     return top_actor_names_by_rentals(t["actor"], t["film_actor"], t["inventory"], t["rental"])
@@ -171,19 +135,6 @@ def top_category_by_revenue(category: DataFrame, film_category: DataFrame, inven
     return top_k(totals, [F.desc_nulls_last("sum_payment"), F.asc("name")], k)
 
 
-TOP_CATEGORY_BY_REVENUE_SQL = """
-SELECT c.name, CAST(sum(p.amount) AS DECIMAL(15,2)) AS sum_payment
-FROM category c
-JOIN (SELECT DISTINCT film_id, category_id FROM film_category) fc ON c.category_id = fc.category_id
-JOIN inventory i ON fc.film_id = i.film_id
-JOIN rental r ON r.inventory_id = i.inventory_id
-JOIN (SELECT DISTINCT * FROM payment) p ON p.rental_id = r.rental_id
-GROUP BY c.name
-ORDER BY sum_payment DESC NULLS LAST, c.name
-LIMIT 1
-"""
-
-
 def top_category_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "category", "film_category", "inventory", "rental", "payment")
     return top_category_by_revenue(t["category"], t["film_category"], t["inventory"],
@@ -199,12 +150,6 @@ def films_not_in_inventory(film: DataFrame, inventory: DataFrame) -> DataFrame:
     return film.join(stocked, "film_id", "left_anti").select("title")
 
 
-FILMS_NOT_IN_INVENTORY_SQL = """
-SELECT f.title FROM film f
-WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
-"""
-
-
 def films_not_in_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "film", "inventory")
     return films_not_in_inventory(t["film"], t["inventory"])
@@ -215,12 +160,6 @@ def films_not_in_inventory_count(film: DataFrame, inventory: DataFrame) -> DataF
     return films_not_in_inventory(film, inventory).agg(F.count(F.lit(1)).alias("films_missing"))
 
 
-FILMS_NOT_IN_INVENTORY_COUNT_SQL = """
-SELECT count(*) AS films_missing FROM film f
-WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.film_id = f.film_id)
-"""
-
-
 def films_not_in_inventory_count_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "film", "inventory")
     return films_not_in_inventory_count(t["film"], t["inventory"])
@@ -253,20 +192,6 @@ def top_actors_in_category(actor: DataFrame, film_actor: DataFrame, film_categor
     return ranked.select("actor_id", last_first().alias("actor_name"), "count_frequency")
 
 
-TOP_ACTORS_IN_CATEGORY_SQL = """
-SELECT actor_id, actor_name, count_frequency FROM (
-  SELECT a.actor_id, a.last_name || ' ' || a.first_name AS actor_name,
-         count(*) AS count_frequency,
-         rank() OVER (ORDER BY count(*) DESC) AS rn
-  FROM actor a
-  JOIN (SELECT DISTINCT actor_id, film_id FROM film_actor) fa ON fa.actor_id = a.actor_id
-  JOIN (SELECT DISTINCT film_id, category_id FROM film_category) fc ON fc.film_id = fa.film_id
-  JOIN category c ON c.category_id = fc.category_id AND c.name = 'Children'
-  GROUP BY a.actor_id, a.last_name, a.first_name) d
-WHERE rn <= 3
-"""
-
-
 def top_actors_in_category_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "actor", "film_actor", "film_category", "category")
     return top_actors_in_category(t["actor"], t["film_actor"], t["film_category"], t["category"])
@@ -284,19 +209,6 @@ def top_actor_names_in_category(actor: DataFrame, film_actor: DataFrame, film_ca
     return rank_at_most(counted, [F.desc("count_frequency")], max_rank)
 
 
-TOP_ACTOR_NAMES_IN_CATEGORY_SQL = """
-SELECT actor_name, count_frequency, rank FROM (
-  SELECT a.first_name || ' ' || a.last_name AS actor_name, count(*) AS count_frequency,
-         CAST(rank() OVER (ORDER BY count(*) DESC) AS BIGINT) AS rank
-  FROM actor a
-  JOIN (SELECT DISTINCT actor_id, film_id FROM film_actor) fa ON fa.actor_id = a.actor_id
-  JOIN (SELECT DISTINCT film_id, category_id FROM film_category) fc ON fc.film_id = fa.film_id
-  JOIN category c ON c.category_id = fc.category_id AND c.name = 'Children'
-  GROUP BY 1) d
-WHERE rank <= 3
-"""
-
-
 def top_actor_names_in_category_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "actor", "film_actor", "film_category", "category")
     return top_actor_names_in_category(t["actor"], t["film_actor"], t["film_category"], t["category"])
@@ -316,18 +228,6 @@ def customer_activity_by_city(renter: DataFrame, address: DataFrame, city: DataF
     )
 
 
-CUSTOMER_ACTIVITY_BY_CITY_SQL = """
-SELECT c2.city,
-       count(*) FILTER (WHERE c.active = 1) AS active_clients,
-       count(*) FILTER (WHERE c.active <> 1) AS not_active
-FROM renter c
-JOIN address a ON c.address_id = a.address_id
-JOIN city c2 ON c2.city_id = a.city_id
-GROUP BY c2.city
-ORDER BY not_active DESC, c2.city
-"""
-
-
 def customer_activity_by_city_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "renter", "address", "city")
     return customer_activity_by_city(t["renter"], t["address"], t["city"])
@@ -344,17 +244,6 @@ def customer_flag_totals_by_city(renter: DataFrame, address: DataFrame, city: Da
     )
 
 
-CUSTOMER_FLAG_TOTALS_BY_CITY_SQL = """
-SELECT c2.city, CAST(sum(c.active) AS BIGINT) AS sum_active,
-       count(*) FILTER (WHERE c.active IS DISTINCT FROM 1) AS not_active
-FROM renter c
-JOIN address a ON c.address_id = a.address_id
-JOIN city c2 ON c2.city_id = a.city_id
-GROUP BY c2.city
-ORDER BY not_active DESC, c2.city
-"""
-
-
 def customer_flag_totals_by_city_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "renter", "address", "city")
     return customer_flag_totals_by_city(t["renter"], t["address"], t["city"])
@@ -421,31 +310,6 @@ def category_duration_by_segment(category: DataFrame, film_category: DataFrame,
     return best.select("name", "sum_rental_duration", "segment")
 
 
-CATEGORY_DURATION_BY_SEGMENT_SQL = """
-WITH fc AS (SELECT DISTINCT film_id, category_id FROM film_category),
-seg AS (
-  SELECT city_id, 'City begin A' AS segment FROM city WHERE lower(city) LIKE 'a%'
-  UNION ALL
-  SELECT city_id, 'City has symbol "-" ' AS segment FROM city WHERE city LIKE '%-%'),
-sums AS (
-  SELECT s.segment, c3.name, CAST(sum(f.rental_duration) AS BIGINT) AS sum_rental_duration
-  FROM fc
-  JOIN category c3 ON fc.category_id = c3.category_id
-  JOIN film f ON f.film_id = fc.film_id
-  JOIN inventory i ON i.film_id = fc.film_id
-  JOIN rental r ON r.inventory_id = i.inventory_id
-  JOIN renter c2 ON r.customer_id = c2.customer_id
-  JOIN address a ON c2.address_id = a.address_id
-  JOIN seg s ON s.city_id = a.city_id
-  GROUP BY s.segment, c3.name)
-SELECT name, sum_rental_duration, segment FROM (
-  SELECT *, row_number() OVER (PARTITION BY segment
-                               ORDER BY sum_rental_duration ASC NULLS LAST, name) AS rn
-  FROM sums) d
-WHERE rn = 1
-"""
-
-
 def category_duration_by_segment_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "category", "film_category", "film", "inventory", "rental",
                     "renter", "address", "city")
@@ -465,28 +329,6 @@ def top_category_by_city(category: DataFrame, film_category: DataFrame, film: Da
     return best.select("city", "name", "sum_rental_duration")
 
 
-TOP_CATEGORY_BY_CITY_SQL = """
-WITH fc AS (SELECT DISTINCT film_id, category_id FROM film_category),
-sums AS (
-  SELECT c.city, c3.name, CAST(sum(f.rental_duration) AS BIGINT) AS sum_rental_duration
-  FROM fc
-  JOIN category c3 ON fc.category_id = c3.category_id
-  JOIN film f ON f.film_id = fc.film_id
-  JOIN inventory i ON i.film_id = fc.film_id
-  JOIN rental r ON r.inventory_id = i.inventory_id
-  JOIN renter c2 ON r.customer_id = c2.customer_id
-  JOIN address a ON c2.address_id = a.address_id
-  JOIN city c ON c.city_id = a.city_id
-  WHERE lower(c.city) LIKE 'a%' OR c.city LIKE '%-%'
-  GROUP BY c.city, c3.name)
-SELECT city, name, sum_rental_duration FROM (
-  SELECT *, row_number() OVER (PARTITION BY city
-                               ORDER BY sum_rental_duration DESC NULLS LAST, name) AS rn
-  FROM sums) d
-WHERE rn = 1
-"""
-
-
 def top_category_by_city_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "category", "film_category", "film", "inventory", "rental",
                     "renter", "address", "city")

@@ -101,7 +101,7 @@ def classify_responses(stock_feed: DataFrame) -> DataFrame:
     ``empty`` (message object or ``[]``), ``items``.
     """
     kind = body_kind("body")
-    n = F.array_size(body_array("body"))
+    n = F.size(body_array("body"))
     verdict = (
         F.when(~is_iso_date("request_date"), "bad_date")
         .when(F.col("status").isNull() | (F.col("status") != 200), "http_error")

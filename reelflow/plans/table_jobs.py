@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -108,7 +109,7 @@ RENTAL_TABLE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
 # --------------------------------------------------------------------------
 # parallel key-range scan
 
-def rental_source_scan(spark: SparkSession, path: str, lower: int = 1, upper: int = 100_000,
+def rental_source_scan(spark: SparkSession, path: str, lower: int | None = None, upper: int | None = None,
                        num_ranges: int = 8) -> DataFrame:
     """Read the rental table at ``path`` in ``num_ranges`` parallel ranges of ``rental_id``.
 
@@ -119,6 +120,9 @@ def rental_source_scan(spark: SparkSession, path: str, lower: int = 1, upper: in
     part of the files; for a Parquet table in no key order a plain read is
     already split in parallel and is the cheaper choice.
     """
+    if lower is None or upper is None:  # from the files' statistics
+        ids = spark.read.schema(SCHEMAS["rental"]).parquet(path).agg(F.min("rental_id"), F.max("rental_id")).first()
+        lower, upper = (bound if given is None else given for bound, given in zip((ids[0] or 0, ids[1] or 0), (lower, upper)))
     preds = key_range_predicates("rental_id", lower, upper, num_ranges)
     return scan_in_key_ranges(lambda p: spark.read.schema(SCHEMAS["rental"]).parquet(path).where(p), preds)
 
@@ -133,58 +137,64 @@ RENTAL_SOURCE_SCAN_SQL = "SELECT * FROM rental"
 # --------------------------------------------------------------------------
 # upsert into a stored copy
 
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _range_start(key: str, width: int):
+    return (F.floor(F.col(key) / width) * width).cast("long")
 
 
-def write_bucketed_table(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    """(Re)create a stored table partitioned into ``buckets`` hash buckets of ``key``."""
+def write_ranged_table(df: DataFrame, path: str, key: str, width: int) -> None:
+    """(Re)create a stored table in parts of ``width`` neighbouring values of ``key``."""
     (
-        df.withColumn("_bucket", _bucket(key, buckets))
+        df.withColumn("_from", _range_start(key, width))
+        .repartition("_from")
         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-        .partitionBy("_bucket").parquet(path)
+        .partitionBy("_from").parquet(path)
     )
 
 
-def read_bucketed_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("_bucket")
+def read_ranged_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("_from")
 
 
-def upsert_by_key(changes: DataFrame, path: str, key: str, version: str, buckets: int) -> None:
+def upsert_by_key(changes: DataFrame, path: str, key: str, version: str, width: int) -> None:
     """Upsert ``changes`` into the stored table at ``path``: per ``key`` the latest ``version`` wins.
 
-    Only the hash buckets that changes touch are read, merged and rewritten
-    (dynamic partition overwrite); the merged rows are checkpointed first so
-    the rewrite never reads the files it replaces. On equal versions the
-    change wins, so rerunning the same changes leaves the table unchanged.
+    Only the key ranges that changes touch are read, merged and rewritten
+    (dynamic partition overwrite). Keys that grow with time keep recent changes
+    together, so a small sync rewrites few parts. The merged rows are
+    checkpointed first so the rewrite never reads the files it replaces. On equal
+    versions the change wins, so rerunning the same changes leaves the table
+    unchanged.
     """
     spark = changes.sparkSession
-    tagged = changes.withColumn("_bucket", _bucket(key, buckets))
-    touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
+    tagged = changes.withColumn("_from", _range_start(key, width))
+    touched = [r[0] for r in tagged.select("_from").distinct().collect()]
     if not touched:
         return
-    current = spark.read.parquet(path).where(F.col("_bucket").isin(touched))
+    current = spark.read.parquet(path)
+    current = current.where(F.col("_from").isin([x for x in touched if x is not None]) | (F.col("_from").isNull() & F.lit(None in touched)))
     columns = [c for c in changes.columns]
     both = (
-        current.select(*columns, "_bucket", F.lit(0).alias("_prio"))
-        .unionByName(tagged.select(*columns, "_bucket", F.lit(1).alias("_prio")))
+        current.select(*columns, "_from", F.lit(0).alias("_prio"))
+        .unionByName(tagged.select(*columns, "_from", F.lit(1).alias("_prio")))
     )
-    merged = latest_per_key(both, [key], [version, "_prio"], [c for c in columns if c != key] + ["_bucket"])
+    merged = latest_per_key(both, [key], [version, "_prio"], [c for c in columns if c != key] + ["_from"])
     merged = merged.checkpoint(eager=True)
     (
-        merged.select(*columns, "_bucket")
+        merged.select(*columns, "_from")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket").parquet(path)
+        .partitionBy("_from").parquet(path)
     )
 
 
 def rental_incremental_merge(rental: DataFrame, target_path: str, cutoff: str = DEFAULT_MERGE_CUTOFF,
-                             buckets: int = 16) -> DataFrame:
+                             parts: int = 64) -> DataFrame:
     """Build the target from rows up to ``cutoff``, upsert the later rows, return the target."""
     moment = F.lit(cutoff).cast("timestamp_ntz")
-    write_bucketed_table(rental.where(F.col("last_update") <= moment), target_path, "rental_id", buckets)
-    upsert_by_key(rental.where(F.col("last_update") > moment), target_path, "rental_id", "last_update", buckets)
-    return read_bucketed_table(rental.sparkSession, target_path).select(*rental.columns)
+    first, last = rental.agg(F.min("rental_id"), F.max("rental_id")).first()
+    width = ((last or 0) - (first or 0)) // parts + 1
+    write_ranged_table(rental.where(F.col("last_update") <= moment), target_path, "rental_id", width)
+    upsert_by_key(rental.where(F.col("last_update") > moment), target_path, "rental_id", "last_update", width)
+    return read_ranged_table(rental.sparkSession, target_path).select(*rental.columns)
 
 
 def rental_incremental_merge_job(spark: SparkSession, root: str) -> DataFrame:
@@ -199,26 +209,35 @@ RENTAL_INCREMENTAL_MERGE_SQL = "SELECT * FROM rental"
 # publish all reports
 
 def publish_reports(tables: dict[str, DataFrame], out_root: str, concurrency: int = 4) -> DataFrame:
-    """Compute all eleven reports from one set of inputs and publish each as a Parquet table.
+    """Compute all eleven reports from one set of inputs and publish them together.
 
-    Every report is first written to a staging folder of this run; only when
-    all succeeded is each copied over its published table. A failing report
-    therefore leaves every earlier published table as it was. Reports are
-    computed and copied as concurrent jobs, ``concurrency`` at a time.
+    Every run writes to a folder of its own. Only when all reports are there is
+    the run's name added to ``current``, which readers go by, so whatever
+    fails or breaks off before leaves the earlier tables as they were. Reports are
+    computed as concurrent jobs, ``concurrency`` at a time.
     """
     spark = next(iter(tables.values())).sparkSession
-    out_root = out_root.rstrip("/")
-    staging = f"{out_root}/_staging/{uuid.uuid4().hex}"
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    folder = f"{out_root.rstrip('/')}/runs/{run}"
     reports = all_reports(tables)
-    counts = _each_table(list(REPORTS), lambda n: _write_counted(reports[n], f"{staging}/{n}"), concurrency)
+    try:
+        counts = _each_table(list(REPORTS), lambda n: _write_counted(reports[n], f"{folder}/{n}"), concurrency)
+        _make_current(spark, out_root, run)
+    except BaseException:
+        _remove_own_folder(spark, folder)
+        raise
+    return _counts_frame(spark, counts, "report string, row_count bigint")
 
-    def publish(name: str) -> int:
-        spark.read.parquet(f"{staging}/{name}").write.mode("overwrite").parquet(f"{out_root}/{name}")
-        return 0
 
-    _each_table(list(REPORTS), publish, concurrency)
-    _remove_own_folder(spark, staging)
-    return _counts_frame(spark, counts, "report string, row_count bigint")
+def _make_current(spark: SparkSession, out_root: str, run: str) -> None:
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{out_root.rstrip('/')}/current")
+
+
+def read_published(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """A report as the latest complete run published it."""
+    out_root = out_root.rstrip("/")
+    run = spark.read.schema("run string").parquet(f"{out_root}/current").agg(F.max("run")).first()[0]
+    return spark.read.parquet(f"{out_root}/runs/{run}/{name}")
 
 
 def _write_counted(df: DataFrame, path: str) -> int:
@@ -234,17 +253,6 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def _report_count_sql() -> str:
-    from reelflow.plans import rental_reports as rr
-
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report, count(*) AS row_count FROM ({getattr(rr, name.upper() + '_SQL')})"
-        for name in REPORTS)
-
-
-RENTAL_REPORTS_PUBLISH_SQL = _report_count_sql()
-
-
 def rental_reports_publish_job(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "published_reports", root)
     return publish_reports(read_tables(spark, root, *REPORT_TABLES), out)

@@ -6,7 +6,8 @@ response body byte for byte as a JSON string, with the response id, status
 and arrival time (used to let a later re-fetch supersede an earlier one). Writes use dynamic partition
 overwrite: only the folders of the days being written are replaced, and they
 are swapped in when the job commits, so a failed run leaves the landed data
-as it was.
+as it was. A day that is replaced but has no response any more gets a folder
+with an empty object, which readers skip.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.session import path_exists
+
 # Declared schema of a landed envelope; the partition column comes last.
 LANDING_SCHEMA = (
     "feed STRING, store_id BIGINT, response_id BIGINT, status INT, body STRING, received_at TIMESTAMP_NTZ, "
@@ -44,11 +47,17 @@ def writer_tasks(spark: SparkSession) -> int:
 # shrink to a single writer for a byte-light but folder-heavy landing.
 
 
-def write_landing(landed: DataFrame, root: str) -> None:
-    """Write envelopes under ``root/fetch_date=<day>``, replacing only the days present."""
+def write_landing(landed: DataFrame, root: str, days: DataFrame | None = None) -> None:
+    """Write envelopes under ``root/fetch_date=<day>``, replacing the days present and those in ``days``.
+
+    The stores and feeds of a day are spread over the writers, so a large day is not one task.
+    """
+    rows = landed.select(*ENVELOPE_COLUMNS)
+    if days is not None:
+        gone = days.select("fetch_date").distinct().join(landed.select("fetch_date").distinct(), "fetch_date", "left_anti")
+        rows = rows.unionByName(gone, allowMissingColumns=True)
     (
-        landed.select(*ENVELOPE_COLUMNS)
-        .repartition(writer_tasks(landed.sparkSession), "fetch_date")
+        rows.repartition(writer_tasks(landed.sparkSession), F.xxhash64("feed", "store_id", "fetch_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date")
@@ -58,20 +67,36 @@ def write_landing(landed: DataFrame, root: str) -> None:
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Read a landing area with its declared schema (never inferred)."""
-    return spark.read.schema(LANDING_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(root).select(*ENVELOPE_COLUMNS)
+    """Read a landing area with its declared schema (never inferred); one that doesn't exist yet is empty."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], LANDING_SCHEMA).select(*ENVELOPE_COLUMNS)
+    landing = spark.read.schema(LANDING_SCHEMA).option("timestampNTZFormat", TS_FORMAT).json(root)
+    return landing.where("body is not null").select(*ENVELOPE_COLUMNS)
+
+
+def merge_landing(fetched: DataFrame, root: str) -> None:
+    """Land ``fetched``, replacing only its own feeds and stores on its days; others on those days stay."""
+    old = read_landing(fetched.sparkSession, root).join(fetched.select("fetch_date").distinct(), "fetch_date", "left_semi")
+    same = [old[c].eqNullSafe(fetched[c]) for c in ("feed", "store_id", "fetch_date")]
+    kept = old.join(fetched, same[0] & same[1] & same[2], "left_anti")
+    write_landing(kept.unionByName(fetched.select(*ENVELOPE_COLUMNS)).checkpoint(eager=True), root)
 
 
-def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id") -> None:
+def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id", replaced: DataFrame | None = None) -> None:
     """Write envelopes under ``root/feed=<name>/<key>=<value>/fetch_date=<day>``.
 
     ``key`` is the request parameter a feed varies on (the store by default).
-    Only the (feed, key, day) folders present in ``landed`` are replaced, so a
-    rerun for one feed and key value leaves every other folder untouched.
+    The (feed, key, day) folders present in ``landed`` and those in ``replaced``
+    are replaced, so a rerun for one feed and key value leaves every other folder
+    untouched.
     """
+    folders = ["feed", key, "fetch_date"]
     cols = [c for c in ENVELOPE_COLUMNS if c not in ("feed", key, "fetch_date")]
+    rows = landed.select(*cols, *folders)
+    if replaced is not None:
+        rows = rows.unionByName(replaced.select(*folders).distinct().join(rows, folders, "left_anti"), allowMissingColumns=True)
     (
-        landed.select(*cols, "feed", key, "fetch_date")
+        rows
         .repartition(writer_tasks(landed.sparkSession), F.xxhash64("feed", key, "fetch_date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -88,6 +113,7 @@ def read_keyed_landing(spark: SparkSession, root: str) -> DataFrame:
         .option("basePath", root)
         .option("timestampNTZFormat", TS_FORMAT)
         .json(root)
+        .where("body is not null")
         .select(*ENVELOPE_COLUMNS)
     )
 

@@ -15,6 +15,19 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and time of a single file, empty for a folder.
+
+    Streams expect that files only arrive. A table in one file is replaced by the
+    next export under the same name, which a checkpoint takes for the file it has
+    read; jobs keep a checkpoint for each version of such a file.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath) if fs.exists(hpath) else None
+    return f"{status.getLen()}-{status.getModificationTime()}" if status and status.isFile() else ""
+
+
 def watch_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders and globs as given, a single file as a glob of itself.
 

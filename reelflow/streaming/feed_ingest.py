@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.dedup import latest_per_key
 from reelflow.plans.stock import LANDING_KEYS, landed_responses
-from reelflow.session import job_dir, path_exists
-from reelflow.sources.landing import ENVELOPE_COLUMNS, LANDING_SCHEMA, read_landing, write_landing
-from reelflow.streaming.common import parquet_stream, run_until_caught_up
+from reelflow.session import job_dir
+from reelflow.sources.landing import ENVELOPE_COLUMNS, read_landing, write_landing
+from reelflow.streaming.common import file_version, parquet_stream, run_until_caught_up
 from reelflow.tables import SCHEMAS, table_path
 
 
@@ -35,10 +35,7 @@ def merge_into_landing(batch: DataFrame, landing_root: str) -> None:
     days = [r[0] for r in candidates.select("fetch_date").distinct().collect()]
     if not days:
         return
-    if path_exists(spark, landing_root):
-        landed = read_landing(spark, landing_root).where(F.col("fetch_date").isin(days))
-    else:
-        landed = spark.createDataFrame([], LANDING_SCHEMA).select(*ENVELOPE_COLUMNS)
+    landed = read_landing(spark, landing_root).where(F.col("fetch_date").isin(days))
     merged = latest_per_key(
         landed.select(*ENVELOPE_COLUMNS).unionByName(candidates.select(*ENVELOPE_COLUMNS)),
         LANDING_KEYS, ["received_at", "response_id"], ["response_id", "status", "body", "received_at"],
@@ -55,6 +52,6 @@ def run_feed_ingest(spark: SparkSession, source: str, landing_root: str, checkpo
 
 
 def feed_incremental_ingest_job(spark: SparkSession, root: str) -> DataFrame:
-    base = job_dir(spark, "feed_ingest_stream", root)
+    base = job_dir(spark, "feed_ingest_stream", root, file_version(spark, table_path(root, "stock_feed")))
     run_feed_ingest(spark, table_path(root, "stock_feed"), f"{base}/landing", f"{base}/checkpoint")
     return read_landing(spark, f"{base}/landing").drop("received_at")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.session import job_dir
-from reelflow.streaming.common import parquet_stream, run_until_caught_up
+from reelflow.streaming.common import file_version, parquet_stream, run_until_caught_up
 from reelflow.tables import SCHEMAS, table_path
 
 
@@ -39,7 +39,7 @@ def run_rental_hourly_counts(spark: SparkSession, source: str, out_path: str, ch
 
 
 def rental_stream_hourly_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    base = job_dir(spark, "rental_hourly_stream", root)
+    base = job_dir(spark, "rental_hourly_stream", root, file_version(spark, table_path(root, "rental")))
     run_rental_hourly_counts(spark, table_path(root, "rental"), f"{base}/counts", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/counts")
 

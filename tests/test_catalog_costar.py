@@ -52,3 +52,12 @@ def test_pairs_pruning_matches_brute_force(spark):
     fa = spark.createDataFrame(rows + rows[:5], "actor_id long, film_id long")
     got = [tuple(r) for r in costar.actor_costar_pairs(fa, k=3, probe_actors=2).collect()]
     assert got == [(1, 2, 30), (1, 7, 2), (1, 8, 2)]
+
+
+def test_a_long_chain_is_one_component_and_has_all_distances(spark):
+    n = 1100  # each film links an actor to the next one
+    chain = spark.createDataFrame([(i + k, i) for i in range(n) for k in (0, 1)], "actor long, film long")
+    found = connected_components(chain.select("actor"), chain, "actor", "film").collect()
+    assert len(found) == n + 1 and {r.component_id for r in found} == {0}
+    hops = {r.actor: r.hops for r in hop_distances(chain.where("film < 60"), "actor", "film", 20).collect()}
+    assert hops == {i: abs(i - 20) for i in range(61)}

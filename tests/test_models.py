@@ -53,17 +53,19 @@ def test_recommendations_exclude_rented_films(spark):
         "rental_id long, customer_id long, inventory_id long")
     inventory = spark.createDataFrame([(f, f) for f in range(1, 9)], "inventory_id long, film_id long")
     film = spark.createDataFrame([(f,) for f in range(1, 9)], "film_id long")
-    recs = models.film_recommendations(rental, inventory, film, k=5, rank=4, max_iter=5,
-                                       popularity_weight=1.0).collect()
+    renter = spark.createDataFrame([(1,), (6,), (1 << 40,)], "customer_id long")
+    recs = models.film_recommendations(rental, inventory, film, renter, k=5).collect()
     by_user = {}
     for r in recs:
         by_user.setdefault(r.customer_id, []).append(r)
-    rented = {1: {1, 2, 3, 4}, 2: {1}, 3: set(range(1, 9)), 4: {5, 6}, 5: {7}}
+    rented = {1: {1, 2, 3, 4}, 2: {1}, 3: set(range(1, 9)), 4: {5, 6}, 5: {7}, 6: set(), 1 << 40: set()}
     for user, films in rented.items():
         got = by_user.get(user, [])
         assert len(got) == min(5, 8 - len(films))
         assert not {r.film_id for r in got} & films
         assert sorted(r.rank for r in got) == list(range(1, len(got) + 1))
+    # films by rentals: 1 (3 times), 5, 6 and 7 and 2 to 4 (twice), 8 (once)
+    assert [r.film_id for r in sorted(by_user[2], key=lambda r: r.rank)] == [2, 3, 4, 5, 6]
 
 
 def test_recommendations_hit_held_out_rentals(spark):
@@ -72,12 +74,12 @@ def test_recommendations_hit_held_out_rentals(spark):
     than chance."""
     from collections import Counter
 
-    t = read_tables(spark, data_dir("sf0.01"), "rental", "inventory", "film")
+    t = read_tables(spark, data_dir("sf0.01"), "rental", "inventory", "film", "renter")
     rental = t["rental"]
     last = rental.groupBy("customer_id").agg(F.max("rental_id").alias("rental_id"))
     held = rental.join(last, ["customer_id", "rental_id"])
     train = rental.join(held.select("rental_id"), "rental_id", "left_anti")
-    recs = models.film_recommendations(train, t["inventory"], t["film"])
+    recs = models.film_recommendations(train, t["inventory"], t["film"], t["renter"])
     held_film = dict(held.join(t["inventory"], "inventory_id").select("customer_id", "film_id").collect())
 
     films = {r.film_id for r in t["film"].collect()}
@@ -95,6 +97,13 @@ def test_recommendations_hit_held_out_rentals(spark):
     for r in recs.collect():
         got.setdefault(r.customer_id, set()).add(r.film_id)
     hits = sum(held_film.get(u) in fs for u, fs in got.items())
-    assert set(got) == set(seen)
+    assert set(got) >= set(seen) and set(got) == {r[0] for r in t["renter"].select("customer_id").union(train.select("customer_id")).distinct().collect()}
     assert hits >= 0.95 * baseline_hits
     assert hits / len(got) > 3 * 5 / len(films)
+
+
+def test_every_film_has_a_forecast(spark):
+    t = read_tables(spark, data_dir("sf0.01"), "rental", "inventory", "film")
+    forecast = models.film_demand_forecast(t["rental"], t["inventory"], t["film"]).collect()
+    assert sorted(r.film_id for r in forecast) == sorted(r[0] for r in t["film"].select("film_id").distinct().collect())
+    assert all(r.forecast_rentals >= 0 for r in forecast)

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.plans import feed_landing, stock
-from reelflow.sources.landing import read_landing
+from reelflow.functions.feed import body_kind
+from reelflow.sources.landing import merge_landing, read_keyed_landing, read_landing
 from reelflow.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck, rows_of
@@ -129,3 +130,47 @@ def test_keyed_landing_by_another_request_parameter(spark, scratch, sf001):
     assert feeds and all(f.startswith("feed=") or f.startswith("_") for f in feeds)
     first = os.path.join(root, next(f for f in feeds if f.startswith("feed=")))
     assert os.listdir(first) == ["status=200"]
+
+
+def test_only_whole_json_values_are_taken(spark):
+    # made-up bodies: trailing text, repeated keys, a null message and other odd values
+    kinds = {"[]": "array", ' [{"a":1,"a":2}] ': "array", '{"message":null}': "message", '{"message":"a","message":"b"}': "message",
+             "{}": "other", '"[1]"': "other", "7": "other", "[1] x": None, "[] []": None, '{"message":"a"}}': None, "[1],": None,
+             "[1": None, "{'message':1}": None, "[NaN]": None, "": None, "<html>": None}
+    df = spark.createDataFrame([(k,) for k in kinds], "body string").select("body", body_kind("body").alias("kind"))
+    assert {r.body: r.kind for r in df.collect()} == kinds
+
+
+def test_a_day_without_valid_responses_loses_its_old_rows(spark, scratch, sf001):
+    feed, root = read_table(spark, sf001, "stock_feed"), os.path.join(scratch, "landing")
+    first = feed_landing.feed_range_backfill(feed, root, "2025-12-01", "2025-12-05")
+    n = first.where("fetch_date = '2025-12-03'").count()
+    assert n > 0
+    again = feed_landing.feed_range_backfill(feed.where("request_date <> '2025-12-03'"), root, "2025-12-01", "2025-12-05")
+    assert again.where("fetch_date = '2025-12-03'").count() == 0 < again.count() == first.count() - n
+    assert {f"fetch_date=2025-12-0{d}" for d in range(1, 5)} <= set(os.listdir(root))
+
+
+def test_a_keyed_rerun_loses_days_that_dropped_out(spark, scratch, sf001):
+    feed, root = read_table(spark, sf001, "stock_feed"), os.path.join(scratch, "keyed")
+    feed_landing.feed_keyed_landing(feed, root)
+    keys = lambda: {(r.feed, r.store_id, str(r.fetch_date)) for r in read_keyed_landing(spark, root).collect()}
+    before = keys()
+    feed_name, store, day = max(before, key=str)
+    feed_landing.feed_keyed_landing(feed.where(F.col("request_date") != day), root, feed=feed_name, store_id=store)
+    assert keys() == before - {(feed_name, store, day)}
+
+
+def test_stores_landed_from_the_api_stay_side_by_side(spark, scratch):
+    row = lambda store, body: spark.createDataFrame(
+        [("f", store, None, 200, body)], "feed string, store_id long, response_id long, status int, body string"
+    ).selectExpr("*", "timestamp_ntz'2025-01-02 00:00:00' as received_at", "date'2025-01-01' as fetch_date")
+    for store, body in ((1, "[]"), (2, "[1]"), (None, "[3]"), (1, "[2]"), (None, "[4]")):
+        merge_landing(row(store, body), scratch + "/api")
+    assert {(r.store_id, r.body) for r in read_landing(spark, scratch + "/api").collect()} == {(1, "[2]"), (2, "[1]"), (None, "[4]")}
+
+
+def test_landing_jobs_leave_each_others_results_readable(spark, sf001):
+    day, month = feed_landing.feed_day_land_job(spark, sf001), feed_landing.feed_range_backfill_job(spark, sf001)
+    again = feed_landing.feed_day_land_job(spark, sf001)
+    assert day.count() == again.count() > 0 and month.count() > 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +80,18 @@ def test_registered_stream_jobs_match_sql(spark, sf001):
     assert_same(payment_revenue.payment_stream_daily_revenue_job(spark, sf001), con,
                 payment_revenue.PAYMENT_STREAM_DAILY_REVENUE_SQL)
     assert_same(feed_ingest.feed_incremental_ingest_job(spark, sf001), con, LANDED_SQL)
+
+
+def test_ingest_without_a_valid_response_and_replaced_tables(spark, scratch, sf001):
+    from reelflow.streaming.feed_ingest import feed_incremental_ingest_job
+    from reelflow.streaming.payment_revenue import payment_stream_daily_revenue_job
+
+    feed, payment = (pd.read_parquet(f"{sf001}/{name}.parquet") for name in ("stock_feed", "payment"))
+    os.makedirs(root := f"{scratch}/tables")
+    feed[feed.status != 200].to_parquet(f"{root}/stock_feed.parquet", coerce_timestamps="us")
+    assert feed_incremental_ingest_job(spark, root).count() == 0
+    totals = []
+    for rows in (payment.head(50), payment):
+        rows.to_parquet(f"{root}/payment.parquet", coerce_timestamps="us")
+        totals.append([tuple(r) for r in payment_stream_daily_revenue_job(spark, root).collect()])
+    assert len(totals[1]) > len(totals[0]) > 0

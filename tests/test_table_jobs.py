@@ -91,23 +91,49 @@ def test_source_scan_and_merge_equal_rental(spark, which):
     assert_same(tj.rental_incremental_merge_job(spark, root), duck(root), tj.RENTAL_INCREMENTAL_MERGE_SQL)
 
 
-def test_upsert_rerun_is_idempotent(spark, scratch, sf001):
-    rental = read_table(spark, sf001, "rental")
-    path = os.path.join(scratch, "target")
-    tj.rental_incremental_merge(rental, path)
-    changes = rental.where(F.col("last_update") > F.lit(tj.DEFAULT_MERGE_CUTOFF).cast("timestamp_ntz"))
-    tj.upsert_by_key(changes, path, "rental_id", "last_update", 16)
-    _same_bag(tj.read_bucketed_table(spark, path).select(*rental.columns), rental)
+def test_key_range_scan_takes_bounds_from_the_data(spark, monkeypatch):
+    for which in ("sf0.01", "sf0.1"):
+        path, sizes = f"{data_dir(which)}/rental.parquet", []
+        monkeypatch.setattr(tj, "scan_in_key_ranges", lambda read, preds: sizes.extend(read(p).count() for p in preds))
+        tj.rental_source_scan(spark, path)
+        assert len(sizes) == 8 and max(sizes) < 1.3 * min(sizes)
+
+
+def _files(path):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.startswith("part-")}
 
 
-def test_publish_counts_and_failure_keeps_published(spark, scratch, sf001):
+def test_small_sync_rewrites_only_its_key_ranges(spark, scratch, sf001):
+    rental = read_table(spark, sf001, "rental")
+    path = os.path.join(scratch, "target")
+    tj.write_ranged_table(rental, path, "rental_id", 100)
+    before = _files(path)
+    changes = rental.where("rental_id between 500 and 503").withColumn("staff_id", F.lit(99).cast("long")).withColumn(
+        "last_update", F.expr("last_update + interval 1 day"))
+    tj.upsert_by_key(changes, path, "rental_id", "last_update", 100)
+    after = _files(path)
+    assert {f for f in before if after.get(f) != before[f]} == {f for f in before if "_from=500/" in f} != set()
+    table = tj.read_ranged_table(spark, path)
+    assert table.count() == rental.count() and table.where("staff_id = 99").count() == changes.count() > 0
+    tj.upsert_by_key(changes, path, "rental_id", "last_update", 100)
+    assert tj.read_ranged_table(spark, path).count() == rental.count()
+
+
+def test_publishing_counts_rows_and_survives_a_crash(spark, scratch, sf001, monkeypatch):
     tables = read_tables(spark, sf001, *tj.REPORT_TABLES)
-    assert_same(tj.publish_reports(tables, scratch), duck(sf001), tj.RENTAL_REPORTS_PUBLISH_SQL)
-    before = spark.read.parquet(os.path.join(scratch, "top_category_by_revenue")).collect()
-    broken = dict(tables)
-    broken["payment"] = tables["payment"].withColumn("amount", F.raise_error(F.lit("made-up failure")).cast("decimal(5,2)"))
-    broken["city"] = tables["city"].where(F.lit(False))
-    with pytest.raises(Exception):
+    counts = {r.report: r.row_count for r in tj.publish_reports(tables, scratch).collect()}
+    assert counts == {name: df.count() for name, df in tj.all_reports(tables).items()}
+    before = {name: rows_of(tj.read_published(spark, scratch, name)) for name in counts}
+    runs = os.listdir(os.path.join(scratch, "runs"))
+    broken = {**tables, "payment": tables["payment"].withColumn("amount", F.raise_error(F.lit("made-up failure")).cast("decimal(5,2)"))}
+    with pytest.raises(Exception, match="made-up failure"):
         tj.publish_reports(broken, scratch)
-    assert spark.read.parquet(os.path.join(scratch, "top_category_by_revenue")).collect() == before
-    assert spark.read.parquet(os.path.join(scratch, "customer_activity_by_city")).count() > 0
+
+    def crash(*_):
+        raise OSError("made-up crash while publishing")
+
+    monkeypatch.setattr(tj, "_make_current", crash)
+    with pytest.raises(OSError):
+        tj.publish_reports({**tables, "city": tables["city"].limit(0)}, scratch)
+    assert {name: rows_of(tj.read_published(spark, scratch, name)) for name in counts} == before
+    assert os.listdir(os.path.join(scratch, "runs")) == runs
