@@ -2,7 +2,8 @@
 
 * ``jobs`` lists the job names.
 * ``run NAME --root DIR`` runs a job over the tables under ``DIR`` and shows
-  its first rows, or writes the whole result with ``--out PATH``.
+  its first rows, or writes the whole result with ``--out PATH``. Jobs that
+  have parameters take them as ``--set name=value``.
 * ``fetch --landing DIR ...`` lands the daily feed from its REST API: one day
   (``--start``, default today) or the half-open range ``[--start, --end)``.
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import re
 import sys
 
@@ -42,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     run = sub.add_parser("run", help="run a job")
     run.add_argument("name")
     run.add_argument("--root", required=True, help="folder holding <table>.parquet")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job, such as day=2025-12-10")
     run.add_argument("--out", help="write the whole result here instead of showing rows")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     run.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
@@ -79,7 +82,11 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         if args.name not in JOBS:
             print(f"unknown job {args.name!r}; see `python -m reelflow jobs`", file=sys.stderr)
             return 2
-        result = JOBS[args.name](spark, args.root)
+        values, known = dict(x.partition("=")[::2] for x in args.set), list(inspect.signature(JOBS[args.name]).parameters)[2:]
+        if not set(values) <= set(known):
+            print(f"{args.name} takes these parameters: {', '.join(known) or 'none'}", file=sys.stderr)
+            return 2
+        result = JOBS[args.name](spark, args.root, **values)
         if args.out:
             writer = result.write.mode("overwrite")
             writer = writer.option("header", "true") if args.format == "csv" else writer

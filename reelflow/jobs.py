@@ -92,6 +92,9 @@ JOBS = {
     "feed_incremental_ingest": feed_ingest.feed_incremental_ingest_job,
     # tables
     "rental_tables_backup": table_jobs.rental_tables_backup_job,
+    "shop_tables_backup": table_jobs.shop_tables_backup_job,
+    "snapshot_changes": table_jobs.snapshot_changes_job,
+    "store_film_shortages": loans.store_film_shortages_job,
     "csv_backup_restore": table_jobs.csv_backup_restore_job,
     "rental_table_snapshot": table_jobs.rental_table_snapshot_job,
     "rental_source_scan": table_jobs.rental_source_scan_job,

@@ -58,14 +58,15 @@ FEED_RANGE_BACKFILL_SQL = (f"SELECT * FROM ({LANDED_SQL}) WHERE fetch_date >= DA
                            f"AND fetch_date < DATE '{DEFAULT_BACKFILL[1]}'")
 
 
-def feed_day_land_job(spark: SparkSession, root: str) -> DataFrame:
+def feed_day_land_job(spark: SparkSession, root: str, day: str = DEFAULT_LAND_DAY) -> DataFrame:
     landing = job_dir(spark, "feed_day_land", root)
-    return feed_day_land(read_table(spark, root, "stock_feed"), landing, DEFAULT_LAND_DAY)
+    return feed_day_land(read_table(spark, root, "stock_feed"), landing, day)
 
 
-def feed_range_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+def feed_range_backfill_job(spark: SparkSession, root: str, start: str = DEFAULT_BACKFILL[0],
+                            end: str = DEFAULT_BACKFILL[1]) -> DataFrame:
     landing = job_dir(spark, "feed_range_backfill", root)
-    return feed_range_backfill(read_table(spark, root, "stock_feed"), landing, *DEFAULT_BACKFILL)
+    return feed_range_backfill(read_table(spark, root, "stock_feed"), landing, start, end)
 
 
 # --------------------------------------------------------------------------
@@ -97,9 +98,10 @@ def feed_keyed_landing(stock_feed: DataFrame, landing_root: str, feed: str | Non
 FEED_KEYED_LANDING_SQL = f"SELECT feed, store_id, fetch_date, body FROM ({LANDED_SQL})"
 
 
-def feed_keyed_landing_job(spark: SparkSession, root: str) -> DataFrame:
+def feed_keyed_landing_job(spark: SparkSession, root: str, feed: str | None = None,
+                           store_id: str | None = None) -> DataFrame:
     landing = job_dir(spark, "feed_keyed_landing", root)
-    return feed_keyed_landing(read_table(spark, root, "stock_feed"), landing)
+    return feed_keyed_landing(read_table(spark, root, "stock_feed"), landing, feed, store_id and int(store_id))
 
 
 # --------------------------------------------------------------------------

@@ -243,3 +243,40 @@ GROUP BY i.film_id
 def film_availability_asof_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "inventory", "rental")
     return film_availability_asof(t["inventory"], t["rental"])
+
+
+# --------------------------------------------------------------------------
+
+def store_film_shortages(inventory: DataFrame, rental: DataFrame, until: str = "2026-01-01 00:00:00") -> DataFrame:
+    """How often and how long each store had every copy of a film out: where more copies are needed.
+
+    Overlapping rentals of a copy are merged into the times it was out. Copies that
+    leave and return are then steps of a running count for each store and film,
+    and the film is sold out while the count equals its number of copies.
+    """
+    end = F.lit(until).cast("timestamp_ntz")
+    copies = inventory.groupBy("store_id", "film_id").agg(F.count("*").alias("copies"))
+    loans = rental.select("inventory_id", F.col("rental_date").alias("start"), F.least(F.coalesce("return_date", end), end).alias("stop"))
+    before = Window.partitionBy("inventory_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    loans = loans.where("stop > start").withColumn("covered", F.max("stop").over(before))
+    # each loan adds the time that earlier loans of the copy don't cover
+    loans = loans.select("inventory_id", F.greatest("start", "covered").alias("start"), "stop").where("stop > start")
+    steps = loans.join(inventory.select("inventory_id", "store_id", "film_id"), "inventory_id").select(
+        "store_id", "film_id", F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("step")),
+                                                F.struct(F.col("stop").alias("at"), F.lit(-1).alias("step")))))
+    steps = steps.groupBy("store_id", "film_id", "at").agg(F.sum("step").alias("step"))
+    film = Window.partitionBy("store_id", "film_id").orderBy("at")
+    counted = steps.join(copies, ["store_id", "film_id"]).withColumns({
+        "full": F.sum("step").over(film) == F.col("copies"), "next": F.lead("at").over(film)})
+    spans = counted.withColumn("begins", (F.col("full") & ~F.coalesce(F.lag("full").over(film), F.lit(False))).cast("int"))
+    spans = spans.withColumn("spell", F.sum("begins").over(film)).where("full")
+    days = F.expr("cast(cast(next - at as interval second) as decimal(18, 6))") / 86400
+    spells = spans.groupBy("store_id", "film_id", "spell").agg(F.sum(days).cast("double").alias("days"))
+    found = spells.groupBy("store_id", "film_id").agg(
+        F.count("*").alias("spells"), F.sum("days").alias("days_out"), F.max("days").alias("longest_days"))
+    return copies.join(found, ["store_id", "film_id"], "left").fillna({"spells": 0, "days_out": 0.0, "longest_days": 0.0})
+
+
+def store_film_shortages_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "inventory", "rental")
+    return store_film_shortages(t["inventory"], t["rental"])

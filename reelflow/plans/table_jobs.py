@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -44,18 +45,22 @@ def _each_table(names: list[str], work: Callable[[str], int], concurrency: int)
 def backup_tables(tables: dict[str, DataFrame], backup_root: str, names=None, concurrency: int = 4) -> DataFrame:
     """Export each named table to ``<backup_root>/<name>`` as CSV; ``(table_name, row_count)``.
 
-    Names are checked before anything is written. Each table is exported as
-    its own job, whole (every row and column), replacing its previous export.
+    Any table can be exported under any name that is safe as a folder's; names
+    are checked before anything is written. Each table is exported as its own
+    job, whole (every row and column), replacing its previous export.
     """
-    names = validate_table_names(names if names is not None else list(tables))
+    names = list(names if names is not None else tables)
+    unsafe = [n for n in names if n not in tables or not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", n)]
+    if unsafe:
+        raise ValueError(f"unknown table or unsafe export name: {unsafe}")
     spark = next(iter(tables.values())).sparkSession
     rows = _each_table(names, lambda n: write_csv_table(tables[n], f"{backup_root.rstrip('/')}/{n}"), concurrency)
     return _counts_frame(spark, rows, "table_name string, row_count bigint")
 
 
-def restore_table(spark: SparkSession, backup_root: str, name: str) -> DataFrame:
-    """Read a table's CSV export back with the table's declared schema."""
-    return read_csv_table(spark, f"{backup_root.rstrip('/')}/{name}", SCHEMAS[name])
+def restore_table(spark: SparkSession, backup_root: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read a table's CSV export back with its column types, by default those declared for the name."""
+    return read_csv_table(spark, f"{backup_root.rstrip('/')}/{name}", schema or SCHEMAS[name])
 
 
 def rental_tables_backup_job(spark: SparkSession, root: str) -> DataFrame:
@@ -63,6 +68,15 @@ def rental_tables_backup_job(spark: SparkSession, root: str) -> DataFrame:
     return backup_tables(read_tables(spark, root, *TABLE_NAMES), target, TABLE_NAMES)
 
 
+#: The shop database's tables by export name, and the tables that hold them.
+SHOP_TABLES = {"aisles": "nation", "clients": "customer", "departments": "region", "orders": "orders", "products": "part"}
+
+
+def shop_tables_backup_job(spark: SparkSession, root: str) -> DataFrame:
+    tables = {name: read_table(spark, root, table) for name, table in SHOP_TABLES.items()}
+    return backup_tables(tables, job_dir(spark, "shop_backup", root))
+
+
 RENTAL_TABLES_BACKUP_SQL = "\nUNION ALL\n".join(
     f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in TABLE_NAMES)
 
@@ -106,6 +120,44 @@ RENTAL_TABLE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     for n in TABLE_NAMES)
 
 
+def snapshot_changes(old: DataFrame, new: DataFrame, key: str, shown: str) -> DataFrame:
+    """Rows of two snapshots that differ: ``(<key>, change, old_<shown>, new_<shown>)``.
+
+    ``change`` is 'added', 'removed' or 'changed'; null equals null.
+    """
+    columns = [c for c in old.columns if c != key]
+    side = lambda df, name: df.select(key, F.struct(*columns).alias(name))
+    both = side(old, "o").join(side(new, "n"), key, "full").where(~F.col("o").eqNullSafe(F.col("n")))
+    change = F.when(F.col("o").isNull(), "added").when(F.col("n").isNull(), "removed").otherwise("changed")
+    return both.select(key, change.alias("change"), F.col(f"o.{shown}").alias(f"old_{shown}"), F.col(f"n.{shown}").alias(f"new_{shown}"))
+
+
+def snapshot_changes_job(spark: SparkSession, root: str, day: str = "2025-12-01") -> DataFrame:
+    """What happened to rentals since ``day``: the table as it stood then against the table without impossible returns."""
+    rental, folder = read_table(spark, root, "rental").drop("last_update"), job_dir(spark, "rental_snapshots", root)
+    moment = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    then = rental.where(F.col("rental_date") < moment).withColumn(
+        "return_date", F.when(F.col("return_date") < moment, F.col("return_date")))
+    now = rental.where("return_date is null or return_date >= rental_date")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rental.schema)
+    for date, rows in ((day, then), (DEFAULT_SNAPSHOT_DATE, now)):
+        write_snapshot(rows, folder, "rental", date)
+    old, new = (read_snapshot(spark, folder, "rental", date, schema).select(*rental.columns) for date in (day, DEFAULT_SNAPSHOT_DATE))
+    return snapshot_changes(old, new, "rental_id", "return_date")
+
+
+SNAPSHOT_CHANGES_SQL = """
+WITH o AS (SELECT * REPLACE (CASE WHEN return_date < TIMESTAMP '2025-12-01' THEN return_date END AS return_date) FROM rental
+           WHERE rental_date < TIMESTAMP '2025-12-01'),
+     n AS (SELECT * FROM rental WHERE return_date IS NULL OR return_date >= rental_date)
+SELECT coalesce(o.rental_id, n.rental_id) AS rental_id,
+       CASE WHEN o.rental_id IS NULL THEN 'added' WHEN n.rental_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.return_date AS old_return_date, n.return_date AS new_return_date
+FROM o FULL JOIN n ON o.rental_id = n.rental_id
+WHERE o.rental_id IS NULL OR n.rental_id IS NULL OR o.return_date IS DISTINCT FROM n.return_date
+"""
+
+
 # --------------------------------------------------------------------------
 # parallel key-range scan
 

@@ -29,6 +29,13 @@ def test_unknown_job_is_refused(spark, sf001):
     assert main(["run", "no_such_job", "--root", sf001], spark=spark) == 2
 
 
+def test_jobs_take_parameters(spark, scratch, sf001):
+    args = ["run", "feed_day_land", "--root", sf001, "--out", f"{scratch}/day", "--set"]
+    assert main([*args, "day=2025-12-12"], spark=spark) == 0
+    assert {str(r.fetch_date) for r in spark.read.parquet(f"{scratch}/day").collect()} == {"2025-12-12"}
+    assert main([*args, "month=12"], spark=spark) == 2
+
+
 def test_fetch_lands_a_range_from_saved_replies(spark, scratch):
     # made-up login and replies served from a folder
     api = os.path.join(scratch, "api")

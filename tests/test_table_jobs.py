@@ -137,3 +137,17 @@ def test_publishing_counts_rows_and_survives_a_crash(spark, scratch, sf001, monk
         tj.publish_reports({**tables, "city": tables["city"].limit(0)}, scratch)
     assert {name: rows_of(tj.read_published(spark, scratch, name)) for name in counts} == before
     assert os.listdir(os.path.join(scratch, "runs")) == runs
+
+
+def test_snapshot_changes_match_sql(spark, sf001):
+    assert_same(tj.snapshot_changes_job(spark, sf001), duck(sf001), tj.SNAPSHOT_CHANGES_SQL)
+
+
+def test_any_table_can_be_backed_up_under_a_safe_name(spark, scratch, sf001):
+    counts = {r.table_name: r.row_count for r in tj.shop_tables_backup_job(spark, sf001).collect()}
+    assert counts == {name: read_table(spark, sf001, table).count() for name, table in tj.SHOP_TABLES.items()}
+    odd = spark.createDataFrame([(1, "a\n\"b"), (None, ""), (None, None)], "x long, y string")
+    tj.backup_tables({"own-table": odd}, scratch)
+    _same_bag(tj.restore_table(spark, scratch, "own-table", "x long, y string"), odd)
+    with pytest.raises(ValueError, match="unsafe"):
+        tj.backup_tables({"../up": odd}, scratch)
