@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--password-env", required=True, help="environment variable holding the password")
     fetch.add_argument("--feed", default="out_of_stock")
     fetch.add_argument("--max-partitions", type=int, default=8, help="concurrent API clients at most")
-    fetch.add_argument("--transport", default="http", help="'http', or 'folder:<dir>' to replay saved replies")
+    fetch.add_argument("--transport", default="http", help="'http', or module:Class:argument for another one")
     return p
 
 

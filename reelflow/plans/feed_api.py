@@ -59,6 +59,6 @@ def ingest_new_days(spark: SparkSession, landing_root: str, checkpoint: str, sta
     stream = spark.readStream.format(FORMAT).options(**options, start=start).load()
 
     def land(batch: DataFrame, epoch: int) -> None:
-        merge_landing(_as_envelopes(batch, store_id), landing_root)
+        merge_landing(_as_envelopes(batch.checkpoint(eager=True), store_id), landing_root)  # fetched once
 
     return run_until_caught_up(stream.writeStream.foreachBatch(land), checkpoint, once=once)

@@ -24,6 +24,8 @@ environment variables read where the fetch runs (set them on executors with
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import importlib
 import json
 import os
 import time
@@ -32,6 +34,8 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
+#: Stands for the status of a request without a reply; retried like a server error.
+NO_ANSWER = 599
 FEED_SCHEMA = "feed STRING, fetch_date DATE, status INT, body STRING, received_at TIMESTAMP_NTZ"
 
 
@@ -59,49 +63,17 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-
-
-class FolderTransport:
-    """Serves canned replies from a folder, for tests and offline replays.
-
-    ``login.json`` answers the login. For a day ``d``, ``d.json`` is the body
-    and the optional ``d.status`` lists comma-separated status codes returned
-    on successive attempts (the last one repeats). Every request is appended
-    to ``requests.log`` so tests can check methods, bodies and headers.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-        self.attempts: dict[str, int] = {}
-
-    def request(self, method: str, url: str, body: dict, headers: dict) -> tuple[int, str]:
-        with open(os.path.join(self.root, "requests.log"), "a", encoding="utf-8") as log:
-            log.write(json.dumps({"method": method, "url": url, "body": body, "headers": headers}) + "\n")
-        if "date" not in body:
-            return 200, _read(os.path.join(self.root, "login.json"))
-        day = body["date"]
-        n = self.attempts.get(day, 0)
-        self.attempts[day] = n + 1
-        codes = _read(os.path.join(self.root, f"{day}.status"), "200").strip().split(",")
-        status = int(codes[min(n, len(codes) - 1)])
-        payload = _read(os.path.join(self.root, f"{day}.json"), "") if status == 200 else "<html>error</html>"
-        return status, payload
-
-
-def _read(path: str, default: str | None = None) -> str:
-    if default is not None and not os.path.exists(path):
-        return default
-    with open(path, encoding="utf-8") as f:
-        return f.read()
+        except (OSError, http.client.HTTPException):  # timeouts and dropped connections
+            return NO_ANSWER, ""
 
 
 def make_transport(options: dict):
+    """``http``, or ``module:Class:argument`` for a class of one's own with the method ``request``."""
     kind = options.get("transport", "http")
     if kind == "http":
         return HttpTransport(float(options.get("timeout", "30")))
-    if kind.startswith("folder:"):
-        return FolderTransport(kind[len("folder:"):])
-    raise ValueError(f"unknown transport {kind!r}")
+    module, name, argument = kind.split(":", 2)
+    return getattr(importlib.import_module(module), name)(argument)
 
 
 # --------------------------------------------------------------------------

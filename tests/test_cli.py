@@ -49,7 +49,7 @@ def test_fetch_lands_a_range_from_saved_replies(spark, scratch):
     args = ["fetch", "--landing", landing, "--start", "2024-02-28", "--end", "2024-03-01",
             "--url", "https://feed.invalid/data", "--auth-url", "https://feed.invalid/auth",
             "--user-env", "REELFLOW_TEST_FEED_USER", "--password-env", "REELFLOW_TEST_FEED_PASSWORD",
-            "--transport", f"folder:{api}"]
+            "--transport", f"tests.folder_transport:FolderTransport:{api}"]
     assert main(args, spark=spark) == 0
     assert read_landing(spark, landing).count() == 2
 

@@ -30,7 +30,7 @@ def _canned(folder, days):
 def _options(folder, **extra):
     return {"url": "https://feed.invalid/out_of_stock", "auth_url": "https://feed.invalid/auth",
             "user_env": "REELFLOW_TEST_FEED_USER", "password_env": "REELFLOW_TEST_FEED_PASSWORD",
-            "transport": f"folder:{folder}", "backoff_seconds": "0", "max_partitions": "3", **extra}
+            "transport": f"tests.folder_transport:FolderTransport:{folder}", "backoff_seconds": "0", "max_partitions": "3", **extra}
 
 
 def _log(folder):
@@ -111,3 +111,13 @@ def test_stream_fetches_only_new_finished_days(spark, scratch):
     landed = read_landing(spark, landing)
     assert landed.count() == 20
     assert landed.where(F.col("body") == EMPTY).count() == 2
+
+
+def test_a_dropped_connection_counts_as_no_answer(monkeypatch):
+    from reelflow.sources import rest_feed
+
+    def drop(*_, **__):
+        raise TimeoutError("made-up timeout")
+
+    monkeypatch.setattr(rest_feed.urllib.request, "urlopen", drop)
+    assert rest_feed.HttpTransport(1).request("GET", "https://feed.invalid", {}, {}) == (rest_feed.NO_ANSWER, "")
