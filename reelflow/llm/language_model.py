@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelflow.llm.blocks import Block, find_words, text_blocks, word_hashes
 
 #: Frequent words; classes of the others, a power of two; size of the hidden layer; places that are looked at.
-WORDS, CLASSES, HIDDEN, AROUND = 448, 64, 32, (-2, -1, 1, 2)
+WORDS, CLASSES, HIDDEN, AROUND = 192, 64, 32, (-2, -1, 1, 2)
 VOCABULARY = WORDS + CLASSES
 #: Stands beyond the ends of a text.
 EDGE = VOCABULARY
@@ -45,13 +45,18 @@ class Model(NamedTuple):
         rare = WORDS + (hashes & np.uint64(CLASSES - 1)).astype(np.int64)
         return np.where(self.known[at] == hashes, at, rare) if len(self.known) else rare
 
-    def layers(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer, and the logarithms of all tokens' probabilities."""
-        hidden = np.tanh(sum(self.context[k][near[k]] for k in range(len(AROUND))) + self.hidden)
-        logits = hidden @ self.output + self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-        return hidden, logits
+    def layers(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hidden layer, the scores of all tokens, and the logarithm of the sum of their exponentials."""
+        hidden = self.hidden + self.context[0][near[0]]
+        for k in range(1, len(AROUND)):
+            hidden += self.context[k][near[k]]
+        np.tanh(hidden, out=hidden)
+        scores = hidden @ self.output
+        scores += self.bias
+        # exponentials of possibly large scores are taken relative to the largest
+        large = np.abs(self.output).sum(axis=0).max() + np.abs(self.bias).max() > 80
+        peak = scores.max(axis=1, keepdims=True) if large else np.zeros((1, 1), np.float32)
+        return hidden, scores, np.log(np.exp(scores - peak if large else scores).sum(axis=1)) + peak[:, 0]
 
 
 def new_model(known: np.ndarray, shares: np.ndarray, seed: int = 1) -> Model:
@@ -74,8 +79,8 @@ def _near(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def learn(model: Model, tokens: np.ndarray, near: np.ndarray, rate: float) -> None:
     """One step of gradient descent on the given places; changes the model."""
-    hidden, logs = model.layers(near)
-    error = np.exp(logs)
+    hidden, scores, total = model.layers(near)
+    error = np.exp(scores - total[:, None])
     error[np.arange(len(tokens)), tokens] -= 1
     error *= rate / len(tokens)
     back = (error @ model.output.T) * (1 - hidden * hidden)
@@ -167,9 +172,10 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             for block in text_blocks(batch):
                 tokens, first = _encoded(block, own)
                 near, logs = _near(tokens, first), np.zeros(len(tokens) + 1)
-                for a in range(0, len(tokens), 4096):
-                    part = tokens[a:a + 4096]
-                    logs[a + 1:a + 1 + len(part)] = own.layers(near[:, a:a + 4096])[1][np.arange(len(part)), part]
+                for a in range(0, len(tokens), 1024):
+                    part = tokens[a:a + 1024]
+                    _, scores, total = own.layers(near[:, a:a + 1024])
+                    logs[a + 1:a + 1 + len(part)] = scores[np.arange(len(part)), part] - total
                 sums = np.cumsum(logs)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id")[block.first:block.last], pa.array(np.diff(first)), pa.array(sums[first[1:]] - sums[first[:-1]])],
