@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 U64 = np.uint64
 
 
@@ -48,6 +48,7 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", size: int = BLOCK_B
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         yield Block(first, last, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # idle workers would keep it
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:

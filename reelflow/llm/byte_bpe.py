@@ -27,7 +27,7 @@ from reelflow.llm.blocks import Block, byte_values, prefix_sums, span_hashes, te
 from reelflow.llm.shards import write_buckets
 
 #: Text whose words are listed together. Larger blocks repeat fewer words and need more memory.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 8_000_000
 LETTER, NUMBER, SPACE = 1, 2, 3
 #: Stands between words; the byte 255 is in no UTF-8 text.
 BETWEEN = b"\xff"

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Texts that a task edits at a time, for memory.
+ROWS = 1000
+
+
 def edit_texts(docs: DataFrame, marks: DataFrame, keys: dict[str, Column], edit: Callable[[bytes, object], tuple],
                counts: tuple[str, ...], text_col: str = "text") -> DataFrame:
     """``docs`` with the texts that ``edit(text, mark)`` returns, and the numbers it returns as columns ``counts``.
@@ -27,7 +31,7 @@ def edit_texts(docs: DataFrame, marks: DataFrame, keys: dict[str, Column], edit:
                            *(T.StructField(name, T.LongType()) for name in counts)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(a, ROWS) for whole in batches for a in range(0, len(whole), ROWS)):
             texts = batch.column("row").field(text_col).cast(pa.large_binary())
             out = [edit(text.as_py() or b"", mark.as_py()) for text, mark in zip(texts, batch.column("mark"), strict=True)]
             kept = [None if not text.is_valid and not new[0] else new[0] for text, new in zip(texts, out, strict=True)]
