@@ -4,8 +4,12 @@ A small network predicts each token from the tokens around it, on both sides. A
 text's score is the sum of the logarithms of the probabilities that it gives to
 the text's own tokens, each one masked in turn.
 
-Tokens are the corpus's most frequent words, counted over all documents, and
-for all other words a class by hash. Training passes over the whole corpus: in
+The network knows the corpus's most frequent words, counted over all documents,
+and for all other words a class by hash. Such a word's probability is that of its
+class times the word's share of the class, from the counts of all words of the
+corpus. That table grows with the corpus and stays distributed: only words above
+a fixed share of the corpus are looked up next to the texts, and the others are
+joined to it. Training passes over the whole corpus: in
 every round each task trains its own copy of the network in numpy, on masked
 places of its own documents, and the copies are averaged by their number of
 places, in shuffled slices.
@@ -20,17 +24,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from reelflow.llm.blocks import Block, find_words, text_blocks, word_hashes
 
 #: Frequent words; classes of the others, a power of two; size of the hidden layer; places that are looked at.
-WORDS, CLASSES, HIDDEN, AROUND = 192, 64, 32, (-2, -1, 1, 2)
+WORDS, CLASSES, HIDDEN, AROUND = 448, 64, 32, (-2, -1, 1, 2)
 VOCABULARY = WORDS + CLASSES
 #: Stands beyond the ends of a text.
 EDGE = VOCABULARY
 #: One place in this many is masked in training.
 MASKED = 7
 BATCH, RATE = 256, 0.5
+#: A word that is at least one in this many of the corpus is common. There are at most as many common words.
+COMMON = 1 << 20
 
 
 class Model(NamedTuple):
@@ -45,18 +52,42 @@ class Model(NamedTuple):
         rare = WORDS + (hashes & np.uint64(CLASSES - 1)).astype(np.int64)
         return np.where(self.known[at] == hashes, at, rare) if len(self.known) else rare
 
-    def layers(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hidden layer, the scores of all tokens, and the logarithm of the sum of their exponentials."""
-        hidden = self.hidden + self.context[0][near[0]]
+    def layers(self, near: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, and the scores of all tokens, whose exponentials are in proportion to the probabilities.
+
+        The scores are put in ``room``, from ``new_room``; new memory for each batch would take longer than the sums.
+        """
+        hidden = self.hidden + self.context[0].take(near[0], axis=0)
         for k in range(1, len(AROUND)):
-            hidden += self.context[k][near[k]]
+            hidden += self.context[k].take(near[k], axis=0)
         np.tanh(hidden, out=hidden)
-        scores = hidden @ self.output
+        scores = np.matmul(hidden, self.output, out=room[:len(hidden)])
         scores += self.bias
-        # exponentials of possibly large scores are taken relative to the largest
-        large = np.abs(self.output).sum(axis=0).max() + np.abs(self.bias).max() > 80
-        peak = scores.max(axis=1, keepdims=True) if large else np.zeros((1, 1), np.float32)
-        return hidden, scores, np.log(np.exp(scores - peak if large else scores).sum(axis=1)) + peak[:, 0]
+        if np.abs(self.output).sum(axis=0).max() + np.abs(self.bias).max() > 80:  # exponentials could overflow
+            scores -= scores.max(axis=1, keepdims=True)
+        return hidden, scores
+
+    def logs(self, tokens: np.ndarray, near: np.ndarray) -> np.ndarray:
+        """The logarithm of each token's probability."""
+        out, room = np.zeros(len(tokens)), new_room()
+        for a in range(0, len(tokens), BATCH):
+            part = tokens[a:a + BATCH]
+            _, scores = self.layers(near[:, a:a + BATCH], room)
+            own = scores[np.arange(len(part)), part]
+            out[a:a + BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        return out
+
+
+class LanguageModel(NamedTuple):
+    network: Model
+    counts: DataFrame  # (word, n) of the whole corpus
+    common: np.ndarray  # sorted hashes of the common words
+    common_logs: np.ndarray  # logarithms of their counts
+    class_logs: np.ndarray  # logarithms of the classes' counts, each with one place for words that the corpus doesn't have
+
+
+def new_room() -> np.ndarray:
+    return np.empty((BATCH, VOCABULARY), np.float32)
 
 
 def new_model(known: np.ndarray, shares: np.ndarray, seed: int = 1) -> Model:
@@ -77,18 +108,21 @@ def _near(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def learn(model: Model, tokens: np.ndarray, near: np.ndarray, rate: float) -> None:
+def learn(model: Model, tokens: np.ndarray, near: np.ndarray, rate: float, room: np.ndarray) -> None:
     """One step of gradient descent on the given places; changes the model."""
-    hidden, scores, total = model.layers(near)
-    error = np.exp(scores - total[:, None])
-    error[np.arange(len(tokens)), tokens] -= 1
-    error *= rate / len(tokens)
+    hidden, error = model.layers(near, room)
+    np.exp(error, out=error)
+    error *= np.float32(rate / len(tokens)) / error.sum(axis=1, keepdims=True)
+    error[np.arange(len(tokens)), tokens] -= np.float32(rate / len(tokens))
     back = (error @ model.output.T) * (1 - hidden * hidden)
     model.output[:] -= hidden.T @ error
     model.bias[:] -= error.sum(axis=0)
     model.hidden[:] -= back.sum(axis=0)
     for k in range(len(AROUND)):
-        np.subtract.at(model.context[k], near[k], 4 * back)
+        order = np.argsort(near[k], kind="stable")
+        found = near[k][order]
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        model.context[k][found[first]] -= 4 * np.add.reduceat(back.take(order, axis=0), first, axis=0)
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -102,27 +136,33 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(F.col(text_col).alias("text")).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _encoded(block: Block, model: Model) -> tuple[np.ndarray, np.ndarray]:
+def _encoded(block: Block, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and tokens of a block's words, and where each text's words begin."""
     words = find_words(block)
-    return model.tokens(word_hashes(block, words)), words.first
-
-
-def train(docs: DataFrame, rounds: int = 2, text_col: str = "text") -> Model:
-    """A network trained on all texts; null texts have no words."""
-    spark = docs.sparkSession
-    counts = word_counts(docs, text_col)
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
-    known = np.array([row["word"] for row in top], np.int64).view(np.uint64)
-    order, total = np.argsort(known), np.ones(VOCABULARY)
-    total[:len(top)] += np.array([row["n"] for row in top], np.float64)[order]
-    rare = F.col("word").bitwiseAND(F.lit(CLASSES - 1)).cast("int")
-    frequent = F.broadcast(spark.createDataFrame([(row["word"],) for row in top], "word long"))
-    for row in counts.join(frequent, "word", "left_anti").groupBy(rare.alias("class")).agg(F.sum("n").alias("n")).collect():
-        total[WORDS + row["class"]] += row["n"]
-    model = new_model(known, total / total.sum())
+    hashes = word_hashes(block, words)
+    return hashes, model.tokens(hashes), words.first
+
+
+def train(docs: DataFrame, rounds: int = 2, text_col: str = "text", common: int = COMMON) -> LanguageModel:
+    """A model trained on all texts; null texts have no words."""
+    counts = word_counts(docs, text_col).persist(StorageLevel.DISK_ONLY)
+    classes = np.zeros(CLASSES)
+    for row in counts.groupBy(F.col("word").bitwiseAND(F.lit(CLASSES - 1)).cast("int").alias("class")).agg(F.sum("n").alias("n")).collect():
+        classes[row["class"]] = row["n"]
+    table = counts.where(F.col("n") >= classes.sum() / common).toArrow()
+    words, n = table.column("word").to_numpy(), table.column("n").to_numpy()
+    top = np.lexsort((words, -n))[:WORDS]
+    words = words.view(np.uint64)
+    top = top[np.argsort(words[top])]
+    np.subtract.at(classes, (words[top] & np.uint64(CLASSES - 1)).astype(np.int64), n[top])
+    total = np.ones(VOCABULARY)
+    total[:len(top)] += n[top]
+    total[WORDS:] += classes
+    network = new_model(words[top], total / total.sum())
     for number in range(rounds):
-        model = _round(docs.select(F.col(text_col).alias("text")), model, number)
-    return model
+        network = _round(docs.select(F.col(text_col).alias("text")), network, number)
+    order = np.argsort(words)
+    return LanguageModel(network, counts, words[order], np.log(n[order]), np.log(classes + 1))
 
 
 def _round(texts: DataFrame, model: Model, number: int) -> Model:
@@ -130,15 +170,15 @@ def _round(texts: DataFrame, model: Model, number: int) -> Model:
     parts = len(model) - 1
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = Model(*(x.copy() for x in shared.value)), 0
+        own, seen, room = Model(*(x.copy() for x in shared.value)), 0, new_room()
         random = np.random.default_rng(number)
         for batch in batches:
             for block in text_blocks(batch):
-                tokens, first = _encoded(block, own)
+                _, tokens, first = _encoded(block, own)
                 near, masked = _near(tokens, first), random.permutation(len(tokens))[::MASKED]
                 for a in range(0, len(masked), BATCH):
                     at = masked[a:a + BATCH]
-                    learn(own, tokens[at], near[:, at], RATE / (1 + number))
+                    learn(own, tokens[at], near[:, at], RATE / (1 + number), room)
                 seen += len(masked)
         if seen:
             yield pa.RecordBatch.from_arrays([
@@ -162,24 +202,45 @@ def _round(texts: DataFrame, model: Model, number: int) -> Model:
     return Model(model.known, *(new[i].reshape(x.shape).astype(np.float32) if i in new else x for i, x in enumerate(model[1:])))
 
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, n_tokens, log_likelihood)`` for every row of ``docs``; zeros for null texts and texts without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, n_tokens, log_likelihood)`` for every row of ``docs``; zeros for null texts and texts without words.
+
+    A word that the corpus doesn't have counts as if it stood there once.
+    """
+    network, counts, *tables = model
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(network), *tables))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(*shared.value)
+        from pyspark import TaskContext
+
+        weights, common, common_logs, class_logs = shared.value
+        own, number = Model(*weights), TaskContext.get().partitionId() << 32
         for batch in batches:
             for block in text_blocks(batch):
-                tokens, first = _encoded(block, own)
-                near, logs = _near(tokens, first), np.zeros(len(tokens) + 1)
-                for a in range(0, len(tokens), 1024):
-                    part = tokens[a:a + 1024]
-                    _, scores, total = own.layers(near[:, a:a + 1024])
-                    logs[a + 1:a + 1 + len(part)] = scores[np.arange(len(part)), part] - total
-                sums = np.cumsum(logs)
+                hashes, tokens, first = _encoded(block, own)
+                logs = np.zeros(len(tokens) + 1)
+                logs[1:] = own.logs(tokens, _near(tokens, first))
+                rare = np.flatnonzero(tokens >= WORDS)
+                logs[rare + 1] -= class_logs[tokens[rare] - WORDS]
+                at = np.searchsorted(common, hashes[rare])
+                known = np.append(common, np.uint64(0))[at] == hashes[rare]
+                known &= at < len(common)
+                logs[rare[known] + 1] += common_logs[at[known]]
+                sums, joined = np.cumsum(logs), rare[~known]
+                # a row for each text, whose number stands in for a word, and one for each word to be joined
+                rows = np.arange(number, number + len(first) - 1)
+                number += len(rows)
+                text = np.searchsorted(first, joined, "right") - 1
+                none = pa.nulls(len(joined), pa.int64())
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("id")[block.first:block.last], pa.array(np.diff(first)), pa.array(sums[first[1:]] - sums[first[:-1]])],
-                    ["doc_id", "n_tokens", "log_likelihood"])
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "doc_id long, n_tokens long, log_likelihood double")
+                    pa.array(np.concatenate([rows, rows[text]])), pa.array(np.concatenate([rows, hashes[joined].view(np.int64)])),
+                    pa.concat_arrays([batch.column("id")[block.first:block.last], none]),
+                    pa.concat_arrays([pa.array(np.diff(first)), none]),
+                    pa.concat_arrays([pa.array(sums[first[1:]] - sums[first[:-1]]), none.cast(pa.float64())])],
+                    ["row", "word", "doc_id", "n_tokens", "log"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        run, "row long, word long, doc_id long, n_tokens long, log double")
+    return rows.join(counts, "word", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("log", F.log("n"))).alias("log_likelihood")).drop("row")

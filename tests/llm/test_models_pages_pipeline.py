@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from reelflow.llm import html_extract, language_model, quality_classifier
+from reelflow.llm.blocks import find_words, text_blocks, word_hashes
 
 #: Invented pages, each with its article.
 PAGES = [
@@ -73,6 +75,23 @@ def test_language_model_learns_word_order_from_both_sides(spark):
     assert language_model.score(docs.limit(0), language_model.train(docs.limit(0))).count() == 0
 
 
+def test_language_model_tells_words_of_a_class_apart(spark):
+    # made-up words: more than the network knows by themselves, then some rarer ones
+    words = [f"often{i}" for i in range(language_model.WORDS)] * 9 + [f"seldom{i}" for i in range(400)] * 4 + [f"once{i}" for i in range(400)]
+    random.Random(5).shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words[i::50])) for i in range(50)], "doc_id long, text string")
+    names = [*(f"seldom{i}" for i in range(400)), *(f"once{i}" for i in range(400)), *(f"gibberish{i}" for i in range(400))]
+    block = next(text_blocks(pa.RecordBatch.from_arrays([pa.array(names)], ["text"])))
+    of = word_hashes(block, find_words(block)) % np.uint64(language_model.CLASSES)
+    scored = spark.createDataFrame([*enumerate(names), (-1, " ".join(dict.fromkeys(words)))], "doc_id long, text string")
+    whole, joined = ({r.doc_id: r.log_likelihood for r in language_model.score(scored, language_model.train(docs, common=common)).collect()}
+                     for common in (language_model.COMMON, 1000))
+    assert len(joined) == len(names) + 1 and joined == pytest.approx(whole, abs=1e-3)
+    for i in range(400):
+        for j in np.flatnonzero(of == of[i]):
+            assert whole[i] - whole[j] == pytest.approx(np.log(4) * (j >= 400), abs=1e-3)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     benchmark = "this invented question asks about twelve words that no other text should hold"
     clean = sentences(30, False, 6)
