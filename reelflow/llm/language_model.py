@@ -9,10 +9,12 @@ and for all other words a class by hash. Such a word's probability is that of it
 class times the word's share of the class, from the counts of all words of the
 corpus. That table grows with the corpus and stays distributed: only words above
 a fixed share of the corpus are looked up next to the texts, and the others are
-joined to it. Training passes over the whole corpus: in
-every round each task trains its own copy of the network in numpy, on masked
-places of its own documents, and the copies are averaged by their number of
-places, in shuffled slices.
+joined to it.
+
+Training predicts every place of the corpus once. In every round each task trains
+its own copy of the network in numpy, on the round's share of the places of its
+own documents, and the copies are averaged by their number of places, in shuffled
+slices.
 """
 
 from __future__ import annotations
@@ -33,8 +35,6 @@ WORDS, CLASSES, HIDDEN, AROUND = 448, 64, 32, (-2, -1, 1, 2)
 VOCABULARY = WORDS + CLASSES
 #: Stands beyond the ends of a text.
 EDGE = VOCABULARY
-#: One place in this many is masked in training.
-MASKED = 7
 BATCH, RATE = 256, 0.5
 #: A word that is at least one in this many of the corpus is common. There are at most as many common words.
 COMMON = 1 << 20
@@ -98,6 +98,12 @@ def new_model(known: np.ndarray, shares: np.ndarray, seed: int = 1) -> Model:
                  np.log(np.maximum(shares, 1e-7)).astype(np.float32))
 
 
+def round_places(first: np.ndarray, number: int, rounds: int) -> np.ndarray:
+    """The places of a block of texts that round ``number`` predicts: one in ``rounds`` of each text, others in each round."""
+    places = np.arange(first[-1])
+    return places[(places - np.repeat(first[:-1], np.diff(first))) % rounds == number]
+
+
 def _near(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The tokens around each place of a block of texts, in the order of ``AROUND``."""
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -160,12 +166,12 @@ def train(docs: DataFrame, rounds: int = 2, text_col: str = "text", common: int
     total[WORDS:] += classes
     network = new_model(words[top], total / total.sum())
     for number in range(rounds):
-        network = _round(docs.select(F.col(text_col).alias("text")), network, number)
+        network = _round(docs.select(F.col(text_col).alias("text")), network, number, rounds)
     order = np.argsort(words)
     return LanguageModel(network, counts, words[order], np.log(n[order]), np.log(classes + 1))
 
 
-def _round(texts: DataFrame, model: Model, number: int) -> Model:
+def _round(texts: DataFrame, model: Model, number: int, rounds: int) -> Model:
     shared = texts.sparkSession.sparkContext.broadcast(tuple(model))
     parts = len(model) - 1
 
@@ -175,11 +181,11 @@ def _round(texts: DataFrame, model: Model, number: int) -> Model:
         for batch in batches:
             for block in text_blocks(batch):
                 _, tokens, first = _encoded(block, own)
-                near, masked = _near(tokens, first), random.permutation(len(tokens))[::MASKED]
-                for a in range(0, len(masked), BATCH):
-                    at = masked[a:a + BATCH]
+                near, places = _near(tokens, first), random.permutation(round_places(first, number, rounds))
+                for a in range(0, len(places), BATCH):
+                    at = places[a:a + BATCH]
                     learn(own, tokens[at], near[:, at], RATE / (1 + number), room)
-                seen += len(masked)
+                seen += len(places)
         if seen:
             yield pa.RecordBatch.from_arrays([
                 pa.array(range(parts), pa.int32()), pa.array([x.astype(np.float64).tobytes() for x in own[1:]], pa.binary()),

@@ -92,6 +92,13 @@ def test_language_model_tells_words_of_a_class_apart(spark):
             assert whole[i] - whole[j] == pytest.approx(np.log(4) * (j >= 400), abs=1e-3)
 
 
+def test_language_model_trains_on_every_place_once():
+    first = np.array([0, 5, 5, 6, 20])
+    for rounds in (1, 2, 3, 7):
+        places = [language_model.round_places(first, number, rounds) for number in range(rounds)]
+        assert sorted(np.concatenate(places)) == list(range(20))
+
+
 def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     benchmark = "this invented question asks about twelve words that no other text should hold"
     clean = sentences(30, False, 6)
