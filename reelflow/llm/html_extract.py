@@ -27,6 +27,8 @@ small span strike strong sub sup time tt u var wbr br""".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose text is never shown as part of a page.
 HIDDEN = set("script style template noscript head title iframe object svg canvas audio video math".split())
+#: Tags that can stand in the head of a page; any other one ends it, as its end tag is optional.
+HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 BOILERPLATE = set("nav footer aside form menu dialog button select textarea fieldset datalist".split())
 #: Parts of class names, ids and roles that mark what is not the article.
 NAMES = re.compile(
@@ -34,6 +36,16 @@ NAMES = re.compile(
     r"cookies?|copyright|dialog|disqus|footer|gdpr|hidden|legal|login|masthead|menus?|modal|nav|navbar|navigation|newsletter|"
     r"notices?|notification|pager|pagination|paywall|popup|promos?|promoted|recommended|related|replies|reply|respond|search|"
     r"share|sharing|sidebars?|signup|skip|social|sponsor|sponsored|subscribe|tags|toolbar|widgets?)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that say how a page is laid out or what state it is in, not what stands in the element.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:\S*[_-])?(?:with|without|has|no)[_-]\S+|\S+[_-](?:open|closed|enabled|disabled))(?!\S)|--\S+", re.IGNORECASE)
+#: Names that say what an article is about; elsewhere the same prefixes can also name a list of categories.
+TOPIC = re.compile(r"(?<!\S)(?:category|cat|tag|tagged|topic)[_-]\S+", re.IGNORECASE)
+TOPIC_OR_LIST = re.compile(TOPIC.pattern.replace(r"\S+", r"(?!(?:menu|nav|pag|search|sidebar|widget))\S+"), re.IGNORECASE)
+#: What can hold articles that are not the page's own: comments, lists of other pages, and columns beside the main one.
+OTHERS = re.compile(
+    r"(?:^|[\s_-])(?:comments?|disqus|promos?|promoted|recommended|related|replies|reply|respond|sponsor|sponsored)(?:$|[\s_-])|"
+    r"(?<!\S)(?:ads?|adverts?|advertisements?|banners?|complementary|contentinfo|dialog|footer|menus?|modal|nav|navbar|navigation|"
+    r"newsletter|popup|sidebars?|widgets?)(?!\S)", re.IGNORECASE)
 
 #: Log-odds of the classifier.
 WEIGHTS = {"bias": -0.5, "article": 5.0, "boilerplate": -12.0, "header": -4.0, "links": -3.0, "words": 0.1, "heading": 0.5}
@@ -59,6 +71,8 @@ class _Blocks(HTMLParser):
         self.count, self.text, self.links = 0, [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.stack[-1][0] == "head" and tag not in HEAD:
+            self.leave({"head"}, set())
         if tag == "br":
             self.text.append(" ")
         if tag in EMPTY:
@@ -70,15 +84,27 @@ class _Blocks(HTMLParser):
             if tag in ("p", "li", "dt", "dd", "option", "tr", "td", "th"):  # these end one another
                 self.leave({"p"} if tag == "p" else {tag, "p"}, {"ul", "ol", "dl", "table", "div", "article", "section", "select"})
         self.count += 1
-        self.stack.append((tag, self.count, self.stack[-1][2] | self.marks(tag, dict(attrs))))
+        self.stack.append((tag, self.count, self.inherited(tag, dict(attrs)) | self.marks(tag, dict(attrs))))
+
+    def inherited(self, tag: str, attrs: dict[str, str | None]) -> frozenset[str]:
+        """The marks of the parents, without those that an article is free of although it stands inside them."""
+        marks = self.stack[-1][2]
+        if tag == "main" or attrs.get("role") == "main":
+            return marks - {"boilerplate", "others", "header"}
+        if (tag == "article" or attrs.get("itemprop") == "articleBody") and "others" not in marks:
+            return marks - {"boilerplate", "header"}
+        return marks
 
     def marks(self, tag: str, attrs: dict[str, str | None]) -> set[str]:
         found = set()
         if tag in HIDDEN or "hidden" in attrs or re.search(r"display\s*:\s*none", attrs.get("style") or ""):
             found.add("hidden")
-        named = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        if tag not in ("html", "body") and (tag in BOILERPLATE or NAMES.search(named)):
+        named = LAYOUT.sub("", " ".join(attrs.get(name) or "" for name in ("class", "id", "role")))
+        named = (TOPIC if tag == "article" else TOPIC_OR_LIST).sub("", named)
+        if tag not in ("html", "body", "main") and (tag in BOILERPLATE or NAMES.search(named)):
             found.add("boilerplate")
+            if tag in BOILERPLATE - {"form", "fieldset"} or OTHERS.search(named):  # a form can hold a whole page
+                found.add("others")
         if tag in ("article", "main") or attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody":
             found.add("article")
         if tag == "header" and "article" not in self.stack[-1][2]:
@@ -104,6 +130,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and data.strip():
+            self.leave({"head"}, set())
         if "hidden" not in self.stack[-1][2]:
             self.text.append(data)
             self.links += len(data) * ("link" in self.stack[-1][2])

@@ -31,6 +31,26 @@ def test_main_text_of_pages(spark):
     assert html_extract.extract(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='with-sidebar'><article>{}</article><div class='sidebar'>Other things to read</div></div>",
+    "<div class='content-sidebar-wrap'><article>{}</article></div>",
+    "<div class='page-with-sidebar no-ads'>{}</div>",
+    "<article class='post category-legal tag-menus comments-open'>{}</article>",
+    "<form id='page'><div class='search-page'><main class='legal'>{}</main></div></form>",
+    "<html><head><title>T</title><meta charset=utf-8><body><article>{}</article>",
+    "<head><noscript><img src=x><p>No script</p></noscript><link rel=x><article>{}</article>",
+    "<head><title>T</title>{}",
+    "<article>{}</article><div class='related-posts'><article><p>Another page that is worth reading</p></article></div>",
+    "<article>{}</article><aside><article><p>Another page that is worth reading</p></article></aside>",
+    "<article>{}<div class='comments'><article><p>I liked this</p></article></div></article>",
+    "<div class='category-menu'>Sports and politics</div><article>{}</article>",
+    "<div hidden><article>Not shown to anybody</article></div><article>{}</article>",
+])
+def test_main_text_inside_named_wrappers_and_without_end_of_head(page):
+    text = "An invented text of some length " * 5
+    assert html_extract.main_text(page.format(f"<p>{text}</p>")) == text.strip()
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = random.Random(2)
     for _ in range(200):
