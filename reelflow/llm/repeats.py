@@ -1,18 +1,15 @@
 """Removal of long passages that repeat across a corpus, by words or by bytes.
 
-This is a suffix tree of which only the nodes that matter are built. Its suffixes
-are grouped by prefixes of variable length. The first prefix is an anchor: of all
-half-window sequences in a window, the one with the smallest hash. Windows with
-equal contents have equal anchors, so repeats meet in their anchor's group,
-and neighbouring windows mostly share one. If everyone has the same surroundings
-of an anchor, these are a single path of the tree and are compared as a whole.
-Only where paths part is the prefix lengthened to the full window, whose node is
-at the depth from which repeats count. A node's leaves tell whether the window is
-repeated; windows that overlap make up the maximal repeats.
-
-Prefixes and nodes are known by 64-bit hashes, and shards ask for each of them
-once (see ``shards``), so neither a passage that a third of all documents share
-nor what stands around it makes a large group.
+Repeats are found by hashes of windows as long as the shortest passage that
+counts. Windows are first looked up by an anchor: of all half-window sequences in
+a window, the one with the smallest hash. Windows with equal contents have equal
+anchors, and neighbouring windows mostly share one. If everyone has the same
+surroundings of an anchor, these are compared as a whole. Only where they differ
+are the full windows looked up. Repeated windows that overlap make up the maximal
+repeats.
+
+Shards ask for each hash once (see ``shards``), so neither a passage that a third
+of all documents share nor what stands around it makes a large group.
 """
 
 from __future__ import annotations
