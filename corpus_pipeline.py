@@ -42,10 +42,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``(doc_id, n_tokens, tokens)``: every document as byte-level BPE ids, which decode to its text."""
+    """``(doc_id, n_tokens, tokens, text)``: every document as byte-level BPE ids, and the text that these decode to."""
     ranks = byte_bpe.read_ranks(spark, byte_bpe.default_ranks())
-    return byte_bpe.encode(docs, ranks, work_folder(spark, "byte_bpe")).select(
-        "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens")
+    encoded = byte_bpe.encode(docs, ranks, work_folder(spark, "byte_bpe"))
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", F.col("decoded").cast("string").alias("text"))
 
 
 def _with_length(docs: DataFrame) -> DataFrame:

@@ -127,6 +127,8 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in rows if len((t or "").split()) != 1],
                           "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, benchmark)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    found = sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert all(r.text == dict(rows)[r.doc_id] for r in encoded)
+    found = sorted(r.doc_id for r in encoded)
     long = [i for i, text in enumerate(clean) if len(text.split()) >= 50]
     assert set(found) <= set(long) | {101} and len(found) == len(set(found)) and len(set(long) - set(found)) <= 1
