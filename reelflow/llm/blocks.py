@@ -132,3 +132,18 @@ def find_words(block: Block, inside: np.ndarray = NOT_SPACE) -> Words:
 def word_hashes(block: Block, words: Words, fold: bool = False) -> np.ndarray:
     """A 64-bit hash of each word."""
     return span_hashes(prefix_sums(byte_values(block.data, fold)), words.starts, words.ends)
+
+
+def join_words(block: Block, words: Words, kept: np.ndarray) -> pa.Array:
+    """The text of each row made of the words that are ``kept``, joined by one blank."""
+    left = np.flatnonzero(kept)
+    text = np.searchsorted(words.first, left, "right")
+    more = np.append(text[1:] == text[:-1], False)[:len(left)]
+    edges = np.zeros(len(block.data) + 2, np.int8)
+    edges[words.starts[left]] = 1
+    edges[words.ends[left] + more] -= 1  # the byte after a word, if another one follows, becomes the blank
+    keep = np.cumsum(edges[:len(block.data)], dtype=np.int8).astype(bool)
+    data = block.data[keep]
+    data[~NOT_SPACE[data]] = 0x20
+    upto = np.append(0, np.cumsum(keep))[block.offsets]
+    return pa.Array.from_buffers(pa.large_string(), len(upto) - 1, [None, pa.py_buffer(upto), pa.py_buffer(data)]).cast(pa.string())

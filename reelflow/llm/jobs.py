@@ -96,3 +96,16 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     return language_model.score(docs, language_model.train(docs)).withColumn(
         "mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))
+
+
+def run_digests(found: DataFrame) -> DataFrame:
+    """The number of runs, the longest one and digests of all runs and of the collapsed text, from ``periodic_runs``."""
+    longest = "array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))"
+    rows = found.withColumn("longest", F.expr(longest))
+    return rows.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("(1000 * longest.length) div (-longest.period)").alias("exponent_milli"),
+        F.sha2(F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"), 256)
+        .alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
