@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, decontaminate, html_extract, language_model, line_dedup, quality_classifier, quality_rules, repeats, simhash
+from reelflow.llm import byte_bpe, decontaminate, html_extract, language_model, line_dedup, quality_classifier, quality_rules, repeats, secret_scan, simhash
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
@@ -109,3 +109,14 @@ def run_digests(found: DataFrame) -> DataFrame:
         F.sha2(F.expr(r"array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"), 256)
         .alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets of each pattern every document has, a digest of these and the places of all secrets."""
+    docs = read_table(spark, root, "documents")
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    count = lambda kind: F.expr(f"size(filter(secrets, s -> s.kind = '{kind}'))").cast("long").alias(f"n_{kind}")
+    return secret_scan.scan(docs, secret_scan.identifiers(docs)).select(
+        "doc_id", *(count(kind) for kind in ("assign", "access", "hex")),
+        F.sha2(F.expr(listed.format("filter(secrets, s -> s.kind != 'novel')")), 256).alias("base_sha256"),
+        F.expr(listed.format("secrets")).alias("spans"))
