@@ -11,7 +11,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, decontaminate, html_extract, language_model, line_dedup, quality_classifier, quality_rules, repeats, secret_scan, simhash
+from reelflow.llm import (
+    byte_bpe,
+    collocations,
+    decontaminate,
+    html_extract,
+    language_model,
+    line_dedup,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    secret_scan,
+    simhash,
+)
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
 
@@ -120,3 +132,9 @@ def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *(count(kind) for kind in ("assign", "access", "hex")),
         F.sha2(F.expr(listed.format("filter(secrets, s -> s.kind != 'novel')")), 256).alias("base_sha256"),
         F.expr(listed.format("secrets")).alias("spans"))
+
+
+def collocations_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    docs = read_table(spark, root, "documents")
+    return collocations.collocations(collocations.count_frequent(docs, work_folder(spark, "collocations")))
