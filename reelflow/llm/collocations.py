@@ -30,7 +30,7 @@ IN_WORD = ~(PIECE_END | byte_class((0x20, 0x20), (0x09, 0x09)))
 #: Hashed counts go to a fixed number of buckets; one bit for each is broadcast, 16 MB in all.
 SLICES, WIDTH = 2048, 1 << 16
 #: Phrases that are broadcast together.
-TRIE_PHRASES = 500_000
+TRIE_PHRASES = 250_000
 BLOCK_BYTES = 4_000_000
 COUNTS = "lang string, phrase string, n long"
 
@@ -200,8 +200,8 @@ def build_trie(hashes: np.ndarray, first: np.ndarray) -> Trie:
     """The trie of phrases, at least one, whose words have the ``hashes`` from ``first[i]`` to ``first[i + 1]``."""
     letters, codes = np.unique(hashes, return_inverse=True)
     sizes, room = np.diff(first), len(letters) + 1
-    length = 4 * (room + len(codes))
-    base, check, phrase = np.zeros(length, np.int64), np.full(length, -1), np.full(length, -1)
+    length = 3 * (room + len(codes))
+    base, check, phrase = np.zeros(length, np.int32), np.full(length, -1, np.int32), np.full(length, -1, np.int32)
     state, frontier, free = np.zeros(len(sizes), np.int64), room, room
     for depth in range(int(sizes.max())):
         alive = np.flatnonzero(sizes > depth)
@@ -218,7 +218,7 @@ def build_trie(hashes: np.ndarray, first: np.ndarray) -> Trie:
             check[slots] = parents[i]
             frontier = max(frontier, int(slots[-1]) + 1)
             if frontier + 2 * (room + len(codes)) > len(base):
-                base, check, phrase = (np.append(x, np.full(len(x), empty)) for x, empty in ((base, 0), (check, -1), (phrase, -1)))
+                base, check, phrase = (np.append(x, np.full(len(x), empty, np.int32)) for x, empty in ((base, 0), (check, -1), (phrase, -1)))
         single = fans == 1  # these fit into any gap
         slots = room + np.flatnonzero(check[room:frontier + len(fans)] < 0)[:np.count_nonzero(single)]
         base[parents[single]], check[slots] = slots - steps[begins[single]], parents[single]
@@ -229,10 +229,33 @@ def build_trie(hashes: np.ndarray, first: np.ndarray) -> Trie:
     return Trie(letters, *(x[:frontier + room] for x in (base, check, phrase)))
 
 
-def _count(texts: DataFrame, phrases: pa.Table) -> DataFrame:
-    """``(lang, phrase, n)`` of the given phrases, counted with one broadcast trie."""
-    (_, _, places), = _blocks(phrases.rename_columns(["lang", "text"]).combine_chunks().to_batches(), 1 << 40)
-    shared = texts.sparkSession.sparkContext.broadcast((build_trie(places.hashes, places.words.first), phrases.combine_chunks()))
+TRIE = "part int, langs array<string>, phrases array<string>, letters binary, base binary, check binary, phrase binary"
+
+
+def _tries(candidates: DataFrame, parts: int) -> DataFrame:
+    """The candidates dealt to ``parts`` tries, each built by one task."""
+    def build(phrases: pa.Table) -> pa.Table:
+        hashes, sizes = [], []
+        for batch in phrases.select(["lang", "text"]).to_batches():
+            for _, _, places in _blocks([batch]):
+                hashes.append(places.hashes)
+                sizes.append(np.diff(places.words.first))
+        trie = build_trie(np.concatenate(hashes), np.append(0, np.cumsum(np.concatenate(sizes))))
+        return pa.table([phrases["part"][:1], *([phrases[name].to_pylist()] for name in ("lang", "text")),
+                         *([part.tobytes()] for part in trie)], schema=pa.schema([
+                             ("part", pa.int32()), ("langs", pa.list_(pa.string())), ("phrases", pa.list_(pa.string())),
+                             ("letters", pa.binary()), ("base", pa.binary()), ("check", pa.binary()), ("phrase", pa.binary())]))
+
+    part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)).cast("int")
+    return candidates.select(part.alias("part"), "lang", F.col("phrase").alias("text")).groupBy("part").applyInArrow(build, TRIE)
+
+
+def _count(texts: DataFrame, row: pa.Table) -> DataFrame:
+    """``(lang, phrase, n)`` of the phrases of one trie, which is broadcast."""
+    trie = Trie(*(np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in (
+        ("letters", np.uint64), ("base", np.int32), ("check", np.int32), ("phrase", np.int32))))
+    phrases = pa.table([row["langs"].combine_chunks().flatten(), row["phrases"].combine_chunks().flatten()], ["lang", "phrase"])
+    shared = texts.sparkSession.sparkContext.broadcast((trie, phrases))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, phrases = shared.value
@@ -268,11 +291,14 @@ def count_frequent(docs: DataFrame, folder: str, least: int = 30, lang_col: str
     candidates = written(_candidates(texts, known, phrases), "candidates")
     known.destroy()
     phrases.destroy()
-    counts, parts = words, -(-candidates.count() // TRIE_PHRASES)
+    parts = -(-candidates.count() // TRIE_PHRASES)
+    if not parts:
+        return words
+    counts, tries = words, written(_tries(candidates, parts), "tries")
     for part in range(parts):
-        own = candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)) == part).toArrow()
-        if len(own):
-            counts = counts.unionByName(written(_count(texts, own).where(F.col("n") >= least), f"phrases/{part}"))
+        trie = tries.where(F.col("part") == part).toArrow()
+        if len(trie):
+            counts = counts.unionByName(written(_count(texts, trie).where(F.col("n") >= least), f"phrases/{part}"))
     return counts
 
 
