@@ -31,7 +31,9 @@ IN_WORD = ~(PIECE_END | byte_class((0x20, 0x20), (0x09, 0x09)))
 SLICES, WIDTH = 2048, 1 << 16
 #: Phrases that are broadcast together.
 TRIE_PHRASES = 250_000
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 2_000_000
+#: Phrases that a task remembers, so as to propose each only once.
+REMEMBERED = 2_000_000
 COUNTS = "lang string, phrase string, n long"
 
 
@@ -147,6 +149,7 @@ def _frequent_buckets(texts: DataFrame, hashes_of: Callable[[Places], np.ndarray
 def _candidates(texts: DataFrame, words: Broadcast, phrases: Broadcast) -> DataFrame:
     """The distinct ``(lang, phrase)`` whose own bucket and those of all their parts are frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
         for block, langs, places in _blocks(batches):
             sound = frequent = _has_bit(words.value, places.hashes)
             for size in range(2, LONGEST + 1):
@@ -155,7 +158,9 @@ def _candidates(texts: DataFrame, words: Broadcast, phrases: Broadcast) -> DataF
                 at, hashes = at[passed], hashes[passed]
                 sound = np.zeros(len(frequent), bool)
                 sound[at] = True
-                at = at[np.unique(hashes, return_index=True)[1]]
+                hashes, once = np.unique(hashes, return_index=True)
+                new = ~np.isin(hashes, seen, assume_unique=True)
+                at, seen = at[once[new]], np.append(seen[-REMEMBERED:], hashes[new])
                 parts = at[:, None] + np.arange(size)
                 used = np.unique(parts)
                 strings = _strings(block, places.words.starts[used], places.words.ends[used])
