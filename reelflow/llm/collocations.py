@@ -13,6 +13,7 @@ make more tries, each with a pass of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,8 @@ IN_WORD = ~(PIECE_END | byte_class((0x20, 0x20), (0x09, 0x09)))
 SLICES, WIDTH = 2048, 1 << 16
 #: Phrases that are broadcast together.
 TRIE_PHRASES = 250_000
+#: Places in a trie that are tried together.
+WINDOW = 4096
 BLOCK_BYTES = 2_000_000
 #: Phrases that a task remembers, so as to propose each only once.
 REMEMBERED = 2_000_000
@@ -141,7 +144,7 @@ def _frequent_buckets(texts: DataFrame, hashes_of: Callable[[Places], np.ndarray
 
     found = texts.mapInArrow(run, "slice int, buckets binary, counts binary").repartition("slice").mapInArrow(total, "slice int, bits binary")
     bits = np.zeros((SLICES, WIDTH // 8), np.uint8)
-    for row in found.toLocalIterator():
+    for row in found.collect():
         bits[row.slice] = np.frombuffer(row.bits, np.uint8)
     return texts.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
@@ -174,13 +177,14 @@ def _candidates(texts: DataFrame, words: Broadcast, phrases: Broadcast) -> DataF
 class Trie(NamedTuple):
     """A double-array trie over words.
 
-    ``letters`` are the sorted hashes of its words, numbered from 1. Word ``c`` leads
+    ``letters`` are the sorted hashes of its words, ``numbers`` count these from 1. Word ``c`` leads
     from state ``s`` to ``base[s] + c`` if ``check`` of that is ``s``. ``phrase``
     numbers the accepting states, others have -1. State 0 is the root; the arrays
     have room for every step.
     """
 
     letters: np.ndarray
+    numbers: np.ndarray
     base: np.ndarray
     check: np.ndarray
     phrase: np.ndarray
@@ -188,7 +192,7 @@ class Trie(NamedTuple):
     def count(self, places: Places, phrases: int) -> np.ndarray:
         """How often each of the ``phrases`` occurs."""
         letter = np.minimum(np.searchsorted(self.letters, places.hashes), len(self.letters) - 1)
-        letter = np.where(self.letters[letter] == places.hashes, letter + 1, 0)
+        letter = np.where(self.letters[letter] == places.hashes, self.numbers[letter], 0)
         at, state, seen = np.arange(len(letter)), np.zeros(len(letter), np.int64), np.zeros(phrases, np.int64)
         for depth in range(LONGEST):
             inside = places.left[at] > depth
@@ -203,26 +207,32 @@ class Trie(NamedTuple):
 
 def build_trie(hashes: np.ndarray, first: np.ndarray) -> Trie:
     """The trie of phrases, at least one, whose words have the ``hashes`` from ``first[i]`` to ``first[i + 1]``."""
-    letters, codes = np.unique(hashes, return_inverse=True)
-    sizes, room = np.diff(first), len(letters) + 1
-    length = 3 * (room + len(codes))
-    base, check, phrase = np.zeros(length, np.int32), np.full(length, -1, np.int32), np.full(length, -1, np.int32)
-    state, frontier, free = np.zeros(len(sizes), np.int64), room, room
+    letters, codes, often = np.unique(hashes, return_inverse=True, return_counts=True)
+    numbers = np.empty(len(letters), np.int32)
+    numbers[np.argsort(-often, kind="stable")] = np.arange(1, len(letters) + 1)  # steps to frequent words stay close together
+    codes, sizes, room, draw = numbers[codes].astype(np.int64), np.diff(first), len(letters) + 1, Random(1)
+    spare = 2 * room + len(codes) + 2 * WINDOW
+    base, check, phrase = (np.full(2 * spare, empty, np.int32) for empty in (0, -1, -1))
+    state, frontier = np.zeros(len(sizes), np.int64), room
     for depth in range(int(sizes.max())):
         alive = np.flatnonzero(sizes > depth)
-        edges, of = np.unique(state[alive] * room + codes[first[alive] + depth] + 1, return_inverse=True)
+        edges, of = np.unique(state[alive] * room + codes[first[alive] + depth], return_inverse=True)
         parents, begins, fans = np.unique(edges // room, return_index=True, return_counts=True)
         steps = edges % room
         for i in np.argsort(-fans, kind="stable")[:np.count_nonzero(fans > 1)].tolist():  # the widest first, while there is room
             own = steps[begins[i]:begins[i] + fans[i]]
-            gaps = free + np.flatnonzero(check[free:frontier] < 0)[:1024]
-            fits = (check[gaps[:, None] + (own - own[0])] < 0).all(axis=1)
-            start = gaps[fits.argmax()] if fits.any() else frontier
-            free = gaps[512] if not fits.any() and len(gaps) == 1024 else free
+            start = frontier
+            for _ in range(6):
+                at = draw.randint(room, frontier)
+                gaps = at + np.flatnonzero(check[at:at + max(16, WINDOW // len(own))] < 0)
+                fits = (check[gaps[:, None] + (own - own[0])] < 0).all(axis=1)
+                if fits.any():
+                    start = int(gaps[fits.argmax()])
+                    break
             base[parents[i]], slots = start - own[0], start - own[0] + own
             check[slots] = parents[i]
             frontier = max(frontier, int(slots[-1]) + 1)
-            if frontier + 2 * (room + len(codes)) > len(base):
+            if frontier + spare > len(base):
                 base, check, phrase = (np.append(x, np.full(len(x), empty, np.int32)) for x, empty in ((base, 0), (check, -1), (phrase, -1)))
         single = fans == 1  # these fit into any gap
         slots = room + np.flatnonzero(check[room:frontier + len(fans)] < 0)[:np.count_nonzero(single)]
@@ -231,10 +241,10 @@ def build_trie(hashes: np.ndarray, first: np.ndarray) -> Trie:
         state[alive] = (base[edges // room] + steps)[of]
         ends = np.flatnonzero(sizes == depth + 1)
         phrase[state[ends]] = ends
-    return Trie(letters, *(x[:frontier + room] for x in (base, check, phrase)))
+    return Trie(letters, numbers, *(x[:frontier + room] for x in (base, check, phrase)))
 
 
-TRIE = "part int, langs array<string>, phrases array<string>, letters binary, base binary, check binary, phrase binary"
+TRIE = "part int, langs array<string>, phrases array<string>, letters binary, numbers binary, base binary, check binary, phrase binary"
 
 
 def _tries(candidates: DataFrame, parts: int) -> DataFrame:
@@ -249,7 +259,7 @@ def _tries(candidates: DataFrame, parts: int) -> DataFrame:
         return pa.table([phrases["part"][:1], *([phrases[name].to_pylist()] for name in ("lang", "text")),
                          *([part.tobytes()] for part in trie)], schema=pa.schema([
                              ("part", pa.int32()), ("langs", pa.list_(pa.string())), ("phrases", pa.list_(pa.string())),
-                             ("letters", pa.binary()), ("base", pa.binary()), ("check", pa.binary()), ("phrase", pa.binary())]))
+                             ("letters", pa.binary()), ("numbers", pa.binary()), ("base", pa.binary()), ("check", pa.binary()), ("phrase", pa.binary())]))
 
     part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)).cast("int")
     return candidates.select(part.alias("part"), "lang", F.col("phrase").alias("text")).groupBy("part").applyInArrow(build, TRIE)
@@ -258,7 +268,7 @@ def _tries(candidates: DataFrame, parts: int) -> DataFrame:
 def _count(texts: DataFrame, row: pa.Table) -> DataFrame:
     """``(lang, phrase, n)`` of the phrases of one trie, which is broadcast."""
     trie = Trie(*(np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in (
-        ("letters", np.uint64), ("base", np.int32), ("check", np.int32), ("phrase", np.int32))))
+        ("letters", np.uint64), ("numbers", np.int32), ("base", np.int32), ("check", np.int32), ("phrase", np.int32))))
     phrases = pa.table([row["langs"].combine_chunks().flatten(), row["phrases"].combine_chunks().flatten()], ["lang", "phrase"])
     shared = texts.sparkSession.sparkContext.broadcast((trie, phrases))
 
