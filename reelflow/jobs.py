@@ -11,6 +11,7 @@ from reelflow.plans import (
     building_blocks,
     catalog,
     costar,
+    feed_api,
     feed_landing,
     finance,
     integrity,
@@ -89,6 +90,7 @@ JOBS = {
     "feed_range_backfill": feed_landing.feed_range_backfill_job,
     "feed_keyed_landing": feed_landing.feed_keyed_landing_job,
     "feed_items_extract": feed_landing.feed_items_extract_job,
+    "feed_api_replay": feed_api.feed_api_replay_job,
     "feed_incremental_ingest": feed_ingest.feed_incremental_ingest_job,
     # tables
     "rental_tables_backup": table_jobs.rental_tables_backup_job,

@@ -1,6 +1,6 @@
-"""Landing the daily feed straight from its REST API: a backfill range, or every new finished day.
+"""Landing the daily feed straight from its REST API: a backfill range, every new finished day, or recorded runs.
 
-Both jobs land one envelope per day under ``fetch_date=<day>`` of a landing
+The first two land one envelope per day under ``fetch_date=<day>`` of a landing
 area (see :mod:`reelflow.sources.landing`), replacing only this feed and store on the days fetched.
 A "no items" reply is landed as that day's envelope, so a day that became
 empty on a rerun loses its old items. A day that cannot be fetched fails the
@@ -10,13 +10,19 @@ job before the commit, leaving the landing area as it was.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.sources.landing import ENVELOPE_COLUMNS, merge_landing
-from reelflow.sources.rest_feed import register
+from reelflow.session import job_dir
+from reelflow.sources.landing import ENVELOPE_COLUMNS, merge_landing, write_keyed_landing
+from reelflow.sources.rest_feed import FeedClient, FetchFailed, RecordedReplies, register
 from reelflow.streaming.common import run_until_caught_up
+from reelflow.tables import read_table
 
 FORMAT = "reelflow_daily_feed"
 
@@ -62,3 +68,71 @@ def ingest_new_days(spark: SparkSession, landing_root: str, checkpoint: str, sta
         merge_landing(_as_envelopes(batch.checkpoint(eager=True), store_id), landing_root)  # fetched once
 
     return run_until_caught_up(stream.writeStream.foreachBatch(land), checkpoint, once=once)
+
+
+# --------------------------------------------------------------------------
+
+RUN = ("feed", "store_id", "fetch_date")
+REPLAYED = ("feed string, store_id long, fetch_date date, landed boolean, logins int, requests int, reply_id long, "
+            "body string")
+
+
+def replay_runs(replies: DataFrame) -> DataFrame:
+    """What the REST client makes of recorded replies: one row for each (feed, store, day), a run of its own.
+
+    ``replies`` has ``feed, store_id, request_date``, ``login`` (whether it answered
+    a login or a request for the day), ``attempt``, ``reply_id``, ``status`` and
+    ``body``. Every run has its own client and login. ``logins`` and ``requests``
+    count the replies that it used; ``reply_id`` and ``body`` are null when the day
+    could not be fetched with them. A task holds one run at a time, and clients
+    never wait between replies.
+    """
+    options = {"retries": str(1 << 30), "backoff_seconds": "0"}  # a recording ends by itself
+
+    def replay(run: tuple, rows: Iterator[tuple]) -> tuple:
+        recorded: tuple[list, list] = ([], [])
+        for row in rows:
+            recorded[not row[3]].append(row[4:])
+        logins, requests = recorded
+        transport = RecordedReplies([r[1:] for r in logins], [r[1:] for r in requests])
+        try:
+            FeedClient(options, transport).fetch(run[2])
+        except FetchFailed:
+            return *run, False, *transport.used, None, None
+        reply_id, _, body = requests[transport.used[1] - 1]
+        return *run, True, *transport.used, reply_id, body
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.string(), pa.int64(), pa.date32(), pa.bool_(), pa.int32(), pa.int32(), pa.int64(), pa.string()]
+        names = [column.split()[0] for column in REPLAYED.split(", ")]
+        rows = chain.from_iterable(
+            zip(*(column.to_pylist() for column in part.columns), strict=True)
+            for batch in batches for part in (batch.slice(a, 500) for a in range(0, len(batch), 500)))
+        done = []
+        for key, own in groupby(rows, itemgetter(0, 1, 2)):
+            done.append(replay(key, own))
+            if len(done) == 500:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done, strict=True), kinds, strict=True)], names)
+                done = []
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*done, strict=True), kinds, strict=True)], names)
+
+    ordered = replies.withColumnRenamed("request_date", "fetch_date").repartition(*RUN).sortWithinPartitions(
+        *RUN, "login", "attempt", "reply_id")
+    return ordered.select(*RUN, "login", "reply_id", "status", "body").mapInArrow(run, REPLAYED)
+
+
+def feed_api_replay(replies: DataFrame, landing_root: str) -> DataFrame:
+    """Replay recorded runs through the REST client and land their days by feed, store and day.
+
+    Days of failed runs keep what was landed earlier. Returns ``replay_runs``.
+    """
+    runs = replay_runs(replies).checkpoint(eager=True)
+    write_keyed_landing(runs.where("landed").select(
+        "feed", "store_id", "fetch_date", F.col("reply_id").alias("response_id"), F.lit(200).alias("status"), "body",
+        F.lit(None).cast("timestamp_ntz").alias("received_at")), landing_root)
+    return runs
+
+
+def feed_api_replay_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_api_replay(read_table(spark, root, "api_replies"), job_dir(spark, "feed_api_replay", root))

@@ -2,8 +2,7 @@
 
 Each job picks the landed response per (feed, store, day) from the feed log,
 writes the envelopes to a landing area (replacing only the days or folders it
-writes) and returns what the landing area now holds for them, read back with
-the declared envelope schema.
+writes) and returns what the landing area now holds for them.
 """
 
 from __future__ import annotations
@@ -14,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.plans.stock import LANDED_SQL, extract_items, feed_response_validation, landed_responses
-from reelflow.session import job_dir, path_exists
+from reelflow.session import job_dir
 from reelflow.sources.landing import (
     landed_days,
-    read_keyed_landing,
+    landed_folders,
     read_landing,
     write_keyed_landing,
     write_landing,
@@ -48,9 +47,7 @@ def feed_range_backfill(stock_feed: DataFrame, landing_root: str, start: str, en
     landed = landed_days(landed_responses(stock_feed), start, end)
     days = spark.range(1).select(F.explode(F.sequence(
         F.lit(start).cast("date"), F.date_sub(F.lit(end).cast("date"), 1))).alias("fetch_date"))
-    write_landing(landed, landing_root, days)
-    # a copy, so that landing the same days again doesn't pull the files from under this result
-    return landed_days(read_landing(spark, landing_root), start, end).select(*RESULT_COLUMNS).checkpoint()
+    return write_landing(landed, landing_root, days).select(*RESULT_COLUMNS)
 
 
 FEED_DAY_LAND_SQL = f"SELECT * FROM ({LANDED_SQL}) WHERE fetch_date = DATE '{DEFAULT_LAND_DAY}'"
@@ -75,22 +72,20 @@ def feed_keyed_landing(stock_feed: DataFrame, landing_root: str, feed: str | Non
                        store_id: int | None = None) -> DataFrame:
     """Land all days filed as ``feed=/store_id=/fetch_date=``; optionally one feed and/or store only.
 
-    Returns ``(feed, store_id, fetch_date, body)`` of the envelopes written. The
-    landed rows are checkpointed once and both written and returned, so the
-    result needs no listing of what can be millions of small folders; use
+    Only folders whose rows changed are written. Returns ``(feed, store_id,
+    fetch_date, body)`` of all envelopes landed, from the rows themselves, so the
+    result needs no reading of what can be millions of small folders; use
     :func:`reelflow.sources.landing.read_keyed_landing` to read the area.
     """
     source, spark = stock_feed, stock_feed.sparkSession
-    before = read_keyed_landing(spark, landing_root) if path_exists(spark, landing_root) else None
+    before = landed_folders(spark, landing_root, "feed STRING, store_id BIGINT, fetch_date DATE")
     if feed is not None:
         source = source.where(F.col("feed") == feed)
-        before = before if before is None else before.where(F.col("feed") == feed)
+        before = before.where(F.col("feed") == feed)
     if store_id is not None:
         source = source.where(F.col("store_id") == store_id)
-        before = before if before is None else before.where(F.col("store_id") == store_id)
+        before = before.where(F.col("store_id") == store_id)
     landed = landed_responses(source).checkpoint(eager=True)
-    if before is not None:
-        before = before.select("feed", "store_id", "fetch_date").distinct().checkpoint(eager=True)
     write_keyed_landing(landed, landing_root, replaced=before)
     return landed.select("feed", "store_id", "fetch_date", "body")
 
@@ -109,7 +104,7 @@ def feed_keyed_landing_job(spark: SparkSession, root: str, feed: str | None = No
 def land_all_days(stock_feed: DataFrame, landing_root: str) -> DataFrame:
     """Land every day the feed log has a valid response for; returns the landing area."""
     spark = stock_feed.sparkSession
-    before = read_landing(spark, landing_root).select("fetch_date").distinct().checkpoint(eager=True)
+    before = landed_folders(spark, landing_root, "fetch_date DATE").checkpoint(eager=True)
     write_landing(landed_responses(stock_feed), landing_root, before)
     return read_landing(spark, landing_root)
 

@@ -12,10 +12,10 @@ with an empty object, which readers skip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.session import path_exists
+from reelflow.session import any_path, path_exists
 
 # Declared schema of a landed envelope; the partition column comes last.
 LANDING_SCHEMA = (
@@ -30,13 +30,17 @@ TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ENVELOPE_COLUMNS = ["feed", "store_id", "fetch_date", "response_id", "status", "body", "received_at"]
 
 
+#: Bodies that one file of a day may hold, in characters; a longer day is written as several files.
+FILE_CHARS = 64_000_000
+#: Folder of a keyed landing area with a digest of each folder's rows; Spark's readers skip it.
+LEDGER = "_landed"
+
+
 def writer_tasks(spark: SparkSession) -> int:
     """Writer tasks for a landing write: the session's shuffle partition count.
 
-    Rows are hashed to writers by their folder keys, so each folder is written
-    by one task (one file per folder) and folders spread evenly over tasks even
-    when one store or feed dominates. The count is explicit so adaptive
-    execution does not merge a small landing into a single writer.
+    The count is explicit so adaptive execution does not merge a small landing
+    with many folders into a single writer.
     """
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -47,23 +51,44 @@ def writer_tasks(spark: SparkSession) -> int:
 # shrink to a single writer for a byte-light but folder-heavy landing.
 
 
-def write_landing(landed: DataFrame, root: str, days: DataFrame | None = None) -> None:
+def landed_folders(spark: SparkSession, root: str, keys: str) -> DataFrame:
+    """The distinct partition values of a landing area, from its folders' names; no file is opened.
+
+    ``keys`` declares the partition columns, as in ``"fetch_date DATE"``.
+    """
+    if not any_path(spark, f"{root}/*=*"):
+        return spark.createDataFrame([], keys)
+    files = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    listing = spark.read.format("binaryFile").schema(f"{files}, {keys}").load(root)
+    return listing.select(*listing.columns[4:]).distinct()
+
+
+def write_landing(landed: DataFrame, root: str, days: DataFrame | None = None) -> DataFrame:
     """Write envelopes under ``root/fetch_date=<day>``, replacing the days present and those in ``days``.
 
-    The stores and feeds of a day are spread over the writers, so a large day is not one task.
+    A day is one file, or one for every ``FILE_CHARS`` of its bodies. The rows are
+    fixed before anything is replaced, so they may come from the landing area
+    itself; they are returned.
     """
-    rows = landed.select(*ENVELOPE_COLUMNS)
+    fixed = landed.select(*ENVELOPE_COLUMNS).checkpoint(eager=True)
+    chars = F.sum(F.coalesce(F.length("body"), F.lit(0)))
+    files = fixed.groupBy("fetch_date").agg(F.greatest(F.lit(1), F.ceil(chars / FILE_CHARS)).alias("files"))
+    # one row for each day of the calendar
+    rows = fixed.join(F.broadcast(files), "fetch_date").withColumn(
+        "file", F.pmod(F.xxhash64("feed", "store_id", "response_id"), F.col("files"))).drop("files")
     if days is not None:
-        gone = days.select("fetch_date").distinct().join(landed.select("fetch_date").distinct(), "fetch_date", "left_anti")
+        gone = days.select("fetch_date").distinct().join(F.broadcast(files), "fetch_date", "left_anti")
         rows = rows.unionByName(gone, allowMissingColumns=True)
     (
-        rows.repartition(writer_tasks(landed.sparkSession), F.xxhash64("feed", "store_id", "fetch_date"))
+        rows.repartition(writer_tasks(landed.sparkSession), F.xxhash64("fetch_date", "file"))
+        .select(*ENVELOPE_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("fetch_date")
         .option("timestampNTZFormat", TS_FORMAT)
         .json(root)
     )
+    return fixed
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -79,31 +104,60 @@ def merge_landing(fetched: DataFrame, root: str) -> None:
     old = read_landing(fetched.sparkSession, root).join(fetched.select("fetch_date").distinct(), "fetch_date", "left_semi")
     same = [old[c].eqNullSafe(fetched[c]) for c in ("feed", "store_id", "fetch_date")]
     kept = old.join(fetched, same[0] & same[1] & same[2], "left_anti")
-    write_landing(kept.unionByName(fetched.select(*ENVELOPE_COLUMNS)).checkpoint(eager=True), root)
+    write_landing(kept.unionByName(fetched.select(*ENVELOPE_COLUMNS)), root)
+
+
+def _ledger(spark: SparkSession, root: str, keys: list[str], kinds: str) -> DataFrame:
+    """The digest last noted for each folder, null while its write has not ended, and the number of that note."""
+    if not path_exists(spark, f"{root}/{LEDGER}"):
+        return spark.createDataFrame([], f"{kinds}, digest BIGINT, note BIGINT")
+    notes = spark.read.schema(f"{kinds}, digest BIGINT, note BIGINT").parquet(f"{root}/{LEDGER}")
+    last = notes.groupBy(*keys).agg(F.max(F.struct("note", "digest")).alias("last"))
+    return last.select(*keys, "last.digest", "last.note")
 
 
-def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id", replaced: DataFrame | None = None) -> None:
-    """Write envelopes under ``root/feed=<name>/<key>=<value>/fetch_date=<day>``.
+def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id", replaced: DataFrame | None = None) -> DataFrame:
+    """Write envelopes under ``root/feed=<name>/<key>=<value>/fetch_date=<day>``; returns the folders written.
 
     ``key`` is the request parameter a feed varies on (the store by default).
     The (feed, key, day) folders present in ``landed`` and those in ``replaced``
     are replaced, so a rerun for one feed and key value leaves every other folder
-    untouched.
+    untouched. A ledger of digests tells which of them hold the same rows already;
+    these are left alone and no old body is read. A folder is noted as unknown
+    before it is replaced, so that a run that fails in between is made up for by the next.
     """
-    folders = ["feed", key, "fetch_date"]
-    cols = [c for c in ENVELOPE_COLUMNS if c not in ("feed", key, "fetch_date")]
+    spark, folders = landed.sparkSession, ["feed", key, "fetch_date"]
+    kinds = f"feed STRING, `{key}` {landed.schema[key].dataType.simpleString()}, fetch_date DATE"
+    cols = [c for c in ENVELOPE_COLUMNS if c not in folders]
     rows = landed.select(*cols, *folders)
     if replaced is not None:
         rows = rows.unionByName(replaced.select(*folders).distinct().join(rows, folders, "left_anti"), allowMissingColumns=True)
+    rows = rows.checkpoint(eager=True)
+    digests = rows.groupBy(*folders).agg(F.xxhash64(F.bit_xor(F.xxhash64(*cols)), F.count("*")).alias("new"))
+    notes = _ledger(spark, root, folders, kinds)
+    there = notes.join(landed_folders(spark, root, kinds), folders, "left_semi")
+    changed = digests.join(there, folders, "left").where("digest is null or digest <> new").select(*folders, "new").checkpoint(eager=True)
+    if changed.isEmpty():
+        return changed.drop("new")
+    note = (notes.agg(F.max("note")).first()[0] or 0) + 1
+
+    def write_down(digest: Column, number: int) -> None:
+        changed.select(*folders, digest.cast("bigint").alias("digest"), F.lit(number).cast("bigint").alias("note")).coalesce(1).write.mode(
+            "append").parquet(f"{root}/{LEDGER}")
+
+    write_down(F.lit(None), note)
     (
-        rows
-        .repartition(writer_tasks(landed.sparkSession), F.xxhash64("feed", key, "fetch_date"))
+        rows.join(changed, folders, "left_semi")
+        .select(*cols, *folders)
+        .repartition(writer_tasks(spark), F.xxhash64(*folders))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", key, "fetch_date")
+        .partitionBy(*folders)
         .option("timestampNTZFormat", TS_FORMAT)
         .json(root)
     )
+    write_down(F.col("new"), note + 1)
+    return changed.drop("new")
 
 
 def read_keyed_landing(spark: SparkSession, root: str) -> DataFrame:

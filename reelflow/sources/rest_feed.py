@@ -7,9 +7,9 @@ body ``{"date": "yyyy-mm-dd"}`` and the header ``Authorization: JWT <token>``.
 ``spark.read.format("reelflow_daily_feed")`` lists the days of a half-open
 range ``[start, end)`` and spreads them over at most ``max_partitions`` tasks,
 so fetching runs on executors and the API sees a bounded number of
-concurrent clients. Each task logs in once, retries server errors, logs in
-again once on a 401, and fails the job if a day cannot be fetched, before
-anything is written. Rows are envelopes ``(feed, fetch_date, status, body,
+concurrent clients. Each task logs in once, repeats what got no usable reply,
+logs in again once on a 401, and fails the job if a day cannot be fetched,
+before anything is written. Rows are envelopes ``(feed, fetch_date, status, body,
 received_at)``; bodies are kept as text and typed later.
 
 ``spark.readStream.format("reelflow_daily_feed")`` offers the same days as
@@ -80,49 +80,98 @@ def make_transport(options: dict):
 # fetching
 
 
+class RecordedReplies:
+    """A transport that answers logins and requests for a day from recorded replies, each in its order.
+
+    ``logins`` and ``requests`` hold ``(status, body)``, both None when no answer
+    came. ``used`` counts the replies given, logins first. ``MissingReply`` is
+    raised when a reply is asked for that was not recorded.
+    """
+
+    def __init__(self, logins: list[tuple[int | None, str | None]], requests: list[tuple[int | None, str | None]]):
+        self.replies, self.used = (logins, requests), [0, 0]
+
+    def request(self, method: str, url: str, body: dict, headers: dict) -> tuple[int, str]:
+        kind = int(method == "GET")
+        if self.used[kind] == len(self.replies[kind]):
+            raise MissingReply(f"no further reply to {method} was recorded")
+        status, text = self.replies[kind][self.used[kind]]
+        self.used[kind] += 1
+        return NO_ANSWER if status is None else status, text or ""
+
+
+class FetchFailed(RuntimeError):
+    """A login or a day that the API did not answer as it should."""
+
+
+class MissingReply(FetchFailed):
+    """A recording that ends too early."""
+
+
 class FeedClient:
-    """Logs in and fetches days, with retries for server errors and one re-login on 401."""
+    """Logs in and fetches days.
 
-    def __init__(self, options: dict):
+    A login or request without a usable reply is repeated up to ``retries`` times.
+    A 401 to a request means that the token has expired: the client logs in again,
+    once for each day.
+    """
+
+    def __init__(self, options: dict, transport=None):
         self.options = options
-        self.transport = make_transport(options)
+        self.transport = transport or make_transport(options)
         self.retries = int(options.get("retries", "3"))
         self.backoff = float(options.get("backoff_seconds", "1"))
         self.token: str | None = None
 
+    def _wait(self, attempt: int) -> None:
+        time.sleep(self.backoff * 2 ** min(attempt, 10))
+
     def login(self) -> None:
-        creds = {"username": os.environ[self.options["user_env"]],
-                 "password": os.environ[self.options["password_env"]]}
-        status, body = self.transport.request("POST", self.options["auth_url"], creds, {})
-        if status != 200:
-            raise RuntimeError(f"login failed with status {status}")
-        self.token = json.loads(body)["access_token"]
+        names = {"username": self.options.get("user_env"), "password": self.options.get("password_env")}
+        creds = {field: os.environ[name] if name else "" for field, name in names.items()}
+        for attempt in range(self.retries + 1):
+            status, body = self.transport.request("POST", self.options.get("auth_url", ""), creds, {})
+            reply = parse_json(body) if status == 200 else None
+            if isinstance(reply, dict) and isinstance(reply.get("access_token"), str):
+                self.token = reply["access_token"]
+                return
+            if attempt < self.retries:
+                self._wait(attempt)
+        raise FetchFailed(f"login failed with status {status}")
 
     def fetch(self, day: dt.date) -> tuple[int, str]:
         if self.token is None:
             self.login()
-        relogged = False
-        for attempt in range(self.retries + 1):
+        attempt, expired = 0, False
+        while True:
             headers = {"Authorization": f"JWT {self.token}"}
-            status, body = self.transport.request("GET", self.options["url"], {"date": day.isoformat()}, headers)
-            if status == 401 and not relogged:
+            status, body = self.transport.request("GET", self.options.get("url", ""), {"date": day.isoformat()}, headers)
+            if status == 200 and is_landable(body):
+                return status, body
+            if status == 401 and not expired:
+                expired = True
                 self.login()
-                relogged = True
                 continue
-            if status >= 500 and attempt < self.retries:
-                time.sleep(self.backoff * (2 ** attempt))
-                continue
-            if status != 200 or not _is_landable(body):
-                raise RuntimeError(f"day {day} could not be fetched: status {status}")
-            return status, body
-        raise RuntimeError(f"day {day} could not be fetched after {self.retries} retries")
+            if status == 401 or attempt == self.retries:
+                raise FetchFailed(f"day {day} could not be fetched: status {status}")
+            self._wait(attempt)
+            attempt += 1
+
 
+def parse_json(text: str):
+    """The value of a JSON text, or None if it isn't one (``NaN`` and ``Infinity`` are not JSON)."""
+    def refuse(name: str):
+        raise ValueError(f"{name} is not JSON")
 
-def _is_landable(body: str) -> bool:
     try:
-        value = json.loads(body)
-    except ValueError:
-        return False
+        return json.loads(text, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+
+
+def is_landable(body: str) -> bool:
+    """Whether a body is a JSON array, or an object with a ``message``."""
+    value = parse_json(body)
     return isinstance(value, list) or (isinstance(value, dict) and "message" in value)
 
 

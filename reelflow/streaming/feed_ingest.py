@@ -27,8 +27,7 @@ def merge_into_landing(batch: DataFrame, landing_root: str) -> None:
 
     The days a batch touches are bounded by the calendar (one per requested
     date), so they are gathered to the driver to prune the landing area to
-    those folders. The merged rows are checkpointed before the rewrite so the
-    write never reads the folders it replaces.
+    those folders.
     """
     spark = batch.sparkSession
     candidates = landed_responses(batch)
@@ -39,7 +38,7 @@ def merge_into_landing(batch: DataFrame, landing_root: str) -> None:
     merged = latest_per_key(
         landed.select(*ENVELOPE_COLUMNS).unionByName(candidates.select(*ENVELOPE_COLUMNS)),
         LANDING_KEYS, ["received_at", "response_id"], ["response_id", "status", "body", "received_at"],
-    ).checkpoint(eager=True)
+    )
     write_landing(merged, landing_root)
 
 
