@@ -24,7 +24,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take lines that at least five documents share out of all of them but one."""
     index = line_dedup.LineIndex(docs, work_folder(spark, "line_dedup"))
-    return _with_length(index.dedup(docs)).select(*(f"`{c}`" for c in docs.columns))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))  # away from the counts that dedup adds
+    kept = index.dedup(docs.select("doc_id", "text", others.alias("others")))
+    return _with_length(kept.select(*(F.col("text") if c == "text" else F.col(f"others.`{c}`") for c in docs.columns)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,8 +46,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``(doc_id, n_tokens, tokens, text)``: every document as byte-level BPE ids, and the text that these decode to."""
     ranks = byte_bpe.read_ranks(spark, byte_bpe.default_ranks())
-    encoded = byte_bpe.encode(docs, ranks, work_folder(spark, "byte_bpe"))
-    return byte_bpe.decode(encoded, ranks).select(
+    folder = work_folder(spark, "byte_bpe")
+    byte_bpe.encode(docs, ranks, f"{folder}/words").write.parquet(f"{folder}/tokens")  # so that no task encodes and decodes at once
+    return byte_bpe.decode(spark.read.parquet(f"{folder}/tokens"), ranks).select(
         "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"), "tokens", F.col("decoded").cast("string").alias("text"))
 
 
