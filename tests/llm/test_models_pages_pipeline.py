@@ -132,3 +132,14 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path):
     found = sorted(r.doc_id for r in encoded)
     long = [i for i, text in enumerate(clean) if len(text.split()) >= 50]
     assert set(found) <= set(long) | {101} and len(found) == len(set(found)) and len(set(long) - set(found)) <= 1
+
+
+def test_pipeline_stages_keep_columns_that_are_named_like_counts(spark):
+    line = "an invented line of more than forty characters that all of these share"
+    rows = [(i, f"{line}\nown text {i}", -1, -2, "row") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_lines int, n_dropped int, others string")
+    found = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [(i, t if i == 5 else f"own text {i}", *rest) for i, t, *rest in rows]
+    empty = corpus_pipeline.drop_shared_lines(spark, docs.limit(0), "")
+    assert empty.count() == 0 and corpus_pipeline.encode_texts(spark, empty, "").count() == 0
