@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.blocks import Block, Words, byte_class, byte_values, find_words, mix, prefix_sums, span_hashes, text_blocks
@@ -31,7 +31,7 @@ IN_WORD = ~(PIECE_END | byte_class((0x20, 0x20), (0x09, 0x09)))
 #: Hashed counts go to a fixed number of buckets; one bit for each is broadcast, 16 MB in all.
 SLICES, WIDTH = 2048, 1 << 16
 #: Phrases that are broadcast together.
-TRIE_PHRASES = 250_000
+TRIE_PHRASES = 100_000
 #: Places in a trie that are tried together.
 WINDOW = 4096
 BLOCK_BYTES = 2_000_000
@@ -265,13 +265,16 @@ def _tries(candidates: DataFrame, parts: int) -> DataFrame:
     return candidates.select(part.alias("part"), "lang", F.col("phrase").alias("text")).groupBy("part").applyInArrow(build, TRIE)
 
 
-def _count(texts: DataFrame, row: pa.Table) -> DataFrame:
-    """``(lang, phrase, n)`` of the phrases of one trie, which is broadcast."""
+def _share(spark: SparkSession, row: pa.Table) -> Broadcast:
+    """Broadcast one trie and its phrases."""
     trie = Trie(*(np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in (
         ("letters", np.uint64), ("numbers", np.int32), ("base", np.int32), ("check", np.int32), ("phrase", np.int32))))
     phrases = pa.table([row["langs"].combine_chunks().flatten(), row["phrases"].combine_chunks().flatten()], ["lang", "phrase"])
-    shared = texts.sparkSession.sparkContext.broadcast((trie, phrases))
+    return spark.sparkContext.broadcast((trie, phrases))
 
+
+def _count(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """``(lang, phrase, n)`` of the phrases of one trie."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, phrases = shared.value
         seen = np.zeros(len(phrases), np.int64)
@@ -313,7 +316,9 @@ def count_frequent(docs: DataFrame, folder: str, least: int = 30, lang_col: str
     for part in range(parts):
         trie = tries.where(F.col("part") == part).toArrow()
         if len(trie):
-            counts = counts.unionByName(written(_count(texts, trie).where(F.col("n") >= least), f"phrases/{part}"))
+            shared = _share(spark, trie)
+            counts = counts.unionByName(written(_count(texts, shared).where(F.col("n") >= least), f"phrases/{part}"))
+            shared.destroy()
     return counts
 
 
