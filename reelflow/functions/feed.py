@@ -17,7 +17,6 @@ from reelflow.functions.dates import ISO_DATE_PATTERN, iso_date
 _ARRAY_START = r"^\s*\["
 _OBJECT_START = r"^\s*\{"
 _DIGITS = r"^[0-9]+\z"
-_END = "end-of-body"
 #: Plain JSON only: no single quotes and no NaN or Infinity.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -28,9 +27,10 @@ def _col(c) -> Column:
 
 def parsed_body(body="body") -> Column:
     """The body as normalised JSON text, or NULL when it is not valid JSON."""
-    parts = F.from_json(F.concat(F.lit("["), _col(body), F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    end = F.md5(_col(body).cast("binary"))  # no body holds its own digest
+    parts = F.from_json(F.concat(F.lit("["), _col(body), F.lit(',"'), end, F.lit('"]')), "array<string>", _STRICT)
     # inside the transform the parts are parsed already, however often they are named
-    whole = F.transform(F.array(parts), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1)) == _END), F.get(p, F.lit(0))))
+    whole = F.transform(F.array(parts), lambda p: F.when((F.size(p) == 2) & (F.get(p, F.lit(1)) == end), F.get(p, F.lit(0))))
     return F.get(whole, F.lit(0))
 
 

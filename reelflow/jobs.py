@@ -19,6 +19,7 @@ from reelflow.plans import (
     models,
     rental_reports,
     revenue,
+    star_schema,
     stock,
     table_jobs,
     trends,
@@ -90,6 +91,8 @@ JOBS = {
     "feed_range_backfill": feed_landing.feed_range_backfill_job,
     "feed_keyed_landing": feed_landing.feed_keyed_landing_job,
     "feed_items_extract": feed_landing.feed_items_extract_job,
+    "rental_star_schema": star_schema.rental_star_schema_job,
+    "loan_length_fit": loans.loan_length_fit_job,
     "feed_api_replay": feed_api.feed_api_replay_job,
     "feed_incremental_ingest": feed_ingest.feed_incremental_ingest_job,
     # tables

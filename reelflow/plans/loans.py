@@ -280,3 +280,46 @@ def store_film_shortages(inventory: DataFrame, rental: DataFrame, until: str = "
 def store_film_shortages_job(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, "inventory", "rental")
     return store_film_shortages(t["inventory"], t["rental"])
+
+
+# --------------------------------------------------------------------------
+
+def loan_length_fit(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per film, returned rentals kept shorter than, as long as and longer than its ``rental_duration``, and the mean days.
+
+    Rentals are counted per copy and number of days first, so a popular film is a
+    few rows when it meets its duration. Rentals not returned, returned before they
+    began, or of films without a duration are not judged.
+    """
+    days = F.date_diff(F.to_date("return_date"), F.to_date("rental_date"))
+    kept = (
+        rental.where("return_date >= rental_date")
+        .groupBy("inventory_id", days.alias("days")).agg(F.count(F.lit(1)).alias("n"))
+        .join(inventory.select("inventory_id", "film_id"), "inventory_id")
+        .groupBy("film_id", "days").agg(F.sum("n").alias("n"))
+    )
+    judged = film.select("film_id", "rental_duration").join(kept, "film_id", "left")
+    count = lambda test: F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).cast("bigint")
+    set_to = F.col("rental_duration")
+    return judged.groupBy("film_id", "rental_duration").agg(
+        count(F.col("days") < set_to).alias("shorter"), count(F.col("days") == set_to).alias("as_set"),
+        count(F.col("days") > set_to).alias("longer"),
+        F.when(set_to.isNotNull(), F.sum(F.col("days") * F.col("n")) / F.sum("n")).cast("double").alias("mean_days"))
+
+
+LOAN_LENGTH_FIT_SQL = """
+SELECT f.film_id, f.rental_duration,
+       count(*) FILTER (WHERE j.days < f.rental_duration) AS shorter,
+       count(*) FILTER (WHERE j.days = f.rental_duration) AS as_set,
+       count(*) FILTER (WHERE j.days > f.rental_duration) AS longer,
+       avg(j.days) FILTER (WHERE f.rental_duration IS NOT NULL) AS mean_days
+FROM film f
+LEFT JOIN (SELECT i.film_id, date_diff('day', CAST(r.rental_date AS DATE), CAST(r.return_date AS DATE)) AS days
+           FROM rental r JOIN inventory i USING (inventory_id) WHERE r.return_date >= r.rental_date) j USING (film_id)
+GROUP BY f.film_id, f.rental_duration
+"""
+
+
+def loan_length_fit_job(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, "rental", "inventory", "film")
+    return loan_length_fit(t["rental"], t["inventory"], t["film"])

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from reelflow.functions.feed import body_kind
 from reelflow.plans import feed_landing, stock
 from reelflow.functions.feed import body_kind
 from reelflow.sources.landing import merge_landing, read_keyed_landing, read_landing
@@ -174,3 +175,9 @@ def test_landing_jobs_leave_each_others_results_readable(spark, sf001):
     day, month = feed_landing.feed_day_land_job(spark, sf001), feed_landing.feed_range_backfill_job(spark, sf001)
     again = feed_landing.feed_day_land_job(spark, sf001)
     assert day.count() == again.count() > 0 and month.count() > 0
+
+
+def test_text_after_the_json_value_is_not_a_body(spark):
+    bodies = ["[]", '[],"end-of-body"] x', "[] x", '[{"product_id": 1}]  ', '{"message": "none"}', '{"message": "none"},1', None]
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r[0] for r in rows.orderBy("i").select(body_kind()).collect()] == ["array", None, None, "array", "message", None, None]
