@@ -9,7 +9,9 @@ near fingerprints share a pair of codeword indices, 24 bits of key, whatever
 bits differ. Fingerprints that share a key are compared.
 
 Only distinct fingerprints are compared, so copies cost nothing, and a key
-yields the links that hold its fingerprints together, never all pairs.
+yields the links that hold its fingerprints together, never all pairs. Keys are
+dealt to groups of bounded size: where one holds too many fingerprints, they are
+split into parts, and each two parts are compared in a group of their own.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 GENERATOR = 0xC75  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 #: Fingerprints of one key up to which all are compared with all at once.
 SMALL = 32
+#: Keys, 12 bytes each with its fingerprint, that one group compares at most, chance aside.
+GROUP_KEYS = 4_000_000
+#: Keys of a fingerprint on average: 5.3 codewords are nearest to a segment, and there are three pairs of segments.
+KEYS_EACH = 85
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -155,28 +161,61 @@ def _forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return pairs[kept]
 
 
-def links(prints: DataFrame, bits: int = 4) -> DataFrame:
+def _slices(keys: np.ndarray, slices: int) -> np.ndarray:
+    return ((keys * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(slices)).astype(np.int64)
+
+
+def _dealt(keys: np.ndarray, prints: np.ndarray, parts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Numbers of the groups that compare the keys, and the positions of the keys that go there.
+
+    ``parts`` says into how many parts each slice of the keys is split by
+    fingerprint. A slice of one part is a group; of more, each two parts are.
+    """
+    of = _slices(keys, len(parts))
+    yield of[parts[of] == 1], np.flatnonzero(parts[of] == 1)
+    split = np.flatnonzero(parts[of] > 1)
+    of, n = of[split], parts[of[split]]
+    part = (prints[split] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % n
+    for other in range(n.max(initial=0)):
+        at = np.flatnonzero((part != other) & (other < n))
+        pair = np.minimum(part[at], other) * n[at] + np.maximum(part[at], other)
+        yield of[at] + len(parts) * pair, split[at]
+
+
+def links(prints: DataFrame, bits: int = 4, group_keys: int = GROUP_KEYS) -> DataFrame:
     """``(a, b)``: fingerprints at most ``bits`` apart, enough of them to connect all that such links connect.
 
-    ``prints`` has distinct values in its column ``fingerprint``.
+    ``prints`` has distinct values in its column ``fingerprint``; it is read three times. The driver
+    learns only which slices of the keys are over ``group_keys``, the most that a group compares.
     """
     if not 0 <= bits <= MAX_BITS:
         raise ValueError(f"links are complete for distances up to {MAX_BITS} bits")
-    slices = 4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(4 * int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), prints.count() * KEYS_EACH // group_keys * 2)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(slices, np.int64)
+        for batch in batches:
+            keys, _ = fuzzy_keys(batch.column("fingerprint").to_numpy().view(np.uint64))
+            total += np.bincount(_slices(keys, slices), minlength=slices)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["slice", "n"])
+
+    parts = np.ones(slices, np.int64)
+    sizes = prints.select("fingerprint").mapInArrow(measure, "slice long, n long").groupBy("slice").agg(F.sum("n").alias("n"))
+    for row in sizes.where(F.col("n") > group_keys).toLocalIterator():
+        parts[row.slice] = -(-2 * row.n // group_keys)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column("fingerprint").to_numpy().view(np.uint64)
             keys, owners = fuzzy_keys(own)
-            of = (keys * np.uint32(2654435761) >> np.uint32(8)) % np.uint32(slices)
-            order = np.argsort(of.astype(np.uint16) if slices < 65536 else of, kind="stable")
-            found, upto = np.unique(of[order], return_index=True)
-            upto = np.append(upto, len(order)).tolist()
-            keys, owners = keys[order], own[owners[order]]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(found.astype(np.int32)), pa.array([keys[a:b].tobytes() for a, b in zip(upto[:-1], upto[1:], strict=True)], pa.binary()),
-                pa.array([owners[a:b].tobytes() for a, b in zip(upto[:-1], upto[1:], strict=True)], pa.binary())],
-                ["slice", "keys", "prints"])
+            own = own[owners]
+            for groups, at in _dealt(keys, own, parts):
+                order = np.argsort(groups, kind="stable")
+                found, upto = np.unique(groups[order], return_index=True)
+                upto, at = np.append(upto, len(order)).tolist(), at[order]
+                cut = lambda x: pa.array([x[a:b].tobytes() for a, b in zip(upto[:-1], upto[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(found), cut(keys[at]), cut(own[at])], ["slice", "keys", "prints"])
 
     def compare(table: pa.Table) -> pa.Table:
         keys, own = (np.concatenate([np.frombuffer(x.as_py(), kind) for x in table.column(name)])
@@ -199,7 +238,7 @@ def links(prints: DataFrame, bits: int = 4) -> DataFrame:
         pairs = _forest(np.concatenate(one), np.concatenate(two)).view(np.int64)
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    packed = prints.select("fingerprint").mapInArrow(spread, "slice int, keys binary, prints binary")
+    packed = prints.select("fingerprint").mapInArrow(spread, "slice long, keys binary, prints binary")
     return packed.groupBy("slice").applyInArrow(compare, "a long, b long").distinct()
 
 
@@ -211,9 +250,11 @@ def near_duplicates(docs: DataFrame, folder: str, shingle: int = 4, bits: int =
     ``bits`` apart lead to, the row's own included; null only if all of them are
     null. The fingerprints are written to ``folder``, which must not exist.
     """
-    fingerprints(docs, shingle, id_col, text_col).write.parquet(folder)
-    marked = docs.sparkSession.read.schema("id long, fingerprint long").parquet(folder)
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    spark = docs.sparkSession
+    fingerprints(docs, shingle, id_col, text_col).write.parquet(f"{folder}/rows")
+    marked = spark.read.schema("id long, fingerprint long").parquet(f"{folder}/rows")
+    marked.groupBy("fingerprint").agg(F.min("id").alias("first")).write.parquet(f"{folder}/distinct")
+    distinct = spark.read.schema("fingerprint long, first long").parquet(f"{folder}/distinct")
     groups = link_components(links(distinct, bits).checkpoint(), "a", "b")
     known = distinct.join(groups, distinct.fingerprint == groups.node, "left").select(
         "fingerprint", "first", F.coalesce("component_id", "fingerprint").alias("group"))

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from reelflow.llm import decontaminate, repeats, shards, simhash
+from reelflow.operators.graph import link_components
 
 
 @pytest.fixture
@@ -98,6 +99,26 @@ def test_a_key_with_many_fingerprints_is_linked_without_all_pairs():
     assert len(links) < 3 * len(prints) and len(np.unique(connected)) >= 60
 
 
+def test_a_key_with_many_fingerprints_is_compared_in_parts(spark):
+    draw = np.random.default_rng(2)
+    prints = np.unique(np.concatenate([  # one crowd that shares keys, and others far from it
+        np.uint64(5 << 40) ^ np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 20, (400, 3), dtype=np.uint64), axis=1),
+        draw.integers(0, 1 << 63, 200, dtype=np.uint64)]))
+    keys, owners = simhash.fuzzy_keys(prints)
+    parts = np.array([1, 3, 1, 5])
+    groups = {}
+    for numbers, at in simhash._dealt(keys, prints[owners], parts):
+        for number, key, own in zip(numbers.tolist(), keys[at].tolist(), prints[owners[at]].tolist(), strict=True):
+            groups.setdefault((number, key), set()).add(own)
+    crowded = max(np.unique(keys).tolist(), key=lambda key: (keys == key).sum())
+    together = {(a, b) for (_, key), own in groups.items() if key == crowded for a in own for b in own}
+    assert len(together) == (keys == crowded).sum() ** 2
+
+    rows = spark.createDataFrame([(int(x),) for x in prints.view(np.int64)], "fingerprint long").repartition(3)
+    whole, split = ({tuple(r) for r in link_components(simhash.links(rows, 2, most), "a", "b").collect()} for most in (10 ** 6, 150))
+    assert whole == split and len(whole) > 300
+
+
 def test_benchmark_phrases_and_nearby_words(spark, folder):
     items = [(1, "One two three four five six seven eight nine ten eleven"), (2, "short item"), (3, None), (4, "!!")]
     phrase = "two three four five six seven eight nine ten eleven"
