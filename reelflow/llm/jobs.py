@@ -23,6 +23,7 @@ from reelflow.llm import (
     repeats,
     secret_scan,
     simhash,
+    suffix_trees,
 )
 from reelflow.session import shared_dir
 from reelflow.tables import read_table
@@ -77,7 +78,7 @@ def simhash_job(spark: SparkSession, root: str) -> DataFrame:
 def repeated_words_job(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document loses because an earlier one has the same 50 in a row, and a digest of the rest."""
     docs = read_table(spark, root, "documents")
-    return repeats.drop_repeated_words(docs, work_folder(spark, "repeated_words")).select(
+    return suffix_trees.drop_repeated_words(docs, work_folder(spark, "repeated_words")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -50,7 +50,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(rows.reshape(-1)[:len(left)], left)
 
 
-def _find_runs(values: np.ndarray, first: np.ndarray, window: int, inside: bool) -> Runs:
+def find_runs(values: np.ndarray, first: np.ndarray, window: int, inside: bool) -> Runs:
     """``inside``: runs that may repeat one of their own windows get the span 0."""
     sums, size, n = prefix_sums(values), window // 2, len(values) - window + 1
     if n <= 0:
@@ -80,7 +80,7 @@ def _find_runs(values: np.ndarray, first: np.ndarray, window: int, inside: bool)
     return Runs(sums, first, begins, ends, anchors[begins], spans, texts)
 
 
-def _by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the position of each key among them, its number, and its smallest and largest value."""
     if not len(keys):
         return keys, np.zeros(0, np.int64), np.zeros(0, np.int64), values, values
@@ -102,19 +102,19 @@ def _nodes(runs: Runs, state: np.ndarray, window: int) -> tuple[np.ndarray, ...]
 
 def _paths(anchors: np.ndarray, spans: np.ndarray) -> np.ndarray:
     """Whether an anchor is in one shard only, in several with the same surroundings, or where paths part."""
-    _, of, counts, low, high = _by_key(anchors, spans)
+    _, of, counts, low, high = by_key(anchors, spans)
     return np.where((low != high) | (low == 0), PARTED, np.where(counts > 1, SHARED, ALONE))[of]
 
 
 def _earlier(nodes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Whether another shard has the node in a document of a smaller id."""
-    _, of, _, low, _ = _by_key(nodes, ids)
+    _, of, _, low, _ = by_key(nodes, ids)
     return low[of] < ids
 
 
 def _elsewhere(nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Whether another shard has the node."""
-    _, of, shards, _, _ = _by_key(nodes, counts)
+    _, of, shards, _, _ = by_key(nodes, counts)
     return shards[of] > 1
 
 
@@ -146,7 +146,7 @@ def drop_repeats(docs: DataFrame, folder: str, window: int, words: bool, earlier
     def runs_of(batch: pa.RecordBatch, i: int) -> tuple[Block, Words | None, Runs]:
         block = shard_block(batch, i)
         values, first, found = _symbols(block, words)
-        return block, found, _find_runs(values, first, window, inside=not earlier)
+        return block, found, find_runs(values, first, window, inside=not earlier)
 
     def nodes_of(batch: pa.RecordBatch, i: int, runs: Runs) -> tuple:
         """The nodes, their distinct hashes with numbers, which of these other shards may have, and each node's place among them."""
@@ -154,7 +154,7 @@ def drop_repeats(docs: DataFrame, folder: str, window: int, words: bool, earlier
         state = replies(batch, "paths", i)[of] if len(anchors) else np.zeros(0, np.uint8)
         hashes, begins, ends, texts, state = _nodes(runs, state, window)
         ids = batch.column("ids")[i].values.fill_null(NO_ID).to_numpy()[texts]
-        distinct, of, counts, low, _ = _by_key(hashes, ids)
+        distinct, of, counts, low, _ = by_key(hashes, ids)
         shared = np.zeros(len(distinct), bool)
         shared[of[state != ALONE]] = True
         return begins, ends, ids, distinct, of, counts, low, shared
@@ -163,7 +163,7 @@ def drop_repeats(docs: DataFrame, folder: str, window: int, words: bool, earlier
         for batch in batches:
             for i, shard in enumerate(batch.column("shard").to_pylist()):
                 runs = runs_of(batch, i)[2]
-                anchors, _, _, low, high = _by_key(runs.anchors, runs.spans)
+                anchors, _, _, low, high = by_key(runs.anchors, runs.spans)
                 yield Question(anchors, np.where(low == high, low, np.uint64(0)), slices).rows(shard)
 
     def ask_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +183,7 @@ def drop_repeats(docs: DataFrame, folder: str, window: int, words: bool, earlier
                 depth = np.zeros(len(runs.sums), np.int64)
                 np.add.at(depth, begins[gone], 1)
                 np.add.at(depth, ends[gone] + window - 1, -1)
-                yield _cut(batch.column("ids")[i].values, block, found, runs.first, np.cumsum(depth)[:-1] > 0)
+                yield cut_texts(batch.column("ids")[i].values, block, found, runs.first, np.cumsum(depth)[:-1] > 0)
 
     anchors = ask(shards.select("shard", "texts").mapInArrow(ask_anchors, ROWS), _paths, "paths")
     known = shards.join(anchors, "shard", "left")
@@ -191,7 +191,7 @@ def drop_repeats(docs: DataFrame, folder: str, window: int, words: bool, earlier
     return known.join(nodes, "shard", "left").mapInArrow(remove, OUT)
 
 
-def _cut(ids: pa.Array, block: Block, words: Words | None, first: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:
+def cut_texts(ids: pa.Array, block: Block, words: Words | None, first: np.ndarray, gone: np.ndarray) -> pa.RecordBatch:
     """What is left of each text without the symbols that are ``gone``."""
     kept, removed, spans = [], [], []
     begins = gone & ~np.append(False, gone[:-1])
@@ -208,11 +208,6 @@ def _cut(ids: pa.Array, block: Block, words: Words | None, first: np.ndarray, go
                                        pa.array(kept, pa.binary())], ["doc_id", "n_symbols", "n_removed", "n_spans", "kept"])
 
 
-def drop_repeated_words(docs: DataFrame, folder: str, window: int = 50, **columns: str) -> DataFrame:
-    """Texts without passages of ``window`` words or more that a document of a smaller id has."""
-    return drop_repeats(docs, folder, window, words=True, earlier=True, **columns).withColumnRenamed("n_symbols", "n_words")
-
-
 def drop_repeated_bytes(docs: DataFrame, folder: str, window: int = 400, **columns: str) -> DataFrame:
     """Texts without strings of ``window`` bytes or more that occur anywhere else."""
     return drop_repeats(docs, folder, window, words=False, earlier=False, **columns).withColumnRenamed("n_symbols", "n_bytes")

@@ -93,8 +93,12 @@ def ask(questions: DataFrame, answer: Callable[[np.ndarray, np.ndarray], np.ndar
         return pa.table([table.column("shard"), table.column("slice"), pa.array(
             [out[a:b].tobytes() for a, b in zip(upto[:-1], upto[1:], strict=True)], pa.binary())], ["shard", "slice", "reply"])
 
-    replies = questions.groupBy("slice").applyInArrow(run, "shard long, slice int, reply binary")
-    return replies.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("slice", "reply"))).alias(name))
+    return by_shard(questions.groupBy("slice").applyInArrow(run, "shard long, slice int, reply binary"), name)
+
+
+def by_shard(answers: DataFrame, name: str) -> DataFrame:
+    """``(shard, <name>)``: the answers of all slices to each shard, in the order of the slices."""
+    return answers.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("slice", "reply"))).alias(name))
 
 
 def replies(batch: pa.RecordBatch, name: str, i: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from reelflow.llm import decontaminate, repeats, shards, simhash
+from reelflow.llm import decontaminate, repeats, shards, simhash, suffix_trees
 from reelflow.operators.graph import link_components
 
 
@@ -29,14 +29,22 @@ def made_up_texts(n=250):
     return rows
 
 
-@pytest.mark.parametrize(("words", "earlier", "window"), [(True, True, 12), (False, False, 40)])
-def test_repeated_passages(spark, folder, monkeypatch, words, earlier, window):
+def trees(docs, folder, window, words, earlier):
+    return suffix_trees.drop_repeated_words(docs, folder, window).withColumnRenamed("n_words", "n_symbols")
+
+
+@pytest.mark.parametrize(("words", "earlier", "window", "drop", "crowded"), [
+    (True, True, 12, repeats.drop_repeats, None), (False, False, 40, repeats.drop_repeats, None),
+    (True, True, 12, trees, 10_000), (True, True, 12, trees, 5), (True, True, 7, trees, 0)])
+def test_repeated_passages(spark, folder, monkeypatch, words, earlier, window, drop, crowded):
     monkeypatch.setattr(shards, "SHARD_BYTES", 3000)
-    rows = made_up_texts()
+    monkeypatch.setattr(suffix_trees, "CROWDED", crowded)
+    monkeypatch.setattr(suffix_trees, "TREE_WORDS", 500)
+    rows = [*made_up_texts(), (500, "a b ab " * 4000), (501, "b ab a " * 3000)]  # these two are longer than a shard
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, shard int").repartition(4)
     number = lambda i: -1 if i is None else i
     found = sorted((number(r.doc_id), r.n_symbols, r.n_removed, r.n_spans, bytes(r.kept))
-                   for r in repeats.drop_repeats(docs, folder(), window, words, earlier).collect())
+                   for r in drop(docs, folder(), window, words, earlier).collect())
     texts = [tuple(re.findall(r"[^\x20\x09-\x0D]+", t or "")) if words else (t or "").encode() for _, t in rows]
     seen = {}
     for (i, _), text in zip(rows, texts, strict=True):
@@ -53,7 +61,18 @@ def test_repeated_passages(spark, folder, monkeypatch, words, earlier, window):
         expected.append((number(i), len(text), int(gone.sum()), int((gone[1:] < gone[:-1]).sum()),
                          " ".join(kept).encode() if words else bytes(kept)))
     assert found == sorted(expected) and sum(row[2] for row in found)
-    assert repeats.drop_repeats(docs.limit(0), folder(), window, words, earlier).count() == 0
+    assert drop(docs.limit(0), folder(), window, words, earlier).count() == 0
+
+
+def test_suffix_tree():
+    draw = np.random.default_rng(2)
+    sizes = draw.integers(1, 60, 40)
+    words, stops = draw.integers(1, 3, sizes.sum()).astype(np.uint64), np.repeat(np.cumsum(sizes), sizes)
+    tree = suffix_trees.suffix_tree(words, stops, np.arange(len(words)), 60)
+    suffixes = [words[a:stops[a]].tolist() for a in tree.leaves]
+    assert suffixes == sorted(suffixes)
+    for a, b, common in zip(suffixes, suffixes[1:], tree.common, strict=False):
+        assert a[:common] == b[:common] and a[common:common + 1] != b[common:common + 1] or a == b and common == len(a)
 
 
 def test_near_fingerprints_always_share_a_key():
