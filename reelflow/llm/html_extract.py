@@ -6,6 +6,10 @@ their size is what it costs to label the block the other way. Neighbouring
 blocks, and blocks with a common parent, cost something if their labels differ.
 The cheapest labelling of the whole page is a minimum cut between content and
 boilerplate, found by maximum flow.
+
+``train`` learns the classifier from pages that mark their article: each is also
+read as if it had no class names, no semantic tags or neither, with the labels of
+the page as it is. So the weights also suit pages that mark nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +19,9 @@ from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +53,18 @@ OTHERS = re.compile(
     r"(?<!\S)(?:ads?|adverts?|advertisements?|banners?|complementary|contentinfo|dialog|footer|menus?|modal|nav|navbar|navigation|"
     r"newsletter|popup|sidebars?|widgets?)(?!\S)", re.IGNORECASE)
 
-#: Log-odds of the classifier.
+MARKS = ("article", "boilerplate", "header")
+#: What a block looks like; weighed apart on pages with an article element and on those without.
+LOOKS = ("bias", "links", "words", "heading", "share", "first", "last", "copyright", "paragraph")
+#: Log-odds of the classifier before it learns; those not named are 0.
 WEIGHTS = {"bias": -0.5, "article": 5.0, "boilerplate": -12.0, "header": -4.0, "links": -3.0, "words": 0.1, "heading": 0.5}
+PRIOR = np.array([WEIGHTS.get(name, 0.0) for name in (*MARKS, *LOOKS, *LOOKS)])
 MOST_WORDS = 30
+#: Pages that the classifier is learned from, at most.
+SAMPLE = 300
+#: How strongly learned weights are drawn to those before learning.
+PULL = 0.1
+SEMANTIC = set("article main section header footer nav aside".split())
 #: What different labels of two blocks cost: next to each other, and with the same parent.
 NEXT, SIBLING = 0.3, 0.7
 
@@ -58,19 +73,24 @@ NEXT, SIBLING = 0.3, 0.7
 class Block:
     text: str
     parent: int
-    score: float
+    marks: frozenset[str]
+    links: float
+    paragraph: bool
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page."""
+    """Collects the text blocks of a page, if asked without regard to its names or semantic tags."""
 
-    def __init__(self) -> None:
+    def __init__(self, names: bool = True, semantic: bool = True) -> None:
         super().__init__(convert_charrefs=True)
+        self.names, self.semantic = names, semantic
         self.blocks: list[Block] = []
         self.stack: list[tuple[str, int, frozenset[str]]] = [("", 0, frozenset())]  # tag, number, marks with those of its parents
         self.count, self.text, self.links = 0, [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        tag = "div" if tag in SEMANTIC and not self.semantic else tag
+        attrs = attrs if self.names else [x for x in attrs if x[0] not in ("class", "id", "role", "itemprop")]
         if tag == "body" or self.stack[-1][0] == "head" and tag not in HEAD:
             self.leave({"head"}, set())
         if tag == "br":
@@ -116,6 +136,7 @@ class _Blocks(HTMLParser):
         return found
 
     def handle_endtag(self, tag: str) -> None:
+        tag = "div" if tag in SEMANTIC and not self.semantic else tag
         if tag not in INLINE:
             self.end_block()
         self.leave({tag}, set() if tag not in INLINE else {"p", "li", "td", "div", "article", "section"})
@@ -140,11 +161,8 @@ class _Blocks(HTMLParser):
         whole = "".join(self.text)
         text = " ".join(whole.split())
         if text:
-            blocks = [x for x in self.stack if x[0] not in INLINE]
-            marks = self.stack[-1][2]
-            score = WEIGHTS["bias"] + sum(WEIGHTS[mark] for mark in marks if mark in WEIGHTS)
-            score += WEIGHTS["links"] * self.links / len(whole) + WEIGHTS["words"] * min(text.count(" ") + 1, MOST_WORDS)
-            self.blocks.append(Block(text, blocks[-2][1] if len(blocks) > 1 else 0, score))
+            own, *outer = islice((x for x in reversed(self.stack) if x[0] not in INLINE), 2)
+            self.blocks.append(Block(text, outer[0][1] if outer else 0, self.stack[-1][2], self.links / len(whole), own[0] == "p"))
         self.text, self.links = [], 0
 
 
@@ -189,32 +207,92 @@ def minimum_cut(scores: list[float], links: list[tuple[int, int, float]]) -> lis
     return source
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page: its blocks in order, joined by blanks; empty if there is none."""
-    page = _Blocks()
+def _read(html: str | None, **ignore: bool) -> list[Block]:
+    page = _Blocks(**ignore)
     page.feed(html or "")
     page.close()
     page.end_block()
-    links, last = [(i, i + 1, NEXT) for i in range(len(page.blocks) - 1)], {}
-    for i, block in enumerate(page.blocks):
+    return page.blocks
+
+
+def _features(blocks: list[Block]) -> np.ndarray:
+    """A row for each block: its marks, then its looks in one of two places."""
+    out = np.zeros((len(blocks), len(PRIOR)))
+    if not blocks:
+        return out
+    words = np.array([block.text.count(" ") + 1 for block in blocks])
+    looks = np.zeros((len(blocks), len(LOOKS)))
+    looks[:, 0] = 1
+    looks[:, 1] = [block.links for block in blocks]
+    looks[:, 2] = np.minimum(words, MOST_WORDS)
+    looks[:, 3] = ["heading" in block.marks for block in blocks]
+    looks[:, 4] = words / words.max()
+    looks[0, 5] = looks[-1, 6] = 1
+    looks[:, 7] = ["\N{COPYRIGHT SIGN}" in block.text for block in blocks]
+    looks[:, 8] = [block.paragraph for block in blocks]
+    for i, mark in enumerate(MARKS):
+        out[:, i] = [mark in block.marks for block in blocks]
+    at = len(MARKS) + len(LOOKS) * (not out[:, 0].any())
+    out[:, at:at + len(LOOKS)] = looks
+    return out
+
+
+def _label(blocks: list[Block], weights: np.ndarray) -> list[bool]:
+    """Which blocks are content, by the minimum cut."""
+    links, last = [(i, i + 1, NEXT) for i in range(len(blocks) - 1)], {}
+    for i, block in enumerate(blocks):
         if block.parent in last:
             links.append((last[block.parent], i, SIBLING))
         last[block.parent] = i
-    kept = minimum_cut([block.score for block in page.blocks], links)
-    return " ".join(block.text for block, content in zip(page.blocks, kept, strict=True) if content)
+    return minimum_cut((_features(blocks) @ weights).tolist(), links)
+
+
+def main_text(html: str | None, weights: np.ndarray = PRIOR) -> str:
+    """The article of a page: its blocks in order, joined by blanks; empty if there is none."""
+    blocks = _read(html)
+    return " ".join(block.text for block, content in zip(blocks, _label(blocks, weights), strict=True) if content)
+
+
+def sample_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> list[str]:
+    """The html of up to ``SAMPLE`` pages, picked by a hash of their ids; rows without an id or html are left out."""
+    ids = pages.select(F.col(id_col).alias("id")).where("id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(SAMPLE)
+    picked = pages.where(F.col(id_col).isin([row.id for row in ids.collect()]) & F.col(html_col).isNotNull())
+    return [row.html for row in picked.select(F.col(html_col).alias("html")).limit(SAMPLE).collect()]
+
+
+def train(pages: list[str]) -> np.ndarray:
+    """The classifier's weights, learned from those of ``pages`` that have an article element; without any, those before learning."""
+    rows, labels = [np.zeros((0, len(PRIOR)))], [np.zeros(0)]
+    for html in pages:
+        blocks = _read(html)
+        if not any("article" in block.marks for block in blocks):
+            continue
+        content = np.array(_label(blocks, PRIOR), float)
+        for names, semantic in ((True, True), (False, True), (True, False), (False, False)):
+            seen = _read(html, names=names, semantic=semantic)
+            if len(seen) == len(blocks):
+                rows.append(_features(seen))
+                labels.append(content)
+    x, y, weights = np.concatenate(rows), np.concatenate(labels), PRIOR.copy()
+    for _ in range(30):  # Newton's method
+        odds = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (y - odds) - PULL * (weights - PRIOR)
+        weights += np.linalg.solve((x.T * (odds * (1 - odds))) @ x + PULL * np.eye(len(PRIOR)), slope)
+    return weights
 
 
-def extract(pages: DataFrame, html_col: str = "html") -> DataFrame:
+def extract(pages: DataFrame, html_col: str = "html", weights: np.ndarray = PRIOR) -> DataFrame:
     """``pages`` with the column ``text``, the main text of each page; an older column of this name is replaced.
 
-    Null and empty pages, and pages without an article, have an empty text.
+    Null and empty pages, and pages without an article, have an empty text. Repeated
+    rows are kept, and very long pages are read whole. ``weights`` are those of ``train``.
     """
     columns = [c for c in pages.columns if c != "text"]
     schema = T.StructType([*(pages.schema[c] for c in columns), T.StructField("text", T.StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([main_text(html.as_py()) for html in batch.column("html")], pa.string())
+            texts = pa.array([main_text(html.as_py(), weights) for html in batch.column("html")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], texts], [*columns, "text"])
 
     rows = pages.select(F.col(html_col).alias("html"), *(F.col(f"`{c}`").alias(f"column {i}") for i, c in enumerate(columns)))

@@ -90,8 +90,10 @@ def repeated_bytes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def html_extract_job(spark: SparkSession, root: str) -> DataFrame:
-    """The main text of every web page."""
-    return html_extract.extract(read_table(spark, root, "pages")).select(
+    """The main text of every web page, by a classifier learned from a sample of them."""
+    pages = read_table(spark, root, "pages")
+    weights = html_extract.train(html_extract.sample_pages(pages))
+    return html_extract.extract(pages, weights=weights).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

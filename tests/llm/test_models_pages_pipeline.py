@@ -51,6 +51,37 @@ def test_main_text_inside_named_wrappers_and_without_end_of_head(page):
     assert html_extract.main_text(page.format(f"<p>{text}</p>")) == text.strip()
 
 
+def invented_page(draw, tag="article", names=True):
+    """A page with an article in ``tag`` between links, an advert, comments and a footer, and the article's text."""
+    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n)) + "."
+    blocks = [text(draw.randrange(5, 80)) for _ in range(draw.randrange(2, 9))]
+    named = lambda name: f" class={name}" if names else ""
+    parts = ["<ul>" + f"<li><a href=/>{text(2)}</a>" * 4 + "</ul>", f"<div{named('ad')}>{text(9)}</div>",
+             f"<{tag}>" + "".join(f"<p>{block}</p>" for block in blocks) + f"</{tag}>", f"<div{named('footer')}>&copy; {text(12)}</div>"]
+    return "".join(parts), " ".join(blocks)
+
+
+def test_classifier_learns_to_do_without_names_and_semantic_tags(spark):
+    draw = random.Random(4)
+    learned = [(i, invented_page(draw)[0]) for i in range(80)]
+    pages = spark.createDataFrame([*learned, *learned[:3], (None, "<p>x"), (90, None), (91, "")], "page_id long, html string")
+    sample = html_extract.sample_pages(pages)
+    assert sorted(sample) == sorted(html for i, html in pages.collect() if i is not None and html is not None)
+    weights = html_extract.train(sample)
+    for tag, names in (("article", True), ("article", False), ("div", True), ("div", False)):
+        others = [invented_page(draw, tag, names) for _ in range(50)]
+        assert sum(html_extract.main_text(html, weights) == text for html, text in others) >= 48
+    assert [html_extract.main_text(html, weights) for html in (None, "", "<nav>x</nav>")] == ["", "", ""]
+    assert (html_extract.train(["", "<p>no article</p>"]) == html_extract.PRIOR).all()
+    assert html_extract.sample_pages(pages.limit(0)) == []
+
+
+def test_very_long_and_deeply_nested_page():
+    text = "some words that go on " * 4
+    page = "<article>" + f"<div><p>{text}</p>" * 5000
+    assert html_extract.main_text(page) == " ".join([text.strip()] * 5000)
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     draw = random.Random(2)
     for _ in range(200):
