@@ -1,18 +1,20 @@
 """Phrases whose words stand together more often than apart, mined level by level.
 
 A phrase can only be frequent if its words and shorter parts are. So the corpus
-first gives its frequent words; then a table of hashed counts, of fixed size,
-tells which phrases of these words may be frequent; and those that pass, with all
-their parts, are the candidates. They are counted exactly: a double-array trie of
-candidates is broadcast, numpy moves the states of all places in a text from word
-to word at once, and the places that end in an accepting state are counted and
-summed over the corpus. A trie holds a bounded number of phrases; more candidates
-make more tries, each with a pass of its own.
+first gives its frequent words; then, for each length in turn, a table of hashed
+counts, of fixed size, tells which phrases made of frequent parts may be frequent.
+Those that pass are the candidates. Every place in a text is reduced to the longest
+candidate that starts there, and equal ones are sent together with their number to
+the part of the candidates that they belong to. There a double-array trie counts
+exactly: numpy moves the states of all phrases from word to word at once, and each
+accepting state adds up what passes through it. A candidate is in one trie only, a
+trie holds a bounded number of them, and the texts are read a fixed number of times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from random import Random
 from typing import NamedTuple
 
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelflow.llm.blocks import Block, Words, byte_class, byte_values, find_words, mix, prefix_sums, span_hashes, text_blocks
@@ -30,13 +32,11 @@ PIECE_END = byte_class(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 IN_WORD = ~(PIECE_END | byte_class((0x20, 0x20), (0x09, 0x09)))
 #: Hashed counts go to a fixed number of buckets; one bit for each is broadcast, 16 MB in all.
 SLICES, WIDTH = 2048, 1 << 16
-#: Phrases that are broadcast together.
+#: Phrases that one trie holds, about.
 TRIE_PHRASES = 100_000
 #: Places in a trie that are tried together.
 WINDOW = 4096
 BLOCK_BYTES = 2_000_000
-#: Phrases that a task remembers, so as to propose each only once.
-REMEMBERED = 2_000_000
 COUNTS = "lang string, phrase string, n long"
 
 
@@ -103,14 +103,6 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _phrases(places: Places, frequent: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places where ``size`` frequent words follow one another within a piece, and the hashes of these phrases."""
-    at = np.flatnonzero(places.left >= size)
-    rare = np.append(0, np.cumsum(~frequent))
-    at = at[rare[at + size] == rare[at]]
-    return at, span_hashes(prefix_sums(places.hashes), at, at + size)
-
-
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(SLICES * WIDTH)).astype(np.int64)
 
@@ -149,29 +141,47 @@ def _frequent_buckets(texts: DataFrame, hashes_of: Callable[[Places], np.ndarray
     return texts.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
 
-def _candidates(texts: DataFrame, words: Broadcast, phrases: Broadcast) -> DataFrame:
-    """The distinct ``(lang, phrase)`` whose own bucket and those of all their parts are frequent."""
+def _longest(places: Places, frequent: list[Broadcast]) -> tuple[np.ndarray, np.ndarray]:
+    """How many words the longest candidate has that starts at each place, and the hashes of phrases one word longer than ``frequent`` knows.
+
+    ``frequent`` has the buckets of phrases of one word, two words and so on. All parts of the phrases hashed may be frequent.
+    """
+    sums, lengths = prefix_sums(places.hashes), np.zeros(len(places.left), np.int8)
+    at, hashes = np.arange(len(lengths)), places.hashes
+    for size, bits in enumerate(frequent, 1):
+        lengths[at[_has_bit(bits.value, hashes)]] = size
+        at = np.flatnonzero((lengths[:-1] == size) & (lengths[1:] == size) & (places.left[:-1] > size))
+        hashes = span_hashes(sums, at, at + size + 1)
+    return lengths, hashes
+
+
+def _candidates(texts: DataFrame, frequent: list[Broadcast], parts: int) -> DataFrame:
+    """``(part, lang, phrases, counts)``: the longest candidates at the places of some texts, a line for each, and how often they stand there.
+
+    Candidates that begin with the same two words are in the same part.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.uint64)
         for block, langs, places in _blocks(batches):
-            sound = frequent = _has_bit(words.value, places.hashes)
-            for size in range(2, LONGEST + 1):
-                at, hashes = _phrases(places, frequent, size)
-                passed = sound[at] & sound[at + 1] & _has_bit(phrases.value, hashes)
-                at, hashes = at[passed], hashes[passed]
-                sound = np.zeros(len(frequent), bool)
-                sound[at] = True
-                hashes, once = np.unique(hashes, return_index=True)
-                new = ~np.isin(hashes, seen, assume_unique=True)
-                at, seen = at[once[new]], np.append(seen[-REMEMBERED:], hashes[new])
-                parts = at[:, None] + np.arange(size)
-                used = np.unique(parts)
-                strings = _strings(block, places.words.starts[used], places.words.ends[used])
-                joined = pc.binary_join_element_wise(*(strings.take(pa.array(np.searchsorted(used, part))) for part in parts.T), " ")
-                text = np.searchsorted(places.words.first, at, "right") - 1
-                yield pa.RecordBatch.from_arrays([pa.array(langs[text], pa.string()), joined], ["lang", "phrase"])
-
-    return texts.mapInArrow(run, "lang string, phrase string").distinct()
+            lengths, sums = _longest(places, frequent)[0], prefix_sums(places.hashes)
+            at = np.flatnonzero(lengths > 1)
+            _, once, counts = np.unique(span_hashes(sums, at, at + lengths[at]), return_index=True, return_counts=True)
+            at = at[once]
+            names, lang = np.unique(langs.astype(str), return_inverse=True)
+            key = (span_hashes(sums, at, at + 2) % np.uint64(parts)).astype(np.int64) * len(names) + lang[
+                np.searchsorted(places.words.first, at, "right") - 1]
+            order = np.argsort(key, kind="stable")
+            at, counts = at[order], counts[order].astype(np.int32)
+            keys, upto = np.unique(key[order], return_index=True)
+            upto, first = np.append(upto, len(at)), np.append(0, np.cumsum(lengths[at], dtype=np.int64))
+            used, word = np.unique(np.repeat(at - first[:-1], lengths[at]) + np.arange(first[-1]), return_inverse=True)
+            words = _strings(block, places.words.starts[used], places.words.ends[used]).take(pa.array(word))
+            lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), words), " ")
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys // len(names), pa.int32()), pa.array(names[keys % len(names)], pa.string()),
+                pc.binary_join(pa.ListArray.from_arrays(pa.array(upto, pa.int32()), lines), "\n"),
+                pa.array([counts[a:b].tobytes() for a, b in pairwise(upto.tolist())], pa.binary())], ["part", "lang", "phrases", "counts"])
+
+    return texts.mapInArrow(run, "part int, lang string, phrases string, counts binary")
 
 
 class Trie(NamedTuple):
@@ -189,19 +199,21 @@ class Trie(NamedTuple):
     check: np.ndarray
     phrase: np.ndarray
 
-    def count(self, places: Places, phrases: int) -> np.ndarray:
-        """How often each of the ``phrases`` occurs."""
+    def count(self, places: Places, phrases: int, starts: np.ndarray | None = None, times: np.ndarray | None = None) -> np.ndarray:
+        """How often each of the ``phrases`` occurs; given ``starts``, only there, and as many ``times`` as each of these counts."""
         letter = np.minimum(np.searchsorted(self.letters, places.hashes), len(self.letters) - 1)
         letter = np.where(self.letters[letter] == places.hashes, self.numbers[letter], 0)
-        at, state, seen = np.arange(len(letter)), np.zeros(len(letter), np.int64), np.zeros(phrases, np.int64)
+        at = np.arange(len(letter)) if starts is None else starts
+        times = np.ones(len(at), np.int64) if times is None else times
+        state, seen = np.zeros(len(at), np.int64), np.zeros(phrases, np.int64)
         for depth in range(LONGEST):
             inside = places.left[at] > depth
-            at, state = at[inside], state[inside]
+            at, state, times = at[inside], state[inside], times[inside]
             step = self.base[state] + letter[at + depth]
             known = (letter[at + depth] > 0) & (self.check[step] == state)
-            at, state = at[known], step[known]
+            at, state, times = at[known], step[known], times[known]
             found = self.phrase[state]
-            seen += np.bincount(found[found >= 0], minlength=phrases)
+            np.add.at(seen, found[found >= 0], times[found >= 0])
         return seen
 
 
@@ -244,46 +256,31 @@ def build_trie(hashes: np.ndarray, first: np.ndarray) -> Trie:
     return Trie(letters, numbers, *(x[:frontier + room] for x in (base, check, phrase)))
 
 
-TRIE = "part int, langs array<string>, phrases array<string>, letters binary, numbers binary, base binary, check binary, phrase binary"
-
-
-def _tries(candidates: DataFrame, parts: int) -> DataFrame:
-    """The candidates dealt to ``parts`` tries, each built by one task."""
-    def build(phrases: pa.Table) -> pa.Table:
-        hashes, sizes = [], []
-        for batch in phrases.select(["lang", "text"]).to_batches():
-            for _, _, places in _blocks([batch]):
-                hashes.append(places.hashes)
-                sizes.append(np.diff(places.words.first))
-        trie = build_trie(np.concatenate(hashes), np.append(0, np.cumsum(np.concatenate(sizes))))
-        return pa.table([phrases["part"][:1], *([phrases[name].to_pylist()] for name in ("lang", "text")),
-                         *([part.tobytes()] for part in trie)], schema=pa.schema([
-                             ("part", pa.int32()), ("langs", pa.list_(pa.string())), ("phrases", pa.list_(pa.string())),
-                             ("letters", pa.binary()), ("numbers", pa.binary()), ("base", pa.binary()), ("check", pa.binary()), ("phrase", pa.binary())]))
-
-    part = F.pmod(F.xxhash64("lang", "phrase"), F.lit(parts)).cast("int")
-    return candidates.select(part.alias("part"), "lang", F.col("phrase").alias("text")).groupBy("part").applyInArrow(build, TRIE)
-
-
-def _share(spark: SparkSession, row: pa.Table) -> Broadcast:
-    """Broadcast one trie and its phrases."""
-    trie = Trie(*(np.frombuffer(row[name][0].as_buffer(), kind) for name, kind in (
-        ("letters", np.uint64), ("numbers", np.int32), ("base", np.int32), ("check", np.int32), ("phrase", np.int32))))
-    phrases = pa.table([row["langs"].combine_chunks().flatten(), row["phrases"].combine_chunks().flatten()], ["lang", "phrase"])
-    return spark.sparkContext.broadcast((trie, phrases))
-
-
-def _count(texts: DataFrame, shared: Broadcast) -> DataFrame:
-    """``(lang, phrase, n)`` of the phrases of one trie."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, phrases = shared.value
-        seen = np.zeros(len(phrases), np.int64)
-        for _, _, places in _blocks(batches):
-            seen += trie.count(places, len(seen))
-        some = np.flatnonzero(seen)
-        yield from phrases.take(pa.array(some)).append_column("n", pa.array(seen[some])).combine_chunks().to_batches()
+def _count(candidates: DataFrame) -> DataFrame:
+    """``(lang, phrase, n)`` of all candidates of two words or more, each part counted with a trie of its own."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longest = pa.table([pa.array([], pa.string()), pa.array([], pa.string()), pa.array([], pa.int64())], ["lang", "text", "n"])
+        for batch in batches:
+            lines = pc.split_pattern(batch.column("phrases"), "\n")
+            counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.int32).astype(np.int64)
+            more = pa.table([batch.column("lang").take(pc.list_parent_indices(lines)), lines.flatten(), pa.array(counts)], longest.column_names)
+            longest = pa.concat_tables([longest, more]).group_by(["lang", "text"], use_threads=False).aggregate(
+                [("n", "sum")]).rename_columns(longest.column_names)
+        for block, langs, places in _blocks(longest.combine_chunks().to_batches(), size=1 << 40):
+            starts, sizes, sums = places.words.first[:-1], np.diff(places.words.first), prefix_sums(places.hashes)
+            own = []
+            for size in range(2, LONGEST + 1):
+                row = np.flatnonzero(sizes >= size)
+                row = row[np.sort(np.unique(span_hashes(sums, starts[row], starts[row] + size), return_index=True)[1])]
+                own.append((row, np.full(len(row), size)))
+            row, size = map(np.concatenate, zip(*own, strict=True))
+            first = np.append(0, np.cumsum(size))
+            trie = build_trie(places.hashes[np.repeat(starts[row] - first[:-1], size) + np.arange(first[-1])], first)
+            seen = trie.count(places, len(row), starts, longest["n"].to_numpy())
+            phrases = [_strings(block, places.words.starts[starts[r]], places.words.ends[starts[r] + s - 1]) for r, s in own]
+            yield pa.RecordBatch.from_arrays([pa.array(langs[row], pa.string()), pa.concat_arrays(phrases), pa.array(seen)], ["lang", "phrase", "n"])
 
-    return texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return candidates.groupBy("part").applyInArrow(count, COUNTS)
 
 
 def count_frequent(docs: DataFrame, folder: str, least: int = 30, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
@@ -303,23 +300,16 @@ def count_frequent(docs: DataFrame, folder: str, least: int = 30, lang_col: str
 
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     words = written(count_words(texts).where(F.col("phrase").isNull() | (F.col("n") >= least)), "words")
-    known = _frequent_buckets(words.where("phrase is not null").select("lang", F.col("phrase").alias("text")), lambda p: p.hashes, 1)
-    phrases = _frequent_buckets(texts, lambda p: np.concatenate(
-        [_phrases(p, _has_bit(known.value, p.hashes), size)[1] for size in range(2, LONGEST + 1)]), least)
-    candidates = written(_candidates(texts, known, phrases), "candidates")
-    known.destroy()
-    phrases.destroy()
-    parts = -(-candidates.count() // TRIE_PHRASES)
-    if not parts:
-        return words
-    counts, tries = words, written(_tries(candidates, parts), "tries")
-    for part in range(parts):
-        trie = tries.where(F.col("part") == part).toArrow()
-        if len(trie):
-            shared = _share(spark, trie)
-            counts = counts.unionByName(written(_count(texts, shared).where(F.col("n") >= least), f"phrases/{part}"))
-            shared.destroy()
-    return counts
+    frequent = [_frequent_buckets(words.where("phrase is not null").select("lang", F.col("phrase").alias("text")), lambda p: p.hashes, 1)]
+    for _ in range(2, LONGEST + 1):
+        shorter = list(frequent)
+        frequent.append(_frequent_buckets(texts, lambda p, shorter=shorter: _longest(p, shorter)[1], least))
+    parts = -(-sum(int(np.bitwise_count(bits.value).sum()) for bits in frequent[1:]) // TRIE_PHRASES)
+    if parts:
+        phrases = written(_count(_candidates(texts, frequent, parts)).where(F.col("n") >= least), "phrases")
+    for bits in frequent:
+        bits.destroy()
+    return words.unionByName(phrases) if parts else words
 
 
 def collocations(counts: DataFrame, top: int = 2000, absorbed: int = 80) -> DataFrame:

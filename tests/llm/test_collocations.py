@@ -58,6 +58,19 @@ def test_equal_plain_counts(spark, tmp_path, monkeypatch, size):
     assert sorted(map(tuple, collocations.collocations(counts, 70).collect())) == expected(rows, 12, 70)
 
 
+def test_texts_are_read_as_often_for_many_tries_as_for_one(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame(list(made_up_texts(300)), "lang string, text string")
+    jobs = []
+    for size in (3, 10**6):
+        monkeypatch.setattr(collocations, "TRIE_PHRASES", size)
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "count phrases")
+        collocations.count_frequent(docs, str(tmp_path / group), 5)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert abs(jobs[0] - jobs[1]) <= 2  # adaptive execution may split a query into a job more or less
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(collocations.count_frequent(docs, str(tmp_path / "none"))).count() == 0
