@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.dedup import distinct_on
 
+#: Payments that one task makes unique and sums, about; its memory grows with them.
+TASK_PAYMENTS = 500_000
+
 
 def film_category_pairs(film_category: DataFrame) -> DataFrame:
     """Distinct ``(film_id, category_id)`` rows."""
@@ -77,13 +80,17 @@ def payments_per_rental(payment: DataFrame, *extra_keys: str) -> DataFrame:
 
     Payments are repartitioned once by ``rental_id``; the copy removal (keyed
     on rental and payment id) and the per-rental sum then both run inside that
-    partitioning, so the largest table is shuffled a single time.
+    partitioning, so the largest table is shuffled a single time. Adaptive
+    execution merges partitions by their compressed size, millions of payments
+    to a task; tables of more than ``TASK_PAYMENTS`` get a fixed number of tasks.
     """
     keys = ["rental_id", *extra_keys]
+    tasks = -(-payment.count() // TASK_PAYMENTS)
+    fixed = [max(tasks, int(payment.sparkSession.conf.get("spark.sql.shuffle.partitions")))] if tasks > 1 else []
     return (
         payment.where(F.col("rental_id").isNotNull())
         .select(*keys, "payment_id", "amount")
-        .repartition("rental_id")
+        .repartition(*fixed, "rental_id")
         .dropDuplicates(["rental_id", "payment_id"])
         .groupBy(*keys)
         .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payments"))

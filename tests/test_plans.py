@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from reelflow.operators import links
 from reelflow.plans import rental_reports as rr
 from reelflow.plans import table_jobs
 from reelflow.tables import read_tables, table_path
@@ -75,6 +76,13 @@ def test_payments_are_shuffled_once_for_copy_removal_and_sums(spark):
     assert sum(op.startswith("HashAggregate") for op in below_join) == 4
 
 
+def test_tasks_that_sum_payments_keep_their_size_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(links, "TASK_PAYMENTS", 50)
+    payments = spark.range(2000).selectExpr("id as payment_id", "id div 2 as rental_id", "cast(1 as decimal(5,2)) as amount")
+    sizes = links.payments_per_rental(payments).rdd.mapPartitions(lambda rows: [sum(r.payments for r in rows)]).collect()
+    assert sum(sizes) == 2000 and len(sizes) == 40 and max(sizes) < 150
+
+
 def test_hot_key_counts_combine_before_the_shuffle(spark):
     from reelflow.plans.activity import customer_lifetime_value
 
