@@ -6,7 +6,7 @@ import re
 
 from reelflow.operators import links
 from reelflow.plans import rental_reports as rr
-from reelflow.plans import table_jobs
+from reelflow.plans import revenue, table_jobs
 from reelflow.tables import read_tables, table_path
 from tests.conftest import data_dir
 
@@ -83,6 +83,15 @@ def test_tasks_that_sum_payments_keep_their_size_as_the_table_grows(spark, monke
     assert sum(sizes) == 2000 and len(sizes) == 40 and max(sizes) < 150
 
 
+def test_daily_store_revenue_is_the_same_from_many_small_tasks(spark, sf001, monkeypatch):
+    t = read_tables(spark, sf001, "payment", "rental", "inventory")
+    whole = revenue.revenue_by_store_day(t["payment"], t["rental"], t["inventory"])
+    monkeypatch.setattr(links, "TASK_PAYMENTS", 1000)
+    parts = revenue.revenue_by_store_day(t["payment"], t["rental"], t["inventory"])
+    assert "REPARTITION_BY_NUM" in executed_plan(parts)
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_hot_key_counts_combine_before_the_shuffle(spark):
     from reelflow.plans.activity import customer_lifetime_value
 
