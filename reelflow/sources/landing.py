@@ -12,10 +12,18 @@ with an empty object, which readers skip.
 
 from __future__ import annotations
 
+import os
+import shutil
+from collections.abc import Iterator
+from itertools import chain, groupby
+from urllib.parse import unquote
+from uuid import uuid4
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.session import any_path, path_exists
+from reelflow.session import any_path, mounted_path, path_exists
 
 # Declared schema of a landed envelope; the partition column comes last.
 LANDING_SCHEMA = (
@@ -34,6 +42,9 @@ ENVELOPE_COLUMNS = ["feed", "store_id", "fetch_date", "response_id", "status", "
 FILE_CHARS = 64_000_000
 #: Folder of a keyed landing area with a digest of each folder's rows; Spark's readers skip it.
 LEDGER = "_landed"
+#: Characters that Spark writes as %XX in the folder name of a partition value, and the name it gives to no value.
+ESCAPED = {c: f"%{c:02X}" for c in (*range(1, 32), *b"\"#%'*/:=?\\{[]^", 127)}
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def writer_tasks(spark: SparkSession) -> int:
@@ -51,6 +62,19 @@ def writer_tasks(spark: SparkSession) -> int:
 # shrink to a single writer for a byte-light but folder-heavy landing.
 
 
+def _folder_values(root: str, levels: int) -> list[tuple[str | None, ...]]:
+    """The partition values of every folder that holds a file ``levels`` below ``root``, as text."""
+    if not levels:
+        return [()] if any(name[0] not in "._" for name in os.listdir(root)) else []
+    found = []
+    for name in os.listdir(root):
+        if "=" in name and name[0] not in "._":
+            value = name.split("=", 1)[1]
+            value = None if value == NO_VALUE else unquote(value)
+            found += [(value, *rest) for rest in _folder_values(f"{root}/{name}", levels - 1)]
+    return found
+
+
 def landed_folders(spark: SparkSession, root: str, keys: str) -> DataFrame:
     """The distinct partition values of a landing area, from its folders' names; no file is opened.
 
@@ -58,6 +82,11 @@ def landed_folders(spark: SparkSession, root: str, keys: str) -> DataFrame:
     """
     if not any_path(spark, f"{root}/*=*"):
         return spark.createDataFrame([], keys)
+    if mounted := mounted_path(spark, root):  # Spark's listing would start a job for each folder of many folders
+        kinds = spark.createDataFrame([], keys).schema
+        names = _folder_values(mounted, len(kinds))
+        table = pa.table([pa.array(column, pa.string()) for column in (zip(*names, strict=True) if names else [[]] * len(kinds))], kinds.names)
+        return spark.createDataFrame(table).select(*(F.col(k.name).cast(k.dataType).alias(k.name) for k in kinds))
     files = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     listing = spark.read.format("binaryFile").schema(f"{files}, {keys}").load(root)
     return listing.select(*listing.columns[4:]).distinct()
@@ -116,6 +145,54 @@ def _ledger(spark: SparkSession, root: str, keys: list[str], kinds: str) -> Data
     return last.select(*keys, "last.digest", "last.note")
 
 
+def _move_into(source: str, target: str) -> None:
+    """Move what is in one folder to another; folders that both have are merged, all others moved whole."""
+    for name in os.listdir(source):
+        old, new = f"{source}/{name}", f"{target}/{name}"
+        if os.path.isdir(new):
+            _move_into(old, new)
+        else:
+            os.replace(old, new)
+
+
+def create_folders(rows: DataFrame, root: str, folders: list[str]) -> None:
+    """Write rows as JSON to partition folders that ``root``, on a mounted file system, doesn't have yet.
+
+    The layout is that of Spark's own writer, which starts a ``chmod`` process for
+    every file and folder on such file systems and takes longest where folders are
+    many and small. The tasks write to a hidden folder, whose contents are moved
+    into place when all of them have ended.
+    """
+    hidden = f"{root}/_new-{uuid4().hex}"
+    os.makedirs(f"{hidden}/rows")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = f"{hidden}/{uuid4().hex}"  # a task may run twice
+        lines = chain.from_iterable(zip(*(column.to_pylist() for column in part.columns), strict=True)
+                                    for batch in batches for part in (batch.slice(a, 500) for a in range(0, len(batch), 500)))
+        for values, own in groupby(lines, lambda line: line[:-1]):
+            with open(unfinished, "wb") as file:
+                file.writelines(line[-1] + b"\n" for line in own)
+            names = (f"{key}={value.translate(ESCAPED) if value else NO_VALUE}" for key, value in zip(folders, values, strict=True))
+            folder = "/".join((hidden, "rows", *names))
+            os.makedirs(folder, exist_ok=True)
+            os.replace(unfinished, f"{folder}/part-0.json")
+        yield from ()
+
+    envelope = F.to_json(F.struct(*(c for c in rows.columns if c not in folders)), {"timestampNTZFormat": TS_FORMAT})
+    try:
+        (
+            rows.repartition(writer_tasks(rows.sparkSession), F.xxhash64(*folders))
+            .select(*(F.col(c).cast("string").alias(c) for c in folders), F.encode(envelope, "utf-8").alias("line"))
+            .sortWithinPartitions(*folders)
+            .mapInArrow(write, "done boolean")
+            .write.format("noop").mode("overwrite").save()
+        )
+        _move_into(f"{hidden}/rows", root)
+    finally:
+        shutil.rmtree(hidden, ignore_errors=True)
+
+
 def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id", replaced: DataFrame | None = None) -> DataFrame:
     """Write envelopes under ``root/feed=<name>/<key>=<value>/fetch_date=<day>``; returns the folders written.
 
@@ -124,7 +201,7 @@ def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id", rep
     are replaced, so a rerun for one feed and key value leaves every other folder
     untouched. A ledger of digests tells which of them hold the same rows already;
     these are left alone and no old body is read. A folder is noted as unknown
-    before it is replaced, so that a run that fails in between is made up for by the next.
+    before it is written, so that a run that fails in between is made up for by the next.
     """
     spark, folders = landed.sparkSession, ["feed", key, "fetch_date"]
     kinds = f"feed STRING, `{key}` {landed.schema[key].dataType.simpleString()}, fetch_date DATE"
@@ -135,7 +212,8 @@ def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id", rep
     rows = rows.checkpoint(eager=True)
     digests = rows.groupBy(*folders).agg(F.xxhash64(F.bit_xor(F.xxhash64(*cols)), F.count("*")).alias("new"))
     notes = _ledger(spark, root, folders, kinds)
-    there = notes.join(landed_folders(spark, root, kinds), folders, "left_semi")
+    found = landed_folders(spark, root, kinds)
+    there = notes.join(found, folders, "left_semi")
     changed = digests.join(there, folders, "left").where("digest is null or digest <> new").select(*folders, "new").checkpoint(eager=True)
     if changed.isEmpty():
         return changed.drop("new")
@@ -146,10 +224,13 @@ def write_keyed_landing(landed: DataFrame, root: str, key: str = "store_id", rep
             "append").parquet(f"{root}/{LEDGER}")
 
     write_down(F.lit(None), note)
+    fill, mounted = rows.join(changed, folders, "left_semi").select(*cols, *folders), mounted_path(spark, root)
+    if mounted:
+        found = found.checkpoint(eager=True)
+        create_folders(fill.join(found, folders, "left_anti"), mounted, folders)
+        fill = fill.join(found, folders, "left_semi")
     (
-        rows.join(changed, folders, "left_semi")
-        .select(*cols, *folders)
-        .repartition(writer_tasks(spark), F.xxhash64(*folders))
+        fill.repartition(writer_tasks(spark), F.xxhash64(*folders))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*folders)

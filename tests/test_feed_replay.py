@@ -118,3 +118,32 @@ def test_files_of_a_day_follow_its_size(spark, scratch, monkeypatch):
     count = lambda day: len([f for f in os.listdir(f"{scratch}/fetch_date=2025-01-0{day}") if f.endswith(".json")])
     assert count(2) == count(3) == 1 and 4 <= count(1) <= 10
     assert read_landing(spark, scratch).count() == 300
+
+
+def test_new_folders_are_laid_out_as_spark_does(spark, scratch):
+    # made-up feed names with characters that folder names can't have
+    feeds = ["plain", "a b", "a/b=c:d", "100%", "50%25", "é\"'#*?\\{[]^", "\x01\x7f", ""]
+    rows = spark.createDataFrame([(i, 200, f"[{i}, \"é\n\"]", f, i % 3) for i, f in enumerate(feeds)] + [(9, None, None, "plain", 0)],
+                                 "response_id long, status int, body string, feed string, store_id long")
+    rows = rows.selectExpr("response_id", "status", "body", "timestamp_ntz'2025-01-02 03:04:05.678' as received_at", "feed", "store_id",
+                           "date'2025-01-01' + int(response_id) as fetch_date")
+    folders = ["feed", "store_id", "fetch_date"]
+    rows.write.partitionBy(*folders).option("timestampNTZFormat", landing.TS_FORMAT).json(f"{scratch}/spark")
+    landing.create_folders(rows.where("response_id < 4"), f"{scratch}/own", folders)
+    landing.create_folders(rows.where("response_id >= 4"), f"{scratch}/own", folders)
+
+    def files(root):
+        return {os.path.relpath(at, root): [open(f"{at}/{n}", "rb").read() for n in names if n.endswith(".json")]
+                for at, _, names in os.walk(root) if "fetch_date=" in at}
+
+    assert files(f"{scratch}/own") == files(f"{scratch}/spark") and len(files(f"{scratch}/own")) == 9
+    assert [n for n in os.listdir(f"{scratch}/own") if n.startswith("_")] == []
+    found = landing.landed_folders(spark, f"{scratch}/own", "feed STRING, store_id BIGINT, fetch_date DATE")
+    assert {tuple(r) for r in found.collect()} == {(r.feed or None, r.store_id, r.fetch_date) for r in rows.collect()}
+
+
+def test_a_failed_landing_adds_no_folders(spark, scratch):
+    rows = spark.range(50).selectExpr("id as response_id", "if(id = 49, string(raise_error('made-up failure')), '[]') as body", "'f' as feed")
+    with pytest.raises(Exception, match="made-up failure"):
+        landing.create_folders(rows, scratch, ["feed"])
+    assert os.listdir(scratch) == []
