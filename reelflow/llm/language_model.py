@@ -11,6 +11,9 @@ corpus. That table grows with the corpus and stays distributed: only words above
 a fixed share of the corpus are looked up next to the texts, and the others are
 joined to it.
 
+A token's probability is that of its group times its own within the group, so that
+each place costs two short rows of scores in place of one for the whole vocabulary.
+
 Training predicts every place of the corpus once. In every round each task trains
 its own copy of the network in numpy, on the round's share of the places of its
 own documents, and the copies are averaged by their number of places, in shuffled
@@ -33,9 +36,14 @@ from reelflow.llm.blocks import Block, find_words, text_blocks, word_hashes
 #: Frequent words; classes of the others, a power of two; size of the hidden layer; places that are looked at.
 WORDS, CLASSES, HIDDEN, AROUND = 448, 64, 32, (-2, -1, 1, 2)
 VOCABULARY = WORDS + CLASSES
+#: Tokens of a group, which follow each other in the vocabulary, and the number of groups.
+MEMBERS = 64
+GROUPS = VOCABULARY // MEMBERS
 #: Stands beyond the ends of a text.
 EDGE = VOCABULARY
 BATCH, RATE = 256, 0.5
+#: Places that are scored at once.
+SCORED = 4096
 #: A word that is at least one in this many of the corpus is common. There are at most as many common words.
 COMMON = 1 << 20
 
@@ -44,37 +52,41 @@ class Model(NamedTuple):
     known: np.ndarray  # sorted hashes of the frequent words
     context: np.ndarray  # what each token adds to the hidden layer, by its place: len(AROUND) x VOCABULARY + 1 x HIDDEN
     hidden: np.ndarray
-    output: np.ndarray  # HIDDEN x VOCABULARY
-    bias: np.ndarray
+    groups: np.ndarray  # HIDDEN + 1 x GROUPS; the last row, here and below, is added whatever the hidden layer
+    members: np.ndarray  # GROUPS x HIDDEN + 1 x MEMBERS
 
     def tokens(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, hashes), max(len(self.known) - 1, 0))
         rare = WORDS + (hashes & np.uint64(CLASSES - 1)).astype(np.int64)
         return np.where(self.known[at] == hashes, at, rare) if len(self.known) else rare
 
-    def layers(self, near: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer, and the scores of all tokens, whose exponentials are in proportion to the probabilities.
+    def layers(self, near: np.ndarray, spans: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hidden layer, with a column of ones, and the scores of all groups and of the members of each place's group.
 
-        The scores are put in ``room``, from ``new_room``; new memory for each batch would take longer than the sums.
+        Exponentials of scores are in proportion to probabilities. ``spans`` is from ``group_spans``.
         """
+        layer = np.ones((near.shape[1], HIDDEN + 1), np.float32)
         hidden = self.hidden + self.context[0].take(near[0], axis=0)
         for k in range(1, len(AROUND)):
             hidden += self.context[k].take(near[k], axis=0)
-        np.tanh(hidden, out=hidden)
-        scores = np.matmul(hidden, self.output, out=room[:len(hidden)])
-        scores += self.bias
-        if np.abs(self.output).sum(axis=0).max() + np.abs(self.bias).max() > 80:  # exponentials could overflow
-            scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores
+        np.tanh(hidden, out=layer[:, :HIDDEN])
+        groups, members = layer @ self.groups, np.empty((len(layer), MEMBERS), np.float32)
+        for group, a, b in spans:
+            np.matmul(layer[a:b], self.members[group], out=members[a:b])
+        for scores in (groups, members):
+            if np.abs(scores).max() > 80:  # exponentials could overflow
+                scores -= scores.max(axis=1, keepdims=True)
+        return layer, groups, members
 
     def logs(self, tokens: np.ndarray, near: np.ndarray) -> np.ndarray:
         """The logarithm of each token's probability."""
-        out, room = np.zeros(len(tokens)), new_room()
-        for a in range(0, len(tokens), BATCH):
-            part = tokens[a:a + BATCH]
-            _, scores = self.layers(near[:, a:a + BATCH], room)
-            own = scores[np.arange(len(part)), part]
-            out[a:a + BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        out = np.zeros(len(tokens))
+        for a in range(0, len(tokens), SCORED):
+            order, spans = group_spans(tokens[a:a + SCORED])
+            at = a + order
+            _, *levels = self.layers(near[:, at], spans)
+            for scores, own in zip(levels, np.divmod(tokens[at], MEMBERS), strict=True):
+                out[at] += scores[np.arange(len(at)), own] - np.log(np.exp(scores).sum(axis=1))
         return out
 
 
@@ -86,16 +98,22 @@ class LanguageModel(NamedTuple):
     class_logs: np.ndarray  # logarithms of the classes' counts, each with one place for words that the corpus doesn't have
 
 
-def new_room() -> np.ndarray:
-    return np.empty((BATCH, VOCABULARY), np.float32)
-
-
 def new_model(known: np.ndarray, shares: np.ndarray, seed: int = 1) -> Model:
     """An untrained network that expects each token as often as it occurs."""
     random = np.random.default_rng(seed)
-    return Model(np.sort(known), random.normal(0, 0.1, (len(AROUND), VOCABULARY + 1, HIDDEN)).astype(np.float32),
-                 np.zeros(HIDDEN, np.float32), random.normal(0, 0.1, (HIDDEN, VOCABULARY)).astype(np.float32),
-                 np.log(np.maximum(shares, 1e-7)).astype(np.float32))
+    shares = np.maximum(shares, 1e-7).reshape(GROUPS, MEMBERS)
+    context = random.normal(0, 0.1, (len(AROUND), VOCABULARY + 1, HIDDEN))
+    groups, members = random.normal(0, 0.1, (HIDDEN + 1, GROUPS)), random.normal(0, 0.1, (GROUPS, HIDDEN + 1, MEMBERS))
+    groups[-1], members[:, -1] = np.log(shares.sum(axis=1)), np.log(shares)
+    return Model(np.sort(known), context.astype(np.float32), np.zeros(HIDDEN, np.float32), groups.astype(np.float32),
+                 members.astype(np.float32))
+
+
+def group_spans(tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts the tokens of each group side by side, and ``(group, first, end)`` of each group in it."""
+    groups = (tokens // MEMBERS).astype(np.uint8)
+    ends = np.cumsum(np.bincount(groups, minlength=GROUPS)).tolist()
+    return np.argsort(groups, kind="stable"), [(g, a, b) for g, (a, b) in enumerate(zip([0, *ends], ends, strict=False)) if a < b]
 
 
 def round_places(first: np.ndarray, number: int, rounds: int) -> np.ndarray:
@@ -114,21 +132,26 @@ def _near(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def learn(model: Model, tokens: np.ndarray, near: np.ndarray, rate: float, room: np.ndarray) -> None:
+def learn(model: Model, tokens: np.ndarray, near: np.ndarray, rate: float) -> None:
     """One step of gradient descent on the given places; changes the model."""
-    hidden, error = model.layers(near, room)
-    np.exp(error, out=error)
-    error *= np.float32(rate / len(tokens)) / error.sum(axis=1, keepdims=True)
-    error[np.arange(len(tokens)), tokens] -= np.float32(rate / len(tokens))
-    back = (error @ model.output.T) * (1 - hidden * hidden)
-    model.output[:] -= hidden.T @ error
-    model.bias[:] -= error.sum(axis=0)
+    order, spans = group_spans(tokens)
+    near = near[:, order]
+    layer, *errors = model.layers(near, spans)
+    for error, own in zip(errors, np.divmod(tokens[order], MEMBERS), strict=True):
+        np.exp(error, out=error)
+        error *= np.float32(rate / len(tokens)) / error.sum(axis=1, keepdims=True)
+        error[np.arange(len(tokens)), own] -= np.float32(rate / len(tokens))
+    groups, members = errors
+    back = groups @ model.groups[:-1].T
+    model.groups[:] -= layer.T @ groups
+    for group, a, b in spans:
+        back[a:b] += members[a:b] @ model.members[group, :-1].T
+        model.members[group] -= layer[a:b].T @ members[a:b]
+    back *= 1 - layer[:, :-1] ** 2
     model.hidden[:] -= back.sum(axis=0)
+    back *= 4
     for k in range(len(AROUND)):
-        order = np.argsort(near[k], kind="stable")
-        found = near[k][order]
-        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-        model.context[k][found[first]] -= 4 * np.add.reduceat(back.take(order, axis=0), first, axis=0)
+        np.subtract.at(model.context[k].reshape(-1), (near[k][:, None] * HIDDEN + np.arange(HIDDEN)).reshape(-1), back.reshape(-1))
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -176,7 +199,7 @@ def _round(texts: DataFrame, model: Model, number: int, rounds: int) -> Model:
     parts = len(model) - 1
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen, room = Model(*(x.copy() for x in shared.value)), 0, new_room()
+        own, seen = Model(*(x.copy() for x in shared.value)), 0
         random = np.random.default_rng(number)
         for batch in batches:
             for block in text_blocks(batch):
@@ -184,7 +207,7 @@ def _round(texts: DataFrame, model: Model, number: int, rounds: int) -> Model:
                 near, places = _near(tokens, first), random.permutation(round_places(first, number, rounds))
                 for a in range(0, len(places), BATCH):
                     at = places[a:a + BATCH]
-                    learn(own, tokens[at], near[:, at], RATE / (1 + number), room)
+                    learn(own, tokens[at], near[:, at], RATE / (1 + number))
                 seen += len(places)
         if seen:
             yield pa.RecordBatch.from_arrays([

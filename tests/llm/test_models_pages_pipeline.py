@@ -174,3 +174,17 @@ def test_pipeline_stages_keep_columns_that_are_named_like_counts(spark):
     assert sorted(map(tuple, found.collect())) == [(i, t if i == 5 else f"own text {i}", *rest) for i, t, *rest in rows]
     empty = corpus_pipeline.drop_shared_lines(spark, docs.limit(0), "")
     assert empty.count() == 0 and corpus_pipeline.encode_texts(spark, empty, "").count() == 0
+
+
+def test_language_model_spreads_probability_over_groups_and_their_members():
+    random = np.random.default_rng(3)
+    model = language_model.new_model(np.arange(language_model.WORDS, dtype=np.uint64), random.random(language_model.VOCABULARY))
+    tokens = np.arange(language_model.VOCABULARY)
+    near = np.repeat(random.integers(0, language_model.EDGE + 1, (len(language_model.AROUND), 1)), len(tokens), axis=1)
+    before = model.logs(tokens, near)
+    assert np.isclose(np.exp(before).sum(), 1, atol=1e-4)
+    _, groups, members = model.layers(near, language_model.group_spans(tokens)[1])
+    assert groups.shape[1] + members.shape[1] < language_model.VOCABULARY / 4
+    language_model.learn(model, tokens[[5, 200, 500]], near[:, :3], 0.5)
+    after = model.logs(tokens, near)
+    assert (after[[5, 200, 500]] > before[[5, 200, 500]]).all() and np.isclose(np.exp(after).sum(), 1, atol=1e-4)
