@@ -109,6 +109,15 @@ def new_model(known: np.ndarray, shares: np.ndarray, seed: int = 1) -> Model:
                  members.astype(np.float32))
 
 
+def own_copy(arrays: tuple[np.ndarray, ...]) -> Model:
+    """A model of its own from the arrays of a broadcast one, to be trained.
+
+    Arrays that were sent to a task have a data type object of their own, with which
+    numpy's ``subtract.at`` takes over ten times as long; ``copy`` would keep it.
+    """
+    return Model(*(x.astype(x.dtype.type) for x in arrays))
+
+
 def group_spans(tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
     """An order that puts the tokens of each group side by side, and ``(group, first, end)`` of each group in it."""
     groups = (tokens // MEMBERS).astype(np.uint8)
@@ -199,7 +208,7 @@ def _round(texts: DataFrame, model: Model, number: int, rounds: int) -> Model:
     parts = len(model) - 1
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = Model(*(x.copy() for x in shared.value)), 0
+        own, seen = own_copy(shared.value), 0
         random = np.random.default_rng(number)
         for batch in batches:
             for block in text_blocks(batch):

@@ -1,5 +1,6 @@
 """Main-text extraction, learned scores and the corpus pipeline on small made-up rows."""
 
+import pickle
 import random
 
 import numpy as np
@@ -188,3 +189,11 @@ def test_language_model_spreads_probability_over_groups_and_their_members():
     language_model.learn(model, tokens[[5, 200, 500]], near[:, :3], 0.5)
     after = model.logs(tokens, near)
     assert (after[[5, 200, 500]] > before[[5, 200, 500]]).all() and np.isclose(np.exp(after).sum(), 1, atol=1e-4)
+
+
+def test_language_model_trains_on_arrays_with_numpys_own_types():
+    model = language_model.new_model(np.arange(3, dtype=np.uint64), np.ones(language_model.VOCABULARY))
+    sent = pickle.loads(pickle.dumps(tuple(model)))
+    for old, new in zip(sent, language_model.own_copy(sent), strict=True):
+        assert new.dtype is np.dtype(old.dtype.type) and new.flags.writeable and not np.shares_memory(old, new)
+        assert np.array_equal(old, new)
